@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almanac.operators import analytics
+from almanac.operators import analytics, merge
 from almanac.sources import tables
 
 # Periods of the two period reports.
@@ -128,3 +128,34 @@ def moving_avg_calendar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing means and sums over the last 7 and 30 calendar days."""
     return analytics.moving_avg_calendar_days(_daily(spark, tables_dir),
                                               _locations(spark, tables_dir))
+
+# ---------------------------------------------------------------- merges
+
+
+def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_updates(spark, tables_dir)
+
+
+def latest_update_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest incoming update row of each location and day."""
+    return merge.latest_update_per_key(_updates(spark, tables_dir))
+
+
+def upsert_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily table after applying every update row as one batch."""
+    return merge.upsert(_daily(spark, tables_dir), _updates(spark, tables_dir))
+
+
+def sequential_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily table after applying the update batches in batch order."""
+    return merge.sequential_batch_replay(_daily(spark, tables_dir), _updates(spark, tables_dir))
+
+
+def upsert_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location, how many update keys would be inserted, changed or left unchanged."""
+    return merge.upsert_change_counts(_daily(spark, tables_dir), _updates(spark, tables_dir))
+
+
+def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update rows older than the stored row of their key."""
+    return merge.late_revisions(_daily(spark, tables_dir), _updates(spark, tables_dir))
