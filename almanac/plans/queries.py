@@ -14,8 +14,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almanac.operators import analytics, merge
-from almanac.sources import tables
+from almanac.operators import analytics, merge, payloads, quality, status
+from almanac.sources import archive, tables
 
 # Periods of the two period reports.
 ANOMALY_PERIOD = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
@@ -159,3 +159,114 @@ def upsert_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update rows older than the stored row of their key."""
     return merge.late_revisions(_daily(spark, tables_dir), _updates(spark, tables_dir))
+
+# ---------------------------------------------------------------- payloads and status
+
+
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_responses(spark, tables_dir)
+
+
+def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_fetch_runs(spark, tables_dir)
+
+
+def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation outcome, error class and reason of every landed response."""
+    return payloads.validate_payloads(_responses(spark, tables_dir))
+
+
+def explode_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per day of every valid response, numbers as written (as doubles)."""
+    return payloads.explode_daily(payloads.validate(_responses(spark, tables_dir))).dropDuplicates(
+        ["response_id", "pos"])
+
+
+def normalize_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exploded days with stored names and DECIMAL(10,2) measures."""
+    return payloads.normalize_daily(payloads.validate(_responses(spark, tables_dir))).dropDuplicates(
+        ["response_id", "pos"])
+
+
+def payload_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored days encoded as archive bodies and parsed back."""
+    return payloads.payload_roundtrip(_daily(spark, tables_dir))
+
+
+def response_date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested versus received days of every valid response."""
+    return payloads.response_date_coverage(payloads.validate(_responses(spark, tables_dir)))
+
+
+def load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every landed response."""
+    return status.load_status(payloads.validate(_responses(spark, tables_dir)),
+                              _locations(spark, tables_dir))
+
+
+def failed_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed responses with location, run and error."""
+    return status.failed_locations(load_status(spark, tables_dir))
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful and failed responses per run."""
+    return status.run_summary(_runs(spark, tables_dir), load_status(spark, tables_dir))
+
+
+def failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive failed fetches per location."""
+    return status.failure_streaks(payloads.validate(_responses(spark, tables_dir)))
+
+# ---------------------------------------------------------------- requests and quality
+
+
+def location_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations with a validity flag for requesting them."""
+    return archive.location_registry(_locations(spark, tables_dir))
+
+
+def lookback_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-fetch window of every refresh run."""
+    return archive.lookback_window(_runs(spark, tables_dir))
+
+
+def request_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One archive request per run and valid location."""
+    return archive.plan_requests(_runs(spark, tables_dir),
+                                 archive.location_registry(_locations(spark, tables_dir)))
+
+
+def missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days absent between each location's first and last stored day."""
+    return quality.missing_days(_daily(spark, tables_dir))
+
+
+def gap_backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill requests covering each run of missing days of a valid location."""
+    return quality.gap_backfill_requests(_daily(spark, tables_dir),
+                                         archive.location_registry(_locations(spark, tables_dir)))
+
+
+def location_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History summary of every stored location."""
+    return quality.location_coverage(_daily(spark, tables_dir), _locations(spark, tables_dir))
+
+
+def orphan_location_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored locations missing from the location table."""
+    return quality.orphan_location_rows(_daily(spark, tables_dir), _locations(spark, tables_dir))
+
+
+def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored daily row unchanged, with the location name where known."""
+    names = analytics.location_names(_locations(spark, tables_dir))
+    return _daily(spark, tables_dir).join(names, "location_id", "left")
+
+
+# DuckDB statement of table_scan over tables named daily_weather and locations.
+TABLE_SCAN_SQL = """
+SELECT d.location_id, d.date, d.temp_max, d.temp_min, d.temp_mean, d.precipitation, d.humidity,
+       d.wind_speed, d.fetched_at, d.year, l.name AS location_name
+FROM daily_weather d LEFT JOIN locations l ON l.id = d.location_id
+"""
