@@ -158,13 +158,42 @@ def explode_daily(validated: DataFrame) -> DataFrame:
                        *[F.col(f"_day.{v}").alias(v) for v in VARIABLES])
 
 
+TYPED_COLUMNS = (*RESPONSE_COLUMNS, "ok", "error_class", "reason", "records", "error_text", "days")
+
+
+def typed_payloads(validated: DataFrame) -> DataFrame:
+    """Compact form of validated responses, for writing once and reading back.
+
+    Keeps the landed columns and the outcome, the body only for failed
+    responses (for quarantine), and for valid ones ``days``: an array of
+    ``struct<date, temp_max, ..., wind_speed>`` with DECIMAL(10,2) measures.
+    """
+    arrays = [F.col("_dates").alias("date")] + [
+        F.transform(f"_a_{v}", lambda e: F.try_variant_get(e, "$", "decimal(10,2)")).alias(m)
+        for v, m in schemas.ARCHIVE_VARIABLES]
+    with_arrays = validated.select("*", *arrays)
+    days = F.when(F.col("ok"), F.arrays_zip("date", *schemas.MEASURES))
+    return with_arrays.select(
+        *[c for c in RESPONSE_COLUMNS if c != "body"],
+        F.when(~F.col("ok"), F.col("body")).alias("body"),
+        "ok", "error_class", "reason", "records", "error_text", days.alias("days"),
+    ).select(*TYPED_COLUMNS)
+
+
+def normalize_typed(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One stored-shape row per day of each valid typed response."""
+    exploded = typed.where("ok").select(
+        "response_id", "location_id", "fetched_at", *keep,
+        F.posexplode("days").alias("pos", "_day"))
+    return exploded.select(
+        "response_id", "pos", "location_id", F.col("_day.date").alias("date"),
+        *[F.col(f"_day.{m}").alias(m) for m in schemas.MEASURES],
+        "fetched_at", F.year(F.col("_day.date")).alias("year"), *keep)
+
+
 def normalize_daily(validated: DataFrame) -> DataFrame:
     """Exploded days with stored names and DECIMAL(10,2) types, tagged with location and fetch time."""
-    days = _exploded(validated.where("ok"), "decimal(10,2)")
-    return days.select(
-        "response_id", "pos", "location_id", F.col("_day.date").alias("date"),
-        *[F.col(f"_day.{v}").alias(m) for v, m in schemas.ARCHIVE_VARIABLES],
-        "fetched_at", F.year(F.col("_day.date")).alias("year"))
+    return normalize_typed(typed_payloads(validated))
 
 
 def _field(name: str):

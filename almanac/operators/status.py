@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from almanac import schemas
 
 STATUS_COLUMNS = ("response_id", "run_id", "location_id", "location", "status", "records",
                   "error_class", "reason", "error")
@@ -18,6 +21,22 @@ STATUS_COLUMNS = ("response_id", "run_id", "location_id", "location", "status",
 QUARANTINE_COLUMNS = ("response_id", "run_id", "location_id", "start_date", "end_date",
                       "fetched_at", "http_status", "body", "error", "error_class", "reason")
 
+# Stored form of the status table: the outcome plus the year of the fetch,
+# by which the table is partitioned.
+STATUS_TABLE = T.StructType([
+    T.StructField("response_id", T.LongType()), T.StructField("run_id", T.LongType()),
+    T.StructField("location_id", T.LongType()), T.StructField("location", T.StringType()),
+    T.StructField("status", T.StringType()), T.StructField("records", T.LongType()),
+    T.StructField("error_class", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("error", T.StringType()), T.StructField("year", T.IntegerType()),
+])
+
+# Stored form of the quarantine table: landed columns, label, year of the fetch.
+QUARANTINE_TABLE = T.StructType(
+    list(schemas.API_RESPONSES.fields)
+    + [T.StructField("error_class", T.StringType()), T.StructField("reason", T.StringType()),
+       T.StructField("year", T.IntegerType())])
+
 
 def load_status(validated: DataFrame, locations: DataFrame) -> DataFrame:
     """One outcome per distinct response: success with days received, or failure with cause.
@@ -36,6 +55,14 @@ def load_status(validated: DataFrame, locations: DataFrame) -> DataFrame:
         "records", "error_class", "reason", F.col("error_text").alias("error"))
 
 
+def status_rows(validated: DataFrame, locations: DataFrame) -> DataFrame:
+    """load_status rows in the stored form of the status table (with the fetch year)."""
+    years = validated.select("response_id", F.year("fetched_at").alias("year")).dropDuplicates(
+        ["response_id"])
+    return load_status(validated, locations).join(years, "response_id").select(
+        *STATUS_TABLE.fieldNames())
+
+
 def failed_locations(status: DataFrame) -> DataFrame:
     """Failed responses with their run, location and error, for follow-up."""
     return status.where(F.col("status") == "failed").select(

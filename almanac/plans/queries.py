@@ -13,9 +13,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almanac.operators import analytics, merge, payloads, quality, status
-from almanac.sources import archive, tables
+from almanac import session
+from almanac.plans import jobs, views
+from almanac.sources import archive, partitioned_table, tables
+from almanac.streaming import refresh
 
 # Periods of the two period reports.
 ANOMALY_PERIOD = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
@@ -264,6 +268,109 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _daily(spark, tables_dir).join(names, "location_id", "left")
 
 
+# ---------------------------------------------------------------- loads, sinks, views
+
+
+def _stored_copy(spark: SparkSession, tables_dir: str, work: str) -> str:
+    """Copy the stored daily table into a year-partitioned table under ``work``."""
+    path = f"{work}/daily_weather"
+    partitioned_table.create_table(_daily(spark, tables_dir).withColumn("year", F.year("date")), path)
+    return path
+
+
+def _load(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    work = session.new_work_dir(spark, f"load-{kind}")
+    path = _stored_copy(spark, tables_dir, work)
+    jobs.load_runs(spark, _responses(spark, tables_dir), _runs(spark, tables_dir),
+                   _locations(spark, tables_dir), path, work, kind)
+    return jobs.read_table(spark, path)
+
+
+def historical_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily table after applying every backfill run's landed responses."""
+    return _load(spark, tables_dir, "backfill")
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily table after applying every refresh run's landed responses in run order."""
+    return _load(spark, tables_dir, "refresh")
+
+
+def refreshed_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The anomaly view over the table after all refresh runs."""
+    return analytics.weather_anomaly(incremental_refresh(spark, tables_dir),
+                                     _locations(spark, tables_dir))
+
+
+def upsert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All update rows upserted into a year-partitioned copy of the daily table, read back."""
+    work = session.new_work_dir(spark, "upsert-sink")
+    path = _stored_copy(spark, tables_dir, work)
+    jobs.upsert_updates(spark, _updates(spark, tables_dir), path)
+    return jobs.read_table(spark, path)
+
+
+def quarantine_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed responses written as a table of their own, with body and label."""
+    work = session.new_work_dir(spark, "quarantine")
+    typed = jobs.prepare_responses(spark, _responses(spark, tables_dir), f"{work}/responses")
+    status.quarantine(typed).write.parquet(f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/quarantine")
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the three views over the tables and report their row counts."""
+    names = views.publish_views(spark, tables.table_path(tables_dir, "daily_weather"),
+                                tables.table_path(tables_dir, "locations"))
+    return views.view_row_counts(spark, names)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _updates_source(tables_dir: str) -> str:
+    # A glob matching exactly the landed update file; a landing folder works the same way.
+    return f"{tables_dir.rstrip('/')}/weather_update[s].parquet"
+
+
+def _responses_source(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/api_response[s].parquet"
+
+
+def streaming_upsert_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily table after streaming every update row into it (newest fetch wins)."""
+    work = session.new_work_dir(spark, "stream-updates")
+    path = _stored_copy(spark, tables_dir, work)
+    refresh.stream_updates(spark, _updates_source(tables_dir), path,
+                           f"{work}/checkpoint").awaitTermination()
+    return jobs.read_table(spark, path)
+
+
+def refreshed_moving_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The moving-average view over the table after the update stream is merged."""
+    return analytics.weather_moving_avg(streaming_upsert_updates(spark, tables_dir),
+                                        _locations(spark, tables_dir))
+
+
+def streaming_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily table after streaming every landed response into it (newest fetch wins)."""
+    work = session.new_work_dir(spark, "stream-responses")
+    path = _stored_copy(spark, tables_dir, work)
+    refresh.stream_responses(spark, _responses_source(tables_dir), _locations(spark, tables_dir),
+                             f"{work}/load_status", f"{work}/checkpoint", table_path=path,
+                             quarantine_path=f"{work}/quarantine").awaitTermination()
+    return jobs.read_table(spark, path)
+
+
+def streaming_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-response status table kept current from a stream of landed responses."""
+    work = session.new_work_dir(spark, "stream-status")
+    refresh.stream_responses(spark, _responses_source(tables_dir), _locations(spark, tables_dir),
+                             f"{work}/load_status", f"{work}/checkpoint").awaitTermination()
+    return partitioned_table.read_partitioned(spark, f"{work}/load_status",
+                                              status.STATUS_TABLE).drop("year")
+
+
 # DuckDB statement of table_scan over tables named daily_weather and locations.
 TABLE_SCAN_SQL = """
 SELECT d.location_id, d.date, d.temp_max, d.temp_min, d.temp_mean, d.precipitation, d.humidity,
