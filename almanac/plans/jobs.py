@@ -84,9 +84,23 @@ def upsert_updates(spark: SparkSession, updates: DataFrame, table_path: str,
     overwrites newer stored values.
     """
     incoming = updates.withColumn("year", F.year("date")).select(*schemas.DAILY_COLUMNS, "pos")
-    order = ["fetched_at", SOURCE, "pos"] if newest_fetch_wins else [SOURCE, "fetched_at", "pos"]
-    return partitioned_table.merge_into(spark, table_path, incoming, KEY, order,
-                                        schemas.DAILY_WEATHER)
+    if newest_fetch_wins:
+        return merge_guarded(spark, table_path, incoming)
+    return partitioned_table.merge_into(spark, table_path, incoming, KEY,
+                                        [SOURCE, "fetched_at", "pos"], schemas.DAILY_WEATHER)
+
+
+def merge_guarded(spark: SparkSession, table_path: str, incoming: DataFrame) -> list:
+    """Newest-fetch-wins merge of daily rows carrying ``pos`` into the table.
+
+    The table keeps each row's ``pos`` and ``ingested`` flag, so the ranking
+    is the same whichever merge a candidate arrives in: greatest fetched_at,
+    then an ingested row over a row stored before merging began, then the
+    greater position.
+    """
+    rows = incoming.withColumn("ingested", F.lit(1))
+    return partitioned_table.merge_into(spark, table_path, rows, KEY, list(schemas.GUARDED_ORDER),
+                                        schemas.GUARDED_DAILY)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -87,3 +87,14 @@ TABLE_SCHEMAS = {
 }
 
 DAILY_COLUMNS = tuple(f.name for f in DAILY_WEATHER.fields)
+
+# The daily table as kept by guarded (newest-fetch-wins) merges: each row also
+# keeps what ranks it against later candidates of its key, its position in
+# the fetched response and whether it came from an incoming fetch (1) or was
+# stored before merging began (NULL or 0). Readers of the daily table select
+# DAILY_COLUMNS and never see these.
+GUARDED_DAILY = T.StructType(
+    list(DAILY_WEATHER.fields)
+    + [T.StructField("pos", T.IntegerType(), True),
+       T.StructField("ingested", T.IntegerType(), True)])
+GUARDED_ORDER = ("fetched_at", "ingested", "pos")

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almanac import schemas
 from almanac.operators import payloads, status
-from almanac.operators.merge import KEY, SOURCE
+from almanac.operators.merge import SOURCE
 from almanac.plans import jobs
 from almanac.sources import files, partitioned_table
 
@@ -78,8 +78,7 @@ def apply_responses(spark: SparkSession, batch: DataFrame, locations: DataFrame,
                                      status.QUARANTINE_TABLE)
     if table_path is not None:
         rows = payloads.normalize_typed(typed).select(*schemas.DAILY_COLUMNS, "pos")
-        partitioned_table.merge_into(spark, table_path, rows, KEY, ["fetched_at", SOURCE, "pos"],
-                                     schemas.DAILY_WEATHER)
+        jobs.merge_guarded(spark, table_path, rows)
     files.delete_own(spark, work)
 
 
