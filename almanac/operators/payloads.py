@@ -128,9 +128,23 @@ def classify(parsed: DataFrame) -> DataFrame:
             .withColumn("error_text", text))
 
 
+def spread_for_parsing(responses: DataFrame) -> DataFrame:
+    """Spread response rows over all task slots when the input has fewer splits.
+
+    Parsing long bodies dominates validation. Landed files normally give
+    enough splits and are parsed where they are read, with no shuffle; only
+    a handful of large files (fewer splits than slots) is redistributed
+    round-robin first.
+    """
+    slots = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < slots:
+        return responses.repartition(slots)
+    return responses
+
+
 def validate(responses: DataFrame) -> DataFrame:
     """Parsed and classified responses, one row per landed row (copies kept)."""
-    return classify(parse_bodies(responses))
+    return classify(parse_bodies(spread_for_parsing(responses)))
 
 
 def validate_payloads(responses: DataFrame) -> DataFrame:
@@ -141,19 +155,31 @@ def validate_payloads(responses: DataFrame) -> DataFrame:
             .dropDuplicates(["response_id"]))
 
 
-def _exploded(valid: DataFrame, element: str) -> DataFrame:
+# Failed responses are dropped by exploding a NULL day array, not by
+# filtering on ``ok``: a filter on a derived column is pushed below the
+# projections and would evaluate the whole validation a second time. For the
+# same reason the explode is the outer form followed by a filter on the
+# generated position: the inner form makes the optimizer add an inferred
+# ``size(days) > 0`` filter under the projections.
+
+
+def _explode_days(df: DataFrame, days: Column, *keep: str) -> DataFrame:
+    exploded = df.select(*keep, F.posexplode_outer(days).alias("pos", "_day"))
+    return exploded.where(F.col("pos").isNotNull())
+
+
+def _exploded(validated: DataFrame, element: str) -> DataFrame:
     arrays = [F.col("_dates").alias("date")] + [
         F.transform(f"_a_{v}", lambda e: F.try_variant_get(e, "$", element)).alias(v)
         for v in VARIABLES]
-    zipped = valid.select(*RESPONSE_COLUMNS[:-2], *arrays)
-    return zipped.select(
-        *RESPONSE_COLUMNS[:-3],
-        F.posexplode(F.arrays_zip("date", *VARIABLES)).alias("pos", "_day"))
+    zipped = validated.select(*RESPONSE_COLUMNS[:-2], "ok", *arrays)
+    days = F.when(F.col("ok"), F.arrays_zip("date", *VARIABLES))
+    return _explode_days(zipped, days, *RESPONSE_COLUMNS[:-3])
 
 
 def explode_daily(validated: DataFrame) -> DataFrame:
     """One row per (response_id, pos) of valid responses, numbers as the nearest double."""
-    days = _exploded(validated.where("ok"), "double")
+    days = _exploded(validated, "double")
     return days.select("response_id", "pos", F.col("_day.date").alias("date"),
                        *[F.col(f"_day.{v}").alias(v) for v in VARIABLES])
 
@@ -182,9 +208,8 @@ def typed_payloads(validated: DataFrame) -> DataFrame:
 
 def normalize_typed(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One stored-shape row per day of each valid typed response."""
-    exploded = typed.where("ok").select(
-        "response_id", "location_id", "fetched_at", *keep,
-        F.posexplode("days").alias("pos", "_day"))
+    exploded = _explode_days(typed, F.col("days"), "response_id", "location_id", "fetched_at",
+                             *keep)
     return exploded.select(
         "response_id", "pos", "location_id", F.col("_day.date").alias("date"),
         *[F.col(f"_day.{m}").alias(m) for m in schemas.MEASURES],
@@ -228,7 +253,7 @@ def payload_roundtrip(daily: DataFrame) -> DataFrame:
 
 def response_date_coverage(validated: DataFrame) -> DataFrame:
     """Per valid response: requested days, days received inside and outside the range."""
-    ok = validated.where("ok").dropDuplicates(["response_id"])
+    ok = validated.dropDuplicates(["response_id"]).where("ok")
     start, end = F.col("start_date"), F.col("end_date")
     dates = F.array_distinct(F.col("_dates"))
     inside = F.size(F.filter(dates, lambda d: (d >= start) & (d <= end)))

@@ -25,22 +25,9 @@ from almanac.operators.merge import KEY, SOURCE
 from almanac.sources import archive, partitioned_table
 
 
-def spread_for_parsing(responses: DataFrame) -> DataFrame:
-    """Spread response rows over all cores when the input has fewer splits than cores.
-
-    Parsing long bodies dominates a load. Landed files normally give enough
-    splits and are parsed where they are read; only a handful of large files
-    (fewer splits than task slots) is redistributed round-robin first.
-    """
-    slots = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < slots:
-        return responses.repartition(slots)
-    return responses
-
-
 def prepare_responses(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
     """Validate landed responses once, write the compact typed form, and read it back."""
-    typed = payloads.typed_payloads(payloads.validate(spread_for_parsing(responses)))
+    typed = payloads.typed_payloads(payloads.validate(responses))
     typed.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
