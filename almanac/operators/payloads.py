@@ -38,49 +38,66 @@ TIME = "time"
 VARIABLES = schemas.VARIABLE_NAMES
 ARRAY_MEMBERS = (TIME, *VARIABLES)
 _DAILY_STRUCT = "struct<" + ", ".join(f"{m}: variant" for m in ARRAY_MEMBERS) + ">"
-_NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 RESPONSE_COLUMNS = ("response_id", "run_id", "location_id", "start_date", "end_date",
                     "fetched_at", "http_status", "body", "error")
 
 
-def _is_number(e: Column) -> Column:
-    kind = F.schema_of_variant(e)
-    return kind.startswith("DECIMAL") | kind.isin(*_NUMERIC_TYPES)
+# A measure array passes when every element is a JSON number or null: its
+# VARIANT schema is then an array of one numeric type (or VOID when all are
+# null); a string, boolean or nested value widens it to ARRAY<VARIANT> or
+# another shape.
+_NUMERIC_ARRAY = r"^ARRAY<(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\([0-9]+,[0-9]+\)|VOID)>$"
 
 
-def _element_date(e: Column) -> Column:
-    text = F.try_variant_get(e, "$", "string")
-    return F.when((F.schema_of_variant(e) == "STRING") & F.regexp_like(text, F.lit(_ISO_DATE)),
-                  F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def _element_ok(e: Column) -> Column:
-    return F.is_variant_null(e) | (
-        _is_number(e) & F.try_variant_get(e, "$", "decimal(10,2)").isNotNull())
+def _non_null(arr: Column) -> Column:
+    return F.size(F.array_compact(arr))
 
 
 def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add payload columns: ``_object``, ``_daily`` and one VARIANT array per member.
+    """Add payload columns parsed from ``body``.
+
+    ``_object`` (body is a JSON object), ``_daily`` (NULL unless ``daily`` is
+    an object), ``_a_<member>`` (the member as an array, NULL when absent,
+    null or not an array), ``_dates`` (the time strings as dates),
+    ``_dec_<variable>`` / ``_dbl_<variable>`` (measures as DECIMAL(10,2) and
+    as the nearest double), ``_bad_date`` and ``_bad_measure``.
 
-    ``_daily`` is NULL unless ``daily`` is an object; an array column is NULL
-    when its member is absent, null or not an array.
+    Every check works on whole arrays with built-in functions (one schema
+    walk and one cast per array), never with per-element lambdas.
     """
     parsed = df.withColumn("_v", F.try_parse_json(F.col(body)))
     parsed = parsed.withColumn(
         "_object", F.col("_v").isNotNull() & F.regexp_like(F.col(body), F.lit(r"^\s*\{")))
     parsed = parsed.withColumn(
         "_daily", F.when(F.col("_object"), F.try_variant_get("_v", "$.daily", _DAILY_STRUCT)))
+    member = {m: F.col("_daily").getField(m) for m in ARRAY_MEMBERS}
     parsed = parsed.select(
         *[c for c in parsed.columns if c not in ("_v", "_daily")], "_daily",
-        *[F.try_variant_get(F.col("_daily").getField(m), "$", "array<variant>").alias(f"_a_{m}")
-          for m in ARRAY_MEMBERS])
+        *[F.try_variant_get(member[m], "$", "array<variant>").alias(f"_a_{m}")
+          for m in ARRAY_MEMBERS],
+        F.schema_of_variant(member[TIME]).alias("_kind_time"),
+        F.try_variant_get(member[TIME], "$", "array<string>").alias("_time_text"),
+        *[F.schema_of_variant(member[v]).alias(f"_kind_{v}") for v in VARIABLES],
+        *[F.try_variant_get(member[v], "$", "array<decimal(10,2)>").alias(f"_dec_{v}")
+          for v in VARIABLES],
+        *[F.try_variant_get(member[v], "$", "array<double>").alias(f"_dbl_{v}")
+          for v in VARIABLES])
+    parsed = parsed.withColumn("_dates", F.col("_time_text").try_cast("array<date>"))
+    # A time passes when it is a string that parses as a date and prints back
+    # unchanged as yyyy-MM-dd, which rejects 2024-1-01, 2024-02-31 and padding.
+    good_dates = ((F.col("_kind_time") == "ARRAY<STRING>")
+                  & (_non_null(F.col("_dates")) == F.size("_time_text"))
+                  & (F.col("_dates").cast("array<string>") == F.col("_time_text")))
+    bad_measure = F.lit(False)
+    for v in VARIABLES:
+        good = (F.regexp_like(F.col(f"_kind_{v}"), F.lit(_NUMERIC_ARRAY))
+                & (_non_null(F.col(f"_dec_{v}")) == _non_null(F.col(f"_dbl_{v}"))))
+        bad_measure = bad_measure | ~F.coalesce(good, F.lit(False))
     return parsed.select(
-        *parsed.columns,
-        F.transform(f"_a_{TIME}", _element_date).alias("_dates"),
-        F.exists(F.array(*[F.exists(f"_a_{v}", lambda e: ~_element_ok(e)) for v in VARIABLES]),
-                 lambda x: x).alias("_bad_measure"))
+        *[c for c in parsed.columns if not c.startswith("_kind_") and c != "_time_text"],
+        (~F.coalesce(good_dates, F.lit(False))).alias("_bad_date"),
+        bad_measure.alias("_bad_measure"))
 
 
 def classify(parsed: DataFrame) -> DataFrame:
@@ -94,7 +111,6 @@ def classify(parsed: DataFrame) -> DataFrame:
     ragged = F.lit(False)
     for s in sizes[1:]:
         ragged = ragged | (s != sizes[0])
-    bad_date = F.exists("_dates", lambda d: d.isNull())
     checks = [
         (status.isNull() | (status < 200) | (status >= 400), "api", "http"),
         (F.col("body").isNull() | ~F.col("_object"), "api", "not_json"),
@@ -102,7 +118,7 @@ def classify(parsed: DataFrame) -> DataFrame:
         (any_missing, "data", "missing_variable"),
         (ragged, "data", "ragged"),
         (sizes[0] == 0, "data", "empty"),
-        (bad_date | F.col("_bad_measure"), "data", "bad_value"),
+        (F.col("_bad_date") | F.col("_bad_measure"), "data", "bad_value"),
     ]
     error_class, reason = F.lit(None).cast("string"), F.lit(None).cast("string")
     for cond, cls, why in reversed(checks):
@@ -168,10 +184,8 @@ def _explode_days(df: DataFrame, days: Column, *keep: str) -> DataFrame:
     return exploded.where(F.col("pos").isNotNull())
 
 
-def _exploded(validated: DataFrame, element: str) -> DataFrame:
-    arrays = [F.col("_dates").alias("date")] + [
-        F.transform(f"_a_{v}", lambda e: F.try_variant_get(e, "$", element)).alias(v)
-        for v in VARIABLES]
+def _exploded(validated: DataFrame, prefix: str) -> DataFrame:
+    arrays = [F.col("_dates").alias("date")] + [F.col(f"{prefix}{v}").alias(v) for v in VARIABLES]
     zipped = validated.select(*RESPONSE_COLUMNS[:-2], "ok", *arrays)
     days = F.when(F.col("ok"), F.arrays_zip("date", *VARIABLES))
     return _explode_days(zipped, days, *RESPONSE_COLUMNS[:-3])
@@ -179,7 +193,7 @@ def _exploded(validated: DataFrame, element: str) -> DataFrame:
 
 def explode_daily(validated: DataFrame) -> DataFrame:
     """One row per (response_id, pos) of valid responses, numbers as the nearest double."""
-    days = _exploded(validated, "double")
+    days = _exploded(validated, "_dbl_")
     return days.select("response_id", "pos", F.col("_day.date").alias("date"),
                        *[F.col(f"_day.{v}").alias(v) for v in VARIABLES])
 
@@ -195,8 +209,7 @@ def typed_payloads(validated: DataFrame) -> DataFrame:
     ``struct<date, temp_max, ..., wind_speed>`` with DECIMAL(10,2) measures.
     """
     arrays = [F.col("_dates").alias("date")] + [
-        F.transform(f"_a_{v}", lambda e: F.try_variant_get(e, "$", "decimal(10,2)")).alias(m)
-        for v, m in schemas.ARCHIVE_VARIABLES]
+        F.col(f"_dec_{v}").alias(m) for v, m in schemas.ARCHIVE_VARIABLES]
     with_arrays = validated.select("*", *arrays)
     days = F.when(F.col("ok"), F.arrays_zip("date", *schemas.MEASURES))
     return with_arrays.select(
@@ -221,10 +234,6 @@ def normalize_daily(validated: DataFrame) -> DataFrame:
     return normalize_typed(typed_payloads(validated))
 
 
-def _field(name: str):
-    return lambda d: d[name]
-
-
 def encode_bodies(daily: DataFrame) -> DataFrame:
     """One archive-style body per location: its days in date order as parallel arrays.
 
@@ -234,8 +243,8 @@ def encode_bodies(daily: DataFrame) -> DataFrame:
     days = daily.groupBy("location_id").agg(
         F.sort_array(F.collect_list(F.struct("date", *schemas.MEASURES))).alias("days"))
     daily_obj = F.struct(
-        F.transform("days", lambda d: F.date_format(d["date"], "yyyy-MM-dd")).alias(TIME),
-        *[F.transform("days", _field(m)).alias(v) for v, m in schemas.ARCHIVE_VARIABLES])
+        F.col("days").getField("date").cast("array<string>").alias(TIME),
+        *[F.col("days").getField(m).alias(v) for v, m in schemas.ARCHIVE_VARIABLES])
     return days.select("location_id", F.to_json(F.struct(daily_obj.alias("daily"))).alias("body"))
 
 
@@ -261,7 +270,7 @@ def response_date_coverage(validated: DataFrame) -> DataFrame:
     null_days = F.filter(
         F.transform(F.col("_dates"), lambda d, i: F.struct(
             d.alias("d"),
-            F.forall(F.array(*[F.is_variant_null(F.element_at(F.col(f"_a_{v}"), i + 1))
+            F.forall(F.array(*[F.element_at(F.col(f"_dbl_{v}"), i + 1).isNull()
                                for v in VARIABLES]), lambda x: x).alias("n"))),
         lambda s: s["n"])
     requested = (F.datediff(end, start) + 1).cast("bigint")

@@ -85,6 +85,19 @@ def test_failure_isolation_cases(spark):
         (12, 200, good.replace('"daily"', '"Daily"'), (False, "data", "missing_daily", None)),
         (13, None, good, (False, "api", "http", None)),
         (14, 200, good[:-40], (False, "api", "not_json", None)),
+        (15, 200, good.replace("2024-02-29", "2024-2-29"), (False, "data", "bad_value", None)),
+        (16, 200, good.replace('"2024-02-29"', '" 2024-02-29"'), (False, "data", "bad_value", None)),
+        (17, 200, good.replace('"2024-02-29"', "null"), (False, "data", "bad_value", None)),
+        (18, 200, good.replace("[78, 84]", "[78, true]"), (False, "data", "bad_value", None)),
+        (19, 200, good.replace("[78, 84]", "[78, [84]]"), (False, "data", "bad_value", None)),
+        (20, 200, good.replace("[0.0, 4.3]", "[null, null]"), (True, None, None, 2)),
+        (21, 200, good.replace("[0.0, 4.3]", "[0.0, 4.3e1]"), (True, None, None, 2)),
+        (22, 200, good.replace('"precipitation_sum": [0.0, 4.3]', '"precipitation_sum": "x"'),
+         (False, "data", "missing_variable", None)),
+        (23, 200, "[1, 2]", (False, "api", "not_json", None)),
+        (24, 399, good, (True, None, None, 2)),
+        (25, 400, good, (False, "api", "http", None)),
+        (26, 199, good, (False, "api", "http", None)),
     ]
     rows = [(i, 1, i, dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.datetime(2024, 3, 1), s, b,
              None) for i, s, b, _ in cases]
@@ -93,7 +106,9 @@ def test_failure_isolation_cases(spark):
            for r in P.validate_payloads(df).collect()}
     assert got == {i: want for i, _, _, want in cases}
     normalized = P.normalize_daily(P.validate(df)).collect()
-    assert {r["response_id"] for r in normalized} == {1}
+    assert {r["response_id"] for r in normalized} == {1, 20, 21, 24}
+    for i, s_, b, _ in cases:
+        assert brute.classify(s_, b)[:2] == _[1:3], i
 
 
 def test_payload_roundtrip_is_exact(spark):
