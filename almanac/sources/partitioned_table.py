@@ -33,6 +33,10 @@ from almanac.sources import files
 STAGING = "_staging"
 LOCK = "_writer.lock"
 DEFAULT_LEASE_SECONDS = 6 * 3600
+# Incoming batches up to this many rows are merged by broadcasting their keys
+# (about 20 bytes per key), so stored rows are never shuffled; larger batches
+# are merged with one shuffle of stored and incoming rows.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 class TableLockedError(RuntimeError):
@@ -86,6 +90,38 @@ def replay_interrupted(spark: SparkSession, path: str, schema: T.StructType,
     return done
 
 
+def _as_candidates(stored: DataFrame, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Stored rows shaped like incoming rows: source 0, NULL for ordering-only columns."""
+    extra = [c for c in incoming.columns if c not in columns and c != SOURCE]
+    return stored.select(*columns,
+                         *[F.lit(None).cast(incoming.schema[c].dataType).alias(c) for c in extra],
+                         F.lit(STORED).alias(SOURCE))
+
+
+def _merge_rows(stored: DataFrame, new: DataFrame, key: Sequence[str],
+                order: Sequence[str | Column], columns: Sequence[str]) -> DataFrame:
+    """Merged rows of the touched partitions.
+
+    A small batch (counted from the landed files' metadata) is first reduced
+    to one row per key; its keys are broadcast to split the stored rows into
+    untouched ones, passed through without a shuffle, and contested ones,
+    merged with the batch. A large batch is merged with one aggregation over
+    stored and incoming rows together.
+    """
+    values = [c for c in columns if c not in key]
+    if new.count() > MAX_BROADCAST_KEYS:
+        rows = _as_candidates(stored, new, columns).unionByName(new)
+        return keep_greatest(rows, key, order, values).select(*columns)
+    carried = [c for c in new.columns if c not in key]
+    latest = keep_greatest(new, key, order, carried)
+    keys = F.broadcast(latest.select(*key))
+    untouched = stored.join(keys, list(key), "left_anti")
+    contested = _as_candidates(stored.join(keys, list(key), "left_semi"), latest, columns)
+    merged = keep_greatest(contested.unionByName(latest.select(*contested.columns)), key, order,
+                           values)
+    return untouched.select(*columns).unionByName(merged.select(*columns))
+
+
 def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: Sequence[str],
                order: Sequence[str | Column], schema: T.StructType, partition_by: str = "year",
                lease_seconds: int = DEFAULT_LEASE_SECONDS) -> list:
@@ -108,12 +144,8 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: Sequenc
         touched = sorted(r[0] for r in new.select(partition_by).distinct().collect())
         if not touched:
             return []
-        extra = [c for c in new.columns if c not in columns and c != SOURCE]
-        stored = read_partitioned(spark, path, schema, partition_by, touched).select(
-            *columns, *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in extra],
-            F.lit(STORED).alias(SOURCE))
-        rows = stored.unionByName(new)
-        merged = keep_greatest(rows, key, order, [c for c in columns if c not in key])
+        stored = read_partitioned(spark, path, schema, partition_by, touched)
+        merged = _merge_rows(stored, new, key, order, columns)
         stage = f"{path}/{STAGING}/{token}"
         merged.select(*columns).write.mode("errorifexists").partitionBy(partition_by).parquet(stage)
         _commit(spark, path, stage, schema, partition_by)

@@ -233,3 +233,20 @@ def test_streaming_refresh_matches_python(spark):
     norm = lambda rows: {(*r[:8], r[8].replace(tzinfo=None) if r[8].tzinfo else r[8], r[9])
                          for r in rows}
     assert norm(got) == norm(want)
+
+
+@pytest.mark.parametrize("bound", [0, 10**9])
+def test_sink_merge_paths_agree(spark, monkeypatch, bound):
+    """Large batches (one shuffle) and small ones (broadcast keys) give the same table."""
+    monkeypatch.setattr(partitioned_table, "MAX_BROADCAST_KEYS", bound)
+    folder = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="almanac-paths-")
+    path = f"{work}/daily"
+    partitioned_table.create_table(tables.read_daily(spark, folder), path)
+    jobs.upsert_updates(spark, tables.read_updates(spark, folder), path)
+    assert_same_rows(jobs.read_table(spark, path), duck_for(folder), merge.UPSERT_DAILY_SQL)
+    guarded = f"{work}/guarded"
+    partitioned_table.create_table(tables.read_daily(spark, folder), guarded)
+    jobs.upsert_updates(spark, tables.read_updates(spark, folder), guarded, newest_fetch_wins=True)
+    assert_same_rows(jobs.read_table(spark, guarded), duck_for(folder),
+                     merge.STREAMING_UPSERT_UPDATES_SQL)
