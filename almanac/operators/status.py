@@ -97,15 +97,29 @@ def failure_streaks(validated: DataFrame) -> DataFrame:
     """Maximal runs of consecutive failed responses per location.
 
     Responses of a location are ordered by (fetched_at, response_id). A
-    running count of successes numbers the streaks (gaps and islands), so a
-    streak is one group of failures sharing that count.
+    streak is a group of failures that share the running count of successes
+    before them (gaps and islands). The running count is a distributed prefix
+    sum, so no location's history has to fit one task: successes are counted
+    within each (location, fetch day) bucket, each bucket gets the number of
+    successes of the location's earlier buckets from a window over the small
+    per-bucket table, and streaks are aggregated with a partial aggregation.
     """
     outcomes = (validated.select("response_id", "location_id", "fetched_at", "ok")
-                .dropDuplicates(["response_id"]))
-    order = Window.partitionBy("location_id").orderBy("fetched_at", "response_id")
-    numbered = outcomes.withColumn(
-        "_streak", F.sum(F.col("ok").cast("int")).over(order.rowsBetween(Window.unboundedPreceding,
-                                                                         Window.currentRow)))
+                .dropDuplicates(["response_id"])
+                .withColumn("_bucket", F.to_date("fetched_at")))
+    within = Window.partitionBy("location_id", "_bucket").orderBy("fetched_at", "response_id")
+    local = outcomes.withColumn(
+        "_local", F.sum(F.col("ok").cast("int")).over(
+            within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    per_bucket = outcomes.groupBy("location_id", "_bucket").agg(
+        F.sum(F.col("ok").cast("int")).alias("_ok_in_bucket"))
+    earlier = Window.partitionBy("location_id").orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        "location_id", "_bucket",
+        F.coalesce(F.sum("_ok_in_bucket").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = local.join(offsets, ["location_id", "_bucket"]).withColumn(
+        "_streak", F.col("_offset") + F.col("_local"))
     return (numbered.where(~F.col("ok"))
             .groupBy("location_id", "_streak")
             .agg(F.min(F.struct("fetched_at", "response_id")).alias("_first"),
