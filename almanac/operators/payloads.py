@@ -152,10 +152,12 @@ def spread_for_parsing(responses: DataFrame) -> DataFrame:
     a handful of large files (fewer splits than slots) is redistributed
     round-robin first.
     """
-    slots = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < slots:
-        return responses.repartition(slots)
-    return responses
+    try:
+        slots = responses.sparkSession.sparkContext.defaultParallelism
+        splits = responses.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read as they are
+        return responses
+    return responses.repartition(slots) if splits < slots else responses
 
 
 def validate(responses: DataFrame) -> DataFrame:
