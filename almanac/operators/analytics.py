@@ -113,21 +113,37 @@ def temp_deviation(daily: DataFrame) -> DataFrame:
                     exact_ratio(F.col("temp_mean") * n - s, n).alias("temp_anomaly")))
 
 
-def weather_anomaly(daily: DataFrame, locations: DataFrame,
-                    start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+def weather_anomaly(daily: DataFrame, locations: DataFrame) -> DataFrame:
     """Each day's temp_mean beside its calendar-day baseline and the deviation.
 
     ``historical_avg_temp`` is the baseline rounded to two places and
     ``temp_anomaly`` is temp_mean minus the *unrounded* baseline, rounded
-    afterwards. ``start``/``end`` restrict the output rows only; baselines
-    always use every year, so the date filter is applied after the window.
+    afterwards.
     """
     s, n = _baseline_window_columns()
-    out = (_with_calendar(attach_location(daily, locations))
-           .select("location_id", "location_name", "date", "temp_mean",
-                   exact_ratio_rounded(s, n).alias("historical_avg_temp"),
-                   exact_ratio_rounded(F.col("temp_mean") * n - s, n).alias("temp_anomaly")))
-    return _between(out, start, end)
+    return (_with_calendar(attach_location(daily, locations))
+            .select("location_id", "location_name", "date", "temp_mean",
+                    exact_ratio_rounded(s, n).alias("historical_avg_temp"),
+                    exact_ratio_rounded(F.col("temp_mean") * n - s, n).alias("temp_anomaly")))
+
+
+def anomaly_for_period(daily: DataFrame, locations: DataFrame, start: dt.date,
+                       end: dt.date) -> DataFrame:
+    """The anomaly view for days in [start, end], baselines still over all years.
+
+    Only the period's rows are shuffled: baselines are partial aggregates of
+    three columns over the whole table (combined before the shuffle) and are
+    joined to the period's rows, whose date filter reaches the scan.
+    """
+    sums = calendar_day_sums(daily)
+    days = _between(attach_location(daily.select("location_id", "date", "temp_mean"), locations),
+                    start, end)
+    joined = _with_calendar(days).join(sums, ["location_id", "month", "day"], "inner")
+    n, s = F.col("days"), F.col("temp_sum")
+    return joined.select(
+        "location_id", "location_name", "date", "temp_mean",
+        exact_ratio_rounded(s, n).alias("historical_avg_temp"),
+        exact_ratio_rounded(F.col("temp_mean") * n - s, n).alias("temp_anomaly"))
 
 # ---------------------------------------------------------------- monthly
 
@@ -237,16 +253,48 @@ def precipitation_7d_sum(daily: DataFrame) -> DataFrame:
                         F.sum("precipitation").over(w7).alias("precipitation_7d_sum"))
 
 
+# Rows of history a 30-row frame can reach back, and the calendar span that
+# holds them for a location without long gaps.
+FRAME_ROWS_BACK = 29
+PERIOD_LOOKBACK_DAYS = 60
+
+
+def rows_for_period(daily: DataFrame, start: dt.date, end: dt.date,
+                    rows_back: int = FRAME_ROWS_BACK,
+                    lookback_days: int | None = None) -> DataFrame:
+    """The daily rows that row frames of days in [start, end] can reach.
+
+    Reads the period plus ``lookback_days`` before it (a filter that reaches
+    the scan and prunes year partitions). A location with fewer than
+    ``rows_back`` rows in that lookback, where a frame may reach further
+    back across a gap, also contributes all its older rows.
+    """
+    if lookback_days is None:
+        lookback_days = PERIOD_LOOKBACK_DAYS
+    window_start = start - dt.timedelta(days=lookback_days)
+    recent = daily.where((F.col("date") >= F.lit(window_start)) & (F.col("date") <= F.lit(end)))
+    sparse = (recent.groupBy("location_id")
+              .agg(F.count_if(F.col("date") < F.lit(start)).alias("_before"))
+              .where(F.col("_before") < rows_back).select("location_id"))
+    older = daily.where(F.col("date") < F.lit(window_start)).join(sparse, "location_id",
+                                                                   "left_semi")
+    return recent.unionByName(older)
+
+
 def weather_moving_avg(daily: DataFrame, locations: DataFrame,
                        start: dt.date | None = None, end: dt.date | None = None,
                        ordered: bool = False) -> DataFrame:
     """Daily values of known locations with trailing 7/30-row means and a 7-row sum.
 
-    ``start``/``end`` restrict output rows after the frames are computed, so
-    early rows of a period still see earlier history. ``ordered`` sorts by
-    location and date (a range shuffle), which only readers that need the
-    order should ask for.
+    With ``start`` and ``end`` only days in the period are returned, but
+    their frames still reach back before it: the input is narrowed to the
+    rows those frames can touch (:func:`rows_for_period`) and the period
+    filter is applied after the frames. ``ordered`` sorts by location and
+    date (a range shuffle), which only readers that need the order should ask
+    for.
     """
+    if start is not None and end is not None:
+        daily = rows_for_period(daily, start, end)
     named = attach_location(daily.select("location_id", "date", "temp_mean", "precipitation"),
                             locations)
     out = moving_sums(named).select(

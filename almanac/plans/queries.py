@@ -102,8 +102,8 @@ def weather_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def anomaly_for_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The anomaly view for 2025, baselines over all years."""
     start, end = ANOMALY_PERIOD
-    return analytics.weather_anomaly(_daily(spark, tables_dir), _locations(spark, tables_dir),
-                                     start, end)
+    return analytics.anomaly_for_period(_daily(spark, tables_dir), _locations(spark, tables_dir),
+                                        start, end)
 
 
 def weather_yoy_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,3 +42,12 @@ def test_ordered_series_order(spark):
     folder = data_dir("sf0.01")
     assert_same_rows(Q.ordered_series(spark, folder), duck_for(folder), A.ORDERED_SERIES_SQL,
                      ordered=True)
+
+
+@pytest.mark.parametrize("lookback", [0, 3, 60])
+def test_moving_period_with_short_lookbacks(spark, lookback, monkeypatch):
+    """Narrowing the input to a lookback never changes the period's frames."""
+    monkeypatch.setattr(A, "PERIOD_LOOKBACK_DAYS", lookback)
+    folder = data_dir("odd")
+    assert_same_rows(Q.moving_avg_for_period(spark, folder), duck_for(folder),
+                     A.MOVING_AVG_FOR_PERIOD_SQL)
