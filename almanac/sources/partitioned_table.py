@@ -31,6 +31,7 @@ from almanac.operators.merge import INCOMING, SOURCE, STORED, keep_greatest
 from almanac.sources import files
 
 STAGING = "_staging"
+INCOMING_DIR = "_incoming"
 LOCK = "_writer.lock"
 DEFAULT_LEASE_SECONDS = 6 * 3600
 # Incoming batches up to this many rows are merged by broadcasting their keys
@@ -130,15 +131,16 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: Sequenc
     ``incoming`` has the table's columns plus any extra ordering columns.
     Stored rows get ``_source = 0`` and NULL for ordering columns they lack;
     incoming rows get ``_source = 1``. Per key the row with the greatest
-    ``order`` tuple is kept. The incoming rows are written once to the stage
-    folder before anything reads them twice.
+    ``order`` tuple is kept. The incoming rows are first written once to
+    ``_incoming/<token>`` (never mistaken for a stage), so they are computed
+    once however often the merge reads them.
     """
     token = _acquire(spark, path, lease_seconds)
     lock_path = f"{path}/{LOCK}"
     try:
         replay_interrupted(spark, path, schema, partition_by)
         columns = schema.fieldNames()
-        landed = f"{path}/{STAGING}/{token}-incoming"
+        landed = f"{path}/{INCOMING_DIR}/{token}"
         incoming.withColumn(SOURCE, F.lit(INCOMING)).write.mode("errorifexists").parquet(landed)
         new = spark.read.parquet(landed)
         touched = sorted(r[0] for r in new.select(partition_by).distinct().collect())

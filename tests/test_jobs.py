@@ -127,6 +127,9 @@ def test_interrupted_commit_is_replayed(spark):
         "000000000000001-crashed"]
     assert_same_rows(jobs.read_table(spark, path), duck_for(folder), merge.UPSERT_DAILY_SQL)
     assert partitioned_table.replay_interrupted(spark, path, schemas.DAILY_WEATHER) == []
+    # Landed incoming rows left by a failed merge are never taken for a stage.
+    updates.write.parquet(f"{path}/{partitioned_table.INCOMING_DIR}/000000000000002-failed")
+    assert partitioned_table.replay_interrupted(spark, path, schemas.DAILY_WEATHER) == []
 
 
 def test_second_writer_is_refused(spark):
