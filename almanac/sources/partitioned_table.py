@@ -34,10 +34,12 @@ STAGING = "_staging"
 INCOMING_DIR = "_incoming"
 LOCK = "_writer.lock"
 DEFAULT_LEASE_SECONDS = 6 * 3600
-# Incoming batches up to this many rows are merged by broadcasting their keys
-# (about 20 bytes per key), so stored rows are never shuffled; larger batches
-# are merged with one shuffle of stored and incoming rows.
+# An incoming batch is merged by broadcasting its keys (about 20 bytes each),
+# without shuffling stored rows, when it has at most this many rows and is at
+# most SMALL_BATCH_FRACTION of the touched partitions; otherwise stored and
+# incoming rows are merged with one shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
+SMALL_BATCH_FRACTION = 0.25
 
 
 class TableLockedError(RuntimeError):
@@ -103,14 +105,17 @@ def _merge_rows(stored: DataFrame, new: DataFrame, key: Sequence[str],
                 order: Sequence[str | Column], columns: Sequence[str]) -> DataFrame:
     """Merged rows of the touched partitions.
 
-    A small batch (counted from the landed files' metadata) is first reduced
-    to one row per key; its keys are broadcast to split the stored rows into
+    A batch that is small in absolute terms and next to the touched
+    partitions (both counted from Parquet metadata) is first reduced to one
+    row per key; its keys are broadcast to split the stored rows into
     untouched ones, passed through without a shuffle, and contested ones,
-    merged with the batch. A large batch is merged with one aggregation over
-    stored and incoming rows together.
+    merged with the batch. Otherwise stored and incoming rows are merged with
+    one aggregation.
     """
     values = [c for c in columns if c not in key]
-    if new.count() > MAX_BROADCAST_KEYS:
+    incoming_rows = new.count()
+    if (incoming_rows > MAX_BROADCAST_KEYS
+            or incoming_rows > SMALL_BATCH_FRACTION * stored.count()):
         rows = _as_candidates(stored, new, columns).unionByName(new)
         return keep_greatest(rows, key, order, values).select(*columns)
     carried = [c for c in new.columns if c not in key]

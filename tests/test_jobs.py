@@ -242,6 +242,7 @@ def test_streaming_refresh_matches_python(spark):
 def test_sink_merge_paths_agree(spark, monkeypatch, bound):
     """Large batches (one shuffle) and small ones (broadcast keys) give the same table."""
     monkeypatch.setattr(partitioned_table, "MAX_BROADCAST_KEYS", bound)
+    monkeypatch.setattr(partitioned_table, "SMALL_BATCH_FRACTION", 10.0 if bound else 0.0)
     folder = data_dir("odd")
     work = tempfile.mkdtemp(prefix="almanac-paths-")
     path = f"{work}/daily"
