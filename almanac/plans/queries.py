@@ -160,6 +160,11 @@ def upsert_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.upsert_change_counts(_daily(spark, tables_dir), _updates(spark, tables_dir))
 
 
+def revision_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and day, the change between its first and latest fetched values."""
+    return merge.revision_drift(_updates(spark, tables_dir))
+
+
 def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update rows older than the stored row of their key."""
     return merge.late_revisions(_daily(spark, tables_dir), _updates(spark, tables_dir))

@@ -19,6 +19,7 @@ CASES = {
     "sequential_batch_replay": (Q.sequential_batch_replay, M.SEQUENTIAL_BATCH_REPLAY_SQL),
     "upsert_change_counts": (Q.upsert_change_counts, M.UPSERT_CHANGE_COUNTS_SQL),
     "late_revisions": (Q.late_revisions, M.LATE_REVISIONS_SQL),
+    "revision_drift": (Q.revision_drift, M.REVISION_DRIFT_SQL),
 }
 
 
