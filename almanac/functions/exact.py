@@ -34,13 +34,3 @@ def exact_ratio_rounded(num: Column | str, den: Column | str) -> Column:
     """num/den rounded to two decimals, halves away from zero, as a double."""
     quotient = F.try_divide(_col(num).cast("decimal(24,2)"), _col(den).cast("decimal(10,0)"))
     return F.round(quotient, 2).cast("double")
-
-
-def mean_nearest_double(total: Column | str, count: Column | str) -> Column:
-    """Mean from a decimal sum and a non-null count, as the nearest double."""
-    return exact_ratio(total, count)
-
-
-def mean_rounded(total: Column | str, count: Column | str) -> Column:
-    """Mean from a decimal sum and a count, rounded half away from zero."""
-    return exact_ratio_rounded(total, count)

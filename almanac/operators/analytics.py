@@ -32,6 +32,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almanac.functions.calendar import calendar_parts_columns
 from almanac.functions.exact import exact_ratio, exact_ratio_rounded
 
 # ---------------------------------------------------------------- helpers
@@ -68,10 +69,7 @@ def _between(df: DataFrame, start: dt.date | None, end: dt.date | None) -> DataF
 
 def calendar_parts(daily: DataFrame) -> DataFrame:
     """(location_id, date, year, month, day) of every stored day; ``year`` is derived from date."""
-    return daily.select(
-        "location_id", "date",
-        F.year("date").alias("year"), F.month("date").alias("month"),
-        F.dayofmonth("date").alias("day"))
+    return daily.select("location_id", "date", *calendar_parts_columns("date"))
 
 # ---------------------------------------------------------------- baselines
 

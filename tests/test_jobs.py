@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import collections
 import os
 import tempfile
-from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,10 +19,6 @@ from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir, duck_for
 
 
-def _utc(ts):
-    return ts.replace(tzinfo=None) if ts is not None and ts.tzinfo is None else ts
-
-
 def _replay_runs(folder, kind):
     """Plain-Python replay of runs of one kind over the stored table."""
     table = {}
