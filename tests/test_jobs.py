@@ -212,8 +212,8 @@ def test_year_filter_prunes_partitions(spark):
     assert df.count() == tables.read_daily(spark, folder).where("year = 2024").count()
 
 
-def test_streaming_refresh_matches_python(spark):
-    folder = data_dir("odd")
+def _guarded_replay(folder):
+    """Plain-Python newest-fetch-wins merge of every valid landed response."""
     table = {}
     for r in pq.read_table(f"{folder}/daily_weather.parquet").to_pylist():
         table[(r["location_id"], r["date"])] = (
@@ -225,11 +225,42 @@ def test_streaming_refresh_matches_python(spark):
             key, rank = (r["location_id"], date), (r["fetched_at"], 1, pos)
             if key not in table or rank > table[key][0]:
                 table[key] = (rank, (tuple(vals), r["fetched_at"]))
-    want = {(k[0], k[1], *v[1][0], v[1][1], k[1].year) for k, v in table.items()}
-    got = _rows(Q.streaming_refresh(spark, folder))
-    norm = lambda rows: {(*r[:8], r[8].replace(tzinfo=None) if r[8].tzinfo else r[8], r[9])
-                         for r in rows}
-    assert norm(got) == norm(want)
+    return {(k[0], k[1], *v[1][0], v[1][1], k[1].year) for k, v in table.items()}
+
+
+def _naive(rows):
+    return {(*r[:8], r[8].replace(tzinfo=None) if r[8].tzinfo else r[8], r[9]) for r in rows}
+
+
+def test_streaming_refresh_matches_python(spark):
+    folder = data_dir("odd")
+    assert _naive(_rows(Q.streaming_refresh(spark, folder))) == _naive(_guarded_replay(folder))
+
+
+def test_response_stream_restart_with_late_files(spark):
+    folder = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="almanac-rstream-")
+    responses = tables.read_responses(spark, folder)
+    # Newest fetches land first; older ones arrive after a restart, some twice.
+    newest = responses.where("fetched_at >= timestamp'2025-01-01'")
+    oldest = responses.where("fetched_at < timestamp'2025-01-01'")
+    first = _split(spark, newest, f"{work}/new", 3)
+    later = _split(spark, oldest.unionByName(oldest.limit(25)), f"{work}/old", 3)
+    source = f"{work}/landing"
+    os.makedirs(source)
+    path = f"{work}/daily"
+    partitioned_table.create_table(tables.read_daily(spark, folder), path)
+    locations = tables.read_locations(spark, folder)
+    args = dict(table_path=path, quarantine_path=f"{work}/quarantine", max_files_per_trigger=1)
+    for batch in (first, later):
+        for f in batch:
+            os.link(f, os.path.join(source, os.path.basename(f)))
+        refresh.stream_responses(spark, source, locations, f"{work}/status", f"{work}/ckpt",
+                                 **args).awaitTermination()
+    assert _naive(_rows(jobs.read_table(spark, path))) == _naive(_guarded_replay(folder))
+    status_rows = spark.read.parquet(f"{work}/status")
+    assert status_rows.count() == status_rows.select("response_id").distinct().count() == \
+        responses.select("response_id").distinct().count()
 
 
 @pytest.mark.parametrize("bound", [0, 10**9])
