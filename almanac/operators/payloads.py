@@ -165,6 +165,21 @@ def validate(responses: DataFrame) -> DataFrame:
     return classify(parse_bodies(spread_for_parsing(responses)))
 
 
+def unique_responses(responses: DataFrame) -> DataFrame:
+    """Landed responses with repeated landings (identical rows) kept once.
+
+    Only response ids are counted (a shuffle of one long column). Responses
+    landed once pass through an anti join and are never shuffled; only the
+    few repeated ones have their rows shuffled to drop the copies.
+    """
+    responses = spread_for_parsing(responses)
+    repeated = (responses.groupBy("response_id").count()
+                .where(F.col("count") > 1).select("response_id"))
+    once = responses.join(repeated, "response_id", "left_anti")
+    copies = responses.join(repeated, "response_id", "left_semi").dropDuplicates(["response_id"])
+    return once.unionByName(copies)
+
+
 def validate_payloads(responses: DataFrame) -> DataFrame:
     """One validation outcome per distinct response_id (landed copies once)."""
     return (validate(responses)

@@ -187,14 +187,14 @@ def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per day of every valid response, numbers as written (as doubles)."""
-    return payloads.explode_daily(payloads.validate(_responses(spark, tables_dir))).dropDuplicates(
-        ["response_id", "pos"])
+    responses = payloads.unique_responses(_responses(spark, tables_dir))
+    return payloads.explode_daily(payloads.validate(responses))
 
 
 def normalize_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exploded days with stored names and DECIMAL(10,2) measures."""
-    return payloads.normalize_daily(payloads.validate(_responses(spark, tables_dir))).dropDuplicates(
-        ["response_id", "pos"])
+    responses = payloads.unique_responses(_responses(spark, tables_dir))
+    return payloads.normalize_daily(payloads.validate(responses))
 
 
 def payload_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
