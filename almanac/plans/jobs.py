@@ -26,8 +26,11 @@ from almanac.sources import archive, partitioned_table
 
 
 def prepare_responses(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
-    """Validate landed responses once, write the compact typed form, and read it back."""
-    typed = payloads.typed_payloads(payloads.validate(responses))
+    """Validate landed responses once, write the compact typed form, and read it back.
+
+    Repeated landings of a response are dropped first, so each is parsed once.
+    """
+    typed = payloads.typed_payloads(payloads.validate(payloads.unique_responses(responses)))
     typed.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
