@@ -61,26 +61,30 @@ def load_runs(spark: SparkSession, responses: DataFrame, runs: DataFrame, locati
                 .select(*schemas.DAILY_COLUMNS, "run_started_at", "run_id", "pos"))
     return partitioned_table.merge_into(
         spark, table_path, incoming, KEY,
-        [SOURCE, "run_started_at", "run_id", "fetched_at", "pos"], schemas.DAILY_WEATHER)
+        [SOURCE, "run_started_at", "run_id", "fetched_at", "pos"], schemas.DAILY_WEATHER,
+        land=False)
 
 
 def upsert_updates(spark: SparkSession, updates: DataFrame, table_path: str,
-                   newest_fetch_wins: bool = False) -> list:
+                   newest_fetch_wins: bool = False, land: bool = True) -> list:
     """Merge update rows into the table at ``table_path``.
 
     By default the batch replaces every key it holds (newest update of the
     batch wins, even over a newer stored row). With ``newest_fetch_wins`` the
     merge is guarded: the greatest fetched_at wins and a late old row never
-    overwrites newer stored values.
+    overwrites newer stored values. ``land=False`` skips writing the updates
+    once before merging, for updates that are a plain read of written files.
     """
     incoming = updates.withColumn("year", F.year("date")).select(*schemas.DAILY_COLUMNS, "pos")
     if newest_fetch_wins:
-        return merge_guarded(spark, table_path, incoming)
+        return merge_guarded(spark, table_path, incoming, land=land)
     return partitioned_table.merge_into(spark, table_path, incoming, KEY,
-                                        [SOURCE, "fetched_at", "pos"], schemas.DAILY_WEATHER)
+                                        [SOURCE, "fetched_at", "pos"], schemas.DAILY_WEATHER,
+                                        land=land)
 
 
-def merge_guarded(spark: SparkSession, table_path: str, incoming: DataFrame) -> list:
+def merge_guarded(spark: SparkSession, table_path: str, incoming: DataFrame,
+                  land: bool = True) -> list:
     """Newest-fetch-wins merge of daily rows carrying ``pos`` into the table.
 
     The table keeps each row's ``pos`` and ``ingested`` flag, so the ranking
@@ -90,7 +94,7 @@ def merge_guarded(spark: SparkSession, table_path: str, incoming: DataFrame) ->
     """
     rows = incoming.withColumn("ingested", F.lit(1))
     return partitioned_table.merge_into(spark, table_path, rows, KEY, list(schemas.GUARDED_ORDER),
-                                        schemas.GUARDED_DAILY)
+                                        schemas.GUARDED_DAILY, land=land)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:

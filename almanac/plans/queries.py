@@ -311,7 +311,7 @@ def upsert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All update rows upserted into a year-partitioned copy of the daily table, read back."""
     work = session.new_work_dir(spark, "upsert-sink")
     path = _stored_copy(spark, tables_dir, work)
-    jobs.upsert_updates(spark, _updates(spark, tables_dir), path)
+    jobs.upsert_updates(spark, _updates(spark, tables_dir), path, land=False)
     return jobs.read_table(spark, path)
 
 

@@ -130,24 +130,27 @@ def _merge_rows(stored: DataFrame, new: DataFrame, key: Sequence[str],
 
 def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: Sequence[str],
                order: Sequence[str | Column], schema: T.StructType, partition_by: str = "year",
-               lease_seconds: int = DEFAULT_LEASE_SECONDS) -> list:
+               lease_seconds: int = DEFAULT_LEASE_SECONDS, land: bool = True) -> list:
     """Merge ``incoming`` into the table at ``path``; returns the rewritten partitions.
 
     ``incoming`` has the table's columns plus any extra ordering columns.
     Stored rows get ``_source = 0`` and NULL for ordering columns they lack;
     incoming rows get ``_source = 1``. Per key the row with the greatest
-    ``order`` tuple is kept. The incoming rows are first written once to
-    ``_incoming/<token>`` (never mistaken for a stage), so they are computed
-    once however often the merge reads them.
+    ``order`` tuple is kept. With ``land`` the incoming rows are first written
+    once to ``_incoming/<token>`` (never mistaken for a stage), so they are
+    computed once however often the merge reads them; callers whose incoming
+    rows are a cheap, deterministic read of written files pass ``land=False``.
     """
     token = _acquire(spark, path, lease_seconds)
     lock_path = f"{path}/{LOCK}"
     try:
         replay_interrupted(spark, path, schema, partition_by)
         columns = schema.fieldNames()
-        landed = f"{path}/{INCOMING_DIR}/{token}"
-        incoming.withColumn(SOURCE, F.lit(INCOMING)).write.mode("errorifexists").parquet(landed)
-        new = spark.read.parquet(landed)
+        landed = f"{path}/{INCOMING_DIR}/{token}" if land else None
+        new = incoming.withColumn(SOURCE, F.lit(INCOMING))
+        if landed:
+            new.write.mode("errorifexists").parquet(landed)
+            new = spark.read.parquet(landed)
         touched = sorted(r[0] for r in new.select(partition_by).distinct().collect())
         if not touched:
             return []
@@ -157,7 +160,8 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: Sequenc
         merged.select(*columns).write.mode("errorifexists").partitionBy(partition_by).parquet(stage)
         _commit(spark, path, stage, schema, partition_by)
         files.delete_own(spark, stage)
-        files.delete_own(spark, landed)
+        if landed:
+            files.delete_own(spark, landed)
         return touched
     finally:
         files.delete_own(spark, lock_path)

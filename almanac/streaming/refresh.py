@@ -55,7 +55,9 @@ def stream_updates(spark: SparkSession, source_path: str, table_path: str, check
     stream = _reader(spark, schemas.WEATHER_UPDATES, max_files_per_trigger).parquet(source_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        jobs.upsert_updates(batch.sparkSession, batch, table_path, newest_fetch_wins=True)
+        # A micro-batch is a deterministic read of its files; no need to land it again.
+        jobs.upsert_updates(batch.sparkSession, batch, table_path, newest_fetch_wins=True,
+                            land=False)
 
     return _start(stream, apply, checkpoint, available_now)
 
@@ -71,14 +73,14 @@ def apply_responses(spark: SparkSession, batch: DataFrame, locations: DataFrame,
     """
     typed = jobs.prepare_responses(spark, batch, f"{work}/responses")
     partitioned_table.merge_into(spark, status_path, status.status_rows(typed, locations),
-                                 ["response_id"], [SOURCE], status.STATUS_TABLE)
+                                 ["response_id"], [SOURCE], status.STATUS_TABLE, land=False)
     if quarantine_path is not None:
         failed = status.quarantine(typed).withColumn("year", F.year("fetched_at"))
         partitioned_table.merge_into(spark, quarantine_path, failed, ["response_id"], [SOURCE],
-                                     status.QUARANTINE_TABLE)
+                                     status.QUARANTINE_TABLE, land=False)
     if table_path is not None:
         rows = payloads.normalize_typed(typed).select(*schemas.DAILY_COLUMNS, "pos")
-        jobs.merge_guarded(spark, table_path, rows)
+        jobs.merge_guarded(spark, table_path, rows, land=False)
     files.delete_own(spark, work)
 
 
