@@ -143,10 +143,10 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: Sequenc
     """
     token = _acquire(spark, path, lease_seconds)
     lock_path = f"{path}/{LOCK}"
+    landed = f"{path}/{INCOMING_DIR}/{token}" if land else None
     try:
         replay_interrupted(spark, path, schema, partition_by)
         columns = schema.fieldNames()
-        landed = f"{path}/{INCOMING_DIR}/{token}" if land else None
         new = incoming.withColumn(SOURCE, F.lit(INCOMING))
         if landed:
             new.write.mode("errorifexists").parquet(landed)
@@ -160,8 +160,8 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: Sequenc
         merged.select(*columns).write.mode("errorifexists").partitionBy(partition_by).parquet(stage)
         _commit(spark, path, stage, schema, partition_by)
         files.delete_own(spark, stage)
-        if landed:
-            files.delete_own(spark, landed)
         return touched
     finally:
+        if landed:
+            files.delete_own(spark, landed)
         files.delete_own(spark, lock_path)

@@ -279,3 +279,15 @@ def test_sink_merge_paths_agree(spark, monkeypatch, bound):
     jobs.upsert_updates(spark, tables.read_updates(spark, folder), guarded, newest_fetch_wins=True)
     assert_same_rows(jobs.read_table(spark, guarded), duck_for(folder),
                      merge.STREAMING_UPSERT_UPDATES_SQL)
+
+
+def test_empty_batch_changes_nothing(spark):
+    folder = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="almanac-empty-")
+    path = f"{work}/daily"
+    partitioned_table.create_table(tables.read_daily(spark, folder), path)
+    before = sorted(spark_rows(jobs.read_table(spark, path)))
+    assert jobs.upsert_updates(spark, tables.read_updates(spark, folder).limit(0), path) == []
+    assert sorted(spark_rows(jobs.read_table(spark, path))) == before
+    assert not os.path.exists(f"{path}/_writer.lock")
+    assert os.listdir(f"{path}/{partitioned_table.INCOMING_DIR}") == []
