@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from almanac import schemas
 from almanac.operators import payloads, status
@@ -45,11 +46,39 @@ def write_reports(typed: DataFrame, runs: DataFrame, locations: DataFrame, out_d
     status.quarantine(typed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
 
 
+LOCATION_BUCKET = "location_bucket"
+
+
+def with_location_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    """Add ``location_bucket``: a stable hash bucket of location_id in [0, buckets)."""
+    return df.withColumn(LOCATION_BUCKET,
+                         F.pmod(F.xxhash64("location_id"), F.lit(buckets)).cast("int"))
+
+
+def bucketed_schema(schema: T.StructType) -> T.StructType:
+    """``schema`` with the location bucket column added."""
+    return T.StructType(list(schema.fields) + [T.StructField(LOCATION_BUCKET, T.IntegerType())])
+
+
+def _layout(incoming: DataFrame, schema: T.StructType, location_buckets: int | None):
+    """Incoming rows, table schema and partition columns for a year or year-and-bucket table.
+
+    Year partitions make a refresh of a few days rewrite whole years; with
+    ``location_buckets`` the table is partitioned by (year, location_bucket)
+    and a merge rewrites only the buckets its locations fall in.
+    """
+    if not location_buckets:
+        return incoming, schema, "year"
+    return (with_location_bucket(incoming, location_buckets), bucketed_schema(schema),
+            ("year", LOCATION_BUCKET))
+
+
 def load_runs(spark: SparkSession, responses: DataFrame, runs: DataFrame, locations: DataFrame,
-              table_path: str, out_dir: str, kind: str) -> list:
+              table_path: str, out_dir: str, kind: str,
+              location_buckets: int | None = None) -> list:
     """Apply every ``kind`` run ('backfill' or 'refresh') to the table at ``table_path``.
 
-    Returns the years rewritten. Re-running the same runs changes nothing.
+    Returns the partitions rewritten. Re-running the same runs changes nothing.
     """
     chosen = runs.where(F.col("kind") == kind)
     ordered = responses.join(chosen.select("run_id"), "run_id", "left_semi")
@@ -59,14 +88,16 @@ def load_runs(spark: SparkSession, responses: DataFrame, runs: DataFrame, locati
     incoming = (payloads.normalize_typed(typed, keep=("run_id",))
                 .join(order, "run_id", "inner")
                 .select(*schemas.DAILY_COLUMNS, "run_started_at", "run_id", "pos"))
+    rows, schema, parts = _layout(incoming, schemas.DAILY_WEATHER, location_buckets)
     return partitioned_table.merge_into(
-        spark, table_path, incoming, KEY,
-        [SOURCE, "run_started_at", "run_id", "fetched_at", "pos"], schemas.DAILY_WEATHER,
-        land=False)
+        spark, table_path, rows, KEY,
+        [SOURCE, "run_started_at", "run_id", "fetched_at", "pos"], schema,
+        partition_by=parts, land=False)
 
 
 def upsert_updates(spark: SparkSession, updates: DataFrame, table_path: str,
-                   newest_fetch_wins: bool = False, land: bool = True) -> list:
+                   newest_fetch_wins: bool = False, land: bool = True,
+                   location_buckets: int | None = None) -> list:
     """Merge update rows into the table at ``table_path``.
 
     By default the batch replaces every key it holds (newest update of the
@@ -77,14 +108,16 @@ def upsert_updates(spark: SparkSession, updates: DataFrame, table_path: str,
     """
     incoming = updates.withColumn("year", F.year("date")).select(*schemas.DAILY_COLUMNS, "pos")
     if newest_fetch_wins:
-        return merge_guarded(spark, table_path, incoming, land=land)
-    return partitioned_table.merge_into(spark, table_path, incoming, KEY,
-                                        [SOURCE, "fetched_at", "pos"], schemas.DAILY_WEATHER,
-                                        land=land)
+        return merge_guarded(spark, table_path, incoming, land=land,
+                             location_buckets=location_buckets)
+    rows, schema, parts = _layout(incoming, schemas.DAILY_WEATHER, location_buckets)
+    return partitioned_table.merge_into(spark, table_path, rows, KEY,
+                                        [SOURCE, "fetched_at", "pos"], schema,
+                                        partition_by=parts, land=land)
 
 
 def merge_guarded(spark: SparkSession, table_path: str, incoming: DataFrame,
-                  land: bool = True) -> list:
+                  land: bool = True, location_buckets: int | None = None) -> list:
     """Newest-fetch-wins merge of daily rows carrying ``pos`` into the table.
 
     The table keeps each row's ``pos`` and ``ingested`` flag, so the ranking
@@ -92,9 +125,10 @@ def merge_guarded(spark: SparkSession, table_path: str, incoming: DataFrame,
     then an ingested row over a row stored before merging began, then the
     greater position.
     """
-    rows = incoming.withColumn("ingested", F.lit(1))
+    rows, schema, parts = _layout(incoming.withColumn("ingested", F.lit(1)),
+                                  schemas.GUARDED_DAILY, location_buckets)
     return partitioned_table.merge_into(spark, table_path, rows, KEY, list(schemas.GUARDED_ORDER),
-                                        schemas.GUARDED_DAILY, land=land)
+                                        schema, partition_by=parts, land=land)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:

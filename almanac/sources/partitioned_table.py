@@ -46,17 +46,41 @@ class TableLockedError(RuntimeError):
     """Another writer holds the table."""
 
 
-def create_table(df: DataFrame, path: str, partition_by: str = "year") -> None:
+Partitioning = str | Sequence[str]
+
+
+def _parts(partition_by: Partitioning) -> tuple[str, ...]:
+    return (partition_by,) if isinstance(partition_by, str) else tuple(partition_by)
+
+
+def create_table(df: DataFrame, path: str, partition_by: Partitioning = "year") -> None:
     """Write ``df`` as a new partitioned table; fails if the path exists."""
-    df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+    df.write.mode("errorifexists").partitionBy(*_parts(partition_by)).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
-                     partition_by: str = "year", values: Sequence | None = None) -> DataFrame:
-    """Read the table with its declared schema, optionally only some partitions."""
+                     partition_by: Partitioning = "year",
+                     values: Sequence | None = None) -> DataFrame:
+    """Read the table with its declared schema, optionally only some partitions.
+
+    ``values`` lists partition values: scalars for one partition column,
+    tuples for several. The filter is on partition columns only, so Spark
+    prunes the other partitions' directories.
+    """
     df = spark.read.schema(schema).parquet(path)
+    parts = _parts(partition_by)
     if values is not None:
-        df = df.where(F.col(partition_by).isin(list(values)))
+        if len(parts) == 1:
+            df = df.where(F.col(parts[0]).isin([v[0] if isinstance(v, tuple) else v
+                                                for v in values]))
+        else:
+            wanted = F.lit(False)
+            for v in values:
+                match = F.lit(True)
+                for c, x in zip(parts, v):
+                    match = match & (F.col(c) == F.lit(x))
+                wanted = wanted | match
+            df = df.where(wanted)
     return df.select(*schema.fieldNames())
 
 
@@ -74,15 +98,15 @@ def _acquire(spark: SparkSession, path: str, lease_seconds: int) -> str:
 
 
 def _commit(spark: SparkSession, path: str, stage: str, schema: T.StructType,
-            partition_by: str) -> None:
+            partition_by: Partitioning) -> None:
     staged = spark.read.schema(schema).parquet(stage).select(*schema.fieldNames())
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
+     .partitionBy(*_parts(partition_by)).parquet(path))
     files.write_text(spark, f"{stage}/_COMMITTED", "")
 
 
 def replay_interrupted(spark: SparkSession, path: str, schema: T.StructType,
-                       partition_by: str = "year") -> list[str]:
+                       partition_by: Partitioning = "year") -> list[str]:
     """Finish commits whose stage is complete but not marked committed."""
     done = []
     for name in files.list_dirs(spark, f"{path}/{STAGING}"):
@@ -129,10 +153,16 @@ def _merge_rows(stored: DataFrame, new: DataFrame, key: Sequence[str],
 
 
 def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: Sequence[str],
-               order: Sequence[str | Column], schema: T.StructType, partition_by: str = "year",
+               order: Sequence[str | Column], schema: T.StructType,
+               partition_by: Partitioning = "year",
                lease_seconds: int = DEFAULT_LEASE_SECONDS, land: bool = True) -> list:
     """Merge ``incoming`` into the table at ``path``; returns the rewritten partitions.
 
+    Partitions are values of ``partition_by`` (scalars for one column, tuples
+    for several). Every row of a key must fall in the same partition, which
+    holds for any partitioning derived from the key (year of date, a bucket
+    of location_id).
+
     ``incoming`` has the table's columns plus any extra ordering columns.
     Stored rows get ``_source = 0`` and NULL for ordering columns they lack;
     incoming rows get ``_source = 1``. Per key the row with the greatest
@@ -151,16 +181,17 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: Sequenc
         if landed:
             new.write.mode("errorifexists").parquet(landed)
             new = spark.read.parquet(landed)
-        touched = sorted(r[0] for r in new.select(partition_by).distinct().collect())
+        parts = _parts(partition_by)
+        touched = sorted(tuple(r) for r in new.select(*parts).distinct().collect())
         if not touched:
             return []
-        stored = read_partitioned(spark, path, schema, partition_by, touched)
+        stored = read_partitioned(spark, path, schema, parts, touched)
         merged = _merge_rows(stored, new, key, order, columns)
         stage = f"{path}/{STAGING}/{token}"
-        merged.select(*columns).write.mode("errorifexists").partitionBy(partition_by).parquet(stage)
+        merged.select(*columns).write.mode("errorifexists").partitionBy(*parts).parquet(stage)
         _commit(spark, path, stage, schema, partition_by)
         files.delete_own(spark, stage)
-        return touched
+        return [t[0] for t in touched] if len(parts) == 1 else touched
     finally:
         if landed:
             files.delete_own(spark, landed)

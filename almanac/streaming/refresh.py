@@ -49,22 +49,25 @@ def _start(stream: DataFrame, apply, checkpoint: str, available_now: bool) -> St
 
 
 def stream_updates(spark: SparkSession, source_path: str, table_path: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None,
-                   available_now: bool = True) -> StreamingQuery:
-    """Merge update-row files at ``source_path`` into the daily table; newest fetch wins."""
+                   max_files_per_trigger: int | None = None, available_now: bool = True,
+                   location_buckets: int | None = None) -> StreamingQuery:
+    """Merge update-row files at ``source_path`` into the daily table; newest fetch wins.
+
+    ``location_buckets`` selects the (year, location bucket) table layout.
+    """
     stream = _reader(spark, schemas.WEATHER_UPDATES, max_files_per_trigger).parquet(source_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch is a deterministic read of its files; no need to land it again.
         jobs.upsert_updates(batch.sparkSession, batch, table_path, newest_fetch_wins=True,
-                            land=False)
+                            land=False, location_buckets=location_buckets)
 
     return _start(stream, apply, checkpoint, available_now)
 
 
 def apply_responses(spark: SparkSession, batch: DataFrame, locations: DataFrame,
                     table_path: str | None, status_path: str, quarantine_path: str | None,
-                    work: str) -> None:
+                    work: str, location_buckets: int | None = None) -> None:
     """Validate one micro-batch of landed responses and merge its results.
 
     The batch is parsed once into ``work`` (a folder this call creates and
@@ -80,7 +83,7 @@ def apply_responses(spark: SparkSession, batch: DataFrame, locations: DataFrame,
                                      status.QUARANTINE_TABLE, land=False)
     if table_path is not None:
         rows = payloads.normalize_typed(typed).select(*schemas.DAILY_COLUMNS, "pos")
-        jobs.merge_guarded(spark, table_path, rows, land=False)
+        jobs.merge_guarded(spark, table_path, rows, land=False, location_buckets=location_buckets)
     files.delete_own(spark, work)
 
 
@@ -88,7 +91,8 @@ def stream_responses(spark: SparkSession, source_path: str, locations: DataFrame
                      status_path: str, checkpoint: str, table_path: str | None = None,
                      quarantine_path: str | None = None,
                      max_files_per_trigger: int | None = None,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True,
+                     location_buckets: int | None = None) -> StreamingQuery:
     """Validate landed response files as they arrive and keep the tables current.
 
     Always maintains the per-response status table at ``status_path``; with
@@ -101,6 +105,6 @@ def stream_responses(spark: SparkSession, source_path: str, locations: DataFrame
     def apply(batch: DataFrame, batch_id: int) -> None:
         work = f"{checkpoint}/_batches/{batch_id}-{uuid.uuid4().hex[:8]}"
         apply_responses(batch.sparkSession, batch, locations, table_path, status_path,
-                        quarantine_path, work)
+                        quarantine_path, work, location_buckets)
 
     return _start(stream, apply, checkpoint, available_now)

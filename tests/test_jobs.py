@@ -291,3 +291,28 @@ def test_empty_batch_changes_nothing(spark):
     assert sorted(spark_rows(jobs.read_table(spark, path))) == before
     assert not os.path.exists(f"{path}/_writer.lock")
     assert os.listdir(f"{path}/{partitioned_table.INCOMING_DIR}") == []
+
+
+def test_year_and_bucket_layout(spark):
+    """A (year, location bucket) table merges to the same rows and rewrites less."""
+    folder = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="almanac-bucket-")
+    path = f"{work}/daily"
+    daily = jobs.with_location_bucket(tables.read_daily(spark, folder), 4)
+    partitioned_table.create_table(daily, path, ("year", jobs.LOCATION_BUCKET))
+    updates = tables.read_updates(spark, folder)
+    one = updates.where(updates.location_id == updates.select("location_id").first()[0])
+    bucket = jobs.with_location_bucket(one, 4).select(jobs.LOCATION_BUCKET).first()[0]
+
+    def files_of(p):
+        return {(y, b): sorted(os.listdir(f"{p}/{y}/{b}")) for y in os.listdir(p)
+                if y.startswith("year=") for b in os.listdir(f"{p}/{y}")}
+
+    before = files_of(path)
+    touched = jobs.upsert_updates(spark, one, path, location_buckets=4)
+    assert touched and all(b == bucket for _, b in touched)
+    for (y, b), names in before.items():
+        if b != f"{jobs.LOCATION_BUCKET}={bucket}":
+            assert files_of(path)[(y, b)] == names
+    jobs.upsert_updates(spark, updates, path, location_buckets=4)
+    assert_same_rows(jobs.read_table(spark, path), duck_for(folder), merge.UPSERT_DAILY_SQL)
