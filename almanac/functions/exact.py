@@ -6,7 +6,8 @@ partitioning:
 
 * ``exact_ratio`` returns the double nearest to ``num / den``. The numerator is
   taken in hundredths as an integer, so one IEEE division (correctly rounded)
-  gives the nearest double of the exact quotient.
+  gives the nearest double of the exact quotient, as long as the hundredths
+  and ``100 * den`` stay below 2**53 (sums below about 9e13).
 * ``exact_ratio_rounded`` rounds the exact quotient to two places with halves
   away from zero (20.025 -> 20.03, -0.005 -> -0.01); the decimal quotient is
   exact to 13 places before rounding, and decimals carry no negative zero.
