@@ -16,6 +16,9 @@ place and only its touched years are rewritten
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,14 +39,33 @@ def prepare_responses(spark: SparkSession, responses: DataFrame, path: str) -> D
     return spark.read.parquet(path)
 
 
+def run_concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent Spark actions from separate threads; re-raises the first failure.
+
+    Each step is its own Spark job; running them together keeps the cluster
+    busy while one job waits on its last tasks.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
+def report_steps(typed: DataFrame, runs: DataFrame, locations: DataFrame,
+                 out_dir: str) -> list[Callable[[], None]]:
+    """Writes of load_status, run_summary (with each run's request window) and quarantine."""
+    outcome = status.load_status(typed, locations)
+    summary = status.run_summary(runs, outcome).join(archive.run_windows(runs), "run_id", "left")
+    return [
+        lambda: outcome.write.mode("errorifexists").parquet(f"{out_dir}/load_status"),
+        lambda: summary.write.mode("errorifexists").parquet(f"{out_dir}/run_summary"),
+        lambda: status.quarantine(typed).write.mode("errorifexists").parquet(
+            f"{out_dir}/quarantine"),
+    ]
+
+
 def write_reports(typed: DataFrame, runs: DataFrame, locations: DataFrame, out_dir: str) -> None:
     """Write load_status, run_summary (with each run's request window) and quarantine."""
-    outcome = status.load_status(typed, locations)
-    outcome.write.mode("errorifexists").parquet(f"{out_dir}/load_status")
-    written = outcome.sparkSession.read.parquet(f"{out_dir}/load_status")
-    summary = status.run_summary(runs, written).join(archive.run_windows(runs), "run_id", "left")
-    summary.write.mode("errorifexists").parquet(f"{out_dir}/run_summary")
-    status.quarantine(typed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    run_concurrently(*report_steps(typed, runs, locations, out_dir))
 
 
 LOCATION_BUCKET = "location_bucket"
@@ -83,16 +105,19 @@ def load_runs(spark: SparkSession, responses: DataFrame, runs: DataFrame, locati
     chosen = runs.where(F.col("kind") == kind)
     ordered = responses.join(chosen.select("run_id"), "run_id", "left_semi")
     typed = prepare_responses(spark, ordered, f"{out_dir}/responses")
-    write_reports(typed, chosen, locations, out_dir)
     order = chosen.select("run_id", F.col("started_at").alias("run_started_at"))
     incoming = (payloads.normalize_typed(typed, keep=("run_id",))
                 .join(order, "run_id", "inner")
                 .select(*schemas.DAILY_COLUMNS, "run_started_at", "run_id", "pos"))
     rows, schema, parts = _layout(incoming, schemas.DAILY_WEATHER, location_buckets)
-    return partitioned_table.merge_into(
-        spark, table_path, rows, KEY,
-        [SOURCE, "run_started_at", "run_id", "fetched_at", "pos"], schema,
-        partition_by=parts, land=False)
+
+    def merge() -> list:
+        return partitioned_table.merge_into(
+            spark, table_path, rows, KEY,
+            [SOURCE, "run_started_at", "run_id", "fetched_at", "pos"], schema,
+            partition_by=parts, land=False)
+
+    return run_concurrently(merge, *report_steps(typed, chosen, locations, out_dir))[0]
 
 
 def upsert_updates(spark: SparkSession, updates: DataFrame, table_path: str,

@@ -75,15 +75,20 @@ def apply_responses(spark: SparkSession, batch: DataFrame, locations: DataFrame,
     merged from that copy.
     """
     typed = jobs.prepare_responses(spark, batch, f"{work}/responses")
-    partitioned_table.merge_into(spark, status_path, status.status_rows(typed, locations),
-                                 ["response_id"], [SOURCE], status.STATUS_TABLE, land=False)
+    # The three tables are independent (each has its own lock), so they merge concurrently.
+    steps = [lambda: partitioned_table.merge_into(
+        spark, status_path, status.status_rows(typed, locations), ["response_id"], [SOURCE],
+        status.STATUS_TABLE, land=False)]
     if quarantine_path is not None:
         failed = status.quarantine(typed).withColumn("year", F.year("fetched_at"))
-        partitioned_table.merge_into(spark, quarantine_path, failed, ["response_id"], [SOURCE],
-                                     status.QUARANTINE_TABLE, land=False)
+        steps.append(lambda: partitioned_table.merge_into(
+            spark, quarantine_path, failed, ["response_id"], [SOURCE], status.QUARANTINE_TABLE,
+            land=False))
     if table_path is not None:
         rows = payloads.normalize_typed(typed).select(*schemas.DAILY_COLUMNS, "pos")
-        jobs.merge_guarded(spark, table_path, rows, land=False, location_buckets=location_buckets)
+        steps.append(lambda: jobs.merge_guarded(spark, table_path, rows, land=False,
+                                                location_buckets=location_buckets))
+    jobs.run_concurrently(*steps)
     files.delete_own(spark, work)
 
 
