@@ -72,6 +72,28 @@ def orphan_location_rows(daily: DataFrame, locations: DataFrame) -> DataFrame:
     return per.join(ids, "location_id", "left_anti")
 
 
+def stale_locations(daily: DataFrame, registry: DataFrame, runs: DataFrame,
+                    grace_days: int = 3) -> DataFrame:
+    """Valid locations whose newest stored day lags the latest refresh.
+
+    The expected newest day is the day before the latest refresh run's
+    ``as_of``. ``days_behind`` counts the days from the location's newest
+    stored day to it (NULL when the location has no rows); a location is
+    stale when it has no rows or lags by more than ``grace_days``. The
+    expected day is a scalar subquery over the run table.
+    """
+    expected = runs.where(F.col("kind") == "refresh").agg(
+        F.date_sub(F.max("as_of"), 1)).scalar()
+    newest = daily.groupBy("location_id").agg(F.max("date").alias("last_date"))
+    valid = registry.where("valid").select(F.col("id").alias("location_id"), "name")
+    behind = F.datediff("expected_date", "last_date")
+    return (valid.join(newest, "location_id", "left")
+            .withColumn("expected_date", expected)
+            .select("location_id", "name", "last_date", "expected_date",
+                    behind.alias("days_behind"),
+                    (F.col("last_date").isNull() | (behind > grace_days)).alias("stale")))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _GAPS_CTE = """
@@ -112,3 +134,14 @@ FROM daily_weather d
 WHERE NOT EXISTS (SELECT 1 FROM locations l WHERE l.id = d.location_id)
 GROUP BY location_id
 """
+
+STALE_LOCATIONS_SQL = """
+WITH e AS (SELECT CAST(max(as_of) - 1 AS DATE) AS expected_date FROM fetch_runs
+           WHERE kind = 'refresh'),
+n AS (SELECT location_id, max(date) AS last_date FROM daily_weather GROUP BY 1)
+SELECT l.id AS location_id, l.name, n.last_date, e.expected_date,
+       CAST(e.expected_date - n.last_date AS INTEGER) AS days_behind,
+       n.last_date IS NULL OR e.expected_date - n.last_date > 3 AS stale
+FROM locations l LEFT JOIN n ON n.location_id = l.id CROSS JOIN e
+WHERE l.name IS NOT NULL AND l.lat BETWEEN -90 AND 90 AND l.lon BETWEEN -180 AND 180
+"""

@@ -262,6 +262,13 @@ def location_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.location_coverage(_daily(spark, tables_dir), _locations(spark, tables_dir))
 
 
+def stale_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid locations whose newest stored day lags the latest refresh by over 3 days."""
+    return quality.stale_locations(_daily(spark, tables_dir),
+                                   archive.location_registry(_locations(spark, tables_dir)),
+                                   _runs(spark, tables_dir))
+
+
 def orphan_location_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored locations missing from the location table."""
     return quality.orphan_location_rows(_daily(spark, tables_dir), _locations(spark, tables_dir))

@@ -22,6 +22,7 @@ CASES = {
     "gap_backfill_requests": (Q.gap_backfill_requests, QL.GAP_BACKFILL_REQUESTS_SQL),
     "location_coverage": (Q.location_coverage, QL.LOCATION_COVERAGE_SQL),
     "orphan_location_rows": (Q.orphan_location_rows, QL.ORPHAN_LOCATION_ROWS_SQL),
+    "stale_locations": (Q.stale_locations, QL.STALE_LOCATIONS_SQL),
 }
 
 
