@@ -15,6 +15,9 @@ the landed copy: task retries or a second action never re-fetch.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
+import os
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -111,6 +114,33 @@ def http_get(url: str, timeout: float) -> tuple:
         return None, None, f"{type(e).__name__}: {e}"
 
 
+def record_name(url: str) -> str:
+    """File name under which a recorded answer to ``url`` is kept."""
+    return hashlib.sha256(url.encode("utf-8")).hexdigest() + ".json"
+
+
+class FileTransport:
+    """Answers requests from recorded files instead of the network.
+
+    ``root`` is a folder every executor can read (a local or mounted path)
+    holding one JSON file per request, named by :func:`record_name`, with
+    members ``http_status``, ``body`` and ``error``. A request without a
+    recorded answer fails like a transport error. Useful for replaying a
+    past fetch and for running without network access.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def __call__(self, url: str, timeout: float) -> tuple:
+        path = os.path.join(self.root, record_name(url))
+        if not os.path.exists(path):
+            return None, None, "no recorded answer for this request"
+        with open(path, encoding="utf-8") as f:
+            rec = json.load(f)
+        return rec.get("http_status"), rec.get("body"), rec.get("error")
+
+
 _FETCHED = T.StructType([
     *[f for f in schemas.API_RESPONSES.fields if f.name not in ("response_id",)],
 ])
