@@ -358,6 +358,13 @@ def streaming_upsert_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_table(spark, path)
 
 
+# DuckDB statement of refreshed_moving_avg: the moving-average view over the
+# newest-fetch-wins merge of daily_weather and weather_updates.
+REFRESHED_MOVING_AVG_SQL = (
+    "WITH daily_weather AS (" + merge.STREAMING_UPSERT_UPDATES_SQL + ") "
+    "SELECT * FROM (" + analytics.WEATHER_MOVING_AVG_SQL + ") v")
+
+
 def refreshed_moving_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The moving-average view over the table after the update stream is merged."""
     return analytics.weather_moving_avg(streaming_upsert_updates(spark, tables_dir),

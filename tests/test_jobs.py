@@ -316,3 +316,9 @@ def test_year_and_bucket_layout(spark):
             assert files_of(path)[(y, b)] == names
     jobs.upsert_updates(spark, updates, path, location_buckets=4)
     assert_same_rows(jobs.read_table(spark, path), duck_for(folder), merge.UPSERT_DAILY_SQL)
+
+
+def test_refreshed_moving_avg_matches_sql(spark):
+    folder = data_dir("odd")
+    assert_same_rows(Q.refreshed_moving_avg(spark, folder), duck_for(folder),
+                     Q.REFRESHED_MOVING_AVG_SQL)
