@@ -144,20 +144,27 @@ def classify(parsed: DataFrame) -> DataFrame:
             .withColumn("error_text", text))
 
 
+# Inputs with fewer splits than this (and than the task slots) are spread
+# before parsing; anything larger is parsed where it is read.
+SPREAD_BELOW_SPLITS = 64
+
+
 def spread_for_parsing(responses: DataFrame) -> DataFrame:
-    """Spread response rows over all task slots when the input has fewer splits.
+    """Spread a handful of response splits over the task slots before parsing.
 
-    Parsing long bodies dominates validation. Landed files normally give
-    enough splits and are parsed where they are read, with no shuffle; only
-    a handful of large files (fewer splits than slots) is redistributed
-    round-robin first.
+    Parsing long bodies dominates validation. Landed files normally give many
+    splits and are parsed where they are read, with no shuffle; only an input
+    of a few splits (a small landing, a single file) is redistributed
+    round-robin, so its parsing does not run in a few tasks.
     """
     try:
         slots = responses.sparkSession.sparkContext.defaultParallelism
         splits = responses.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access (Spark Connect) read as they are
         return responses
-    return responses.repartition(slots) if splits < slots else responses
+    if splits < min(slots, SPREAD_BELOW_SPLITS):
+        return responses.repartition(min(slots, SPREAD_BELOW_SPLITS))
+    return responses
 
 
 def validate(responses: DataFrame) -> DataFrame:
