@@ -22,9 +22,21 @@ DAILY_TABLE = "daily_weather"
 LOCATIONS_TABLE = "locations"
 
 
+def location_id_bounds(spark: SparkSession, url: str, properties: dict[str, str],
+                       table: str = DAILY_TABLE) -> tuple[int, int]:
+    """Smallest and largest location_id in the table, computed by the database."""
+    query = f"(SELECT MIN(location_id) AS lo, MAX(location_id) AS hi FROM {table}) bounds"
+    row = spark.read.jdbc(url, query, properties=properties).first()
+    return int(row["lo"] or 0), int(row["hi"] or 0)
+
+
 def read_daily(spark: SparkSession, url: str, properties: dict[str, str], lower_id: int,
                upper_id: int, partitions: int, table: str = DAILY_TABLE) -> DataFrame:
-    """The daily table read as ``partitions`` range queries over location_id."""
+    """The daily table read as ``partitions`` range queries over location_id.
+
+    Bounds only shape the ranges (rows outside them land in the first and
+    last range); :func:`location_id_bounds` supplies them.
+    """
     df = spark.read.jdbc(url, table, column="location_id", lowerBound=lower_id,
                          upperBound=upper_id, numPartitions=partitions, properties=properties)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name)

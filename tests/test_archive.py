@@ -63,3 +63,24 @@ def test_file_transport_answers_recorded_requests(tmp_path):
     transport = archive.FileTransport(str(tmp_path))
     assert transport(url, 30) == (200, "{}", None)
     assert transport(url + "&x=1", 30) == (None, None, "no recorded answer for this request")
+
+
+def test_request_url_encodes_every_parameter(spark):
+    row = spark.createDataFrame(
+        [(1, 7, 6.25, -75.5, dt.date(2024, 1, 1), dt.date(2024, 1, 3),
+          schemas.DAILY_PARAMETER, schemas.ARCHIVE_TIMEZONE)],
+        "run_id long, location_id long, latitude double, longitude double, start_date date, "
+        "end_date date, daily string, timezone string")
+    url = row.select(archive.request_url("https://archive.example/v1").alias("u")).first()["u"]
+    parts = urllib.parse.urlsplit(url)
+    assert f"{parts.scheme}://{parts.netloc}{parts.path}" == "https://archive.example/v1"
+    assert dict(urllib.parse.parse_qsl(parts.query)) == {
+        "latitude": "6.25", "longitude": "-75.5", "start_date": "2024-01-01",
+        "end_date": "2024-01-03", "daily": schemas.DAILY_PARAMETER,
+        "timezone": schemas.ARCHIVE_TIMEZONE}
+    assert "America%2FBogota" in url
+
+
+def test_transport_errors_become_rows():
+    status, body, error = archive.http_get("not-a-url", 1)
+    assert status is None and body is None and error.startswith("ValueError")
