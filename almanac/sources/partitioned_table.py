@@ -126,18 +126,18 @@ def _as_candidates(stored: DataFrame, incoming: DataFrame, columns: Sequence[str
 
 
 def _merge_rows(stored: DataFrame, new: DataFrame, key: Sequence[str],
-                order: Sequence[str | Column], columns: Sequence[str]) -> DataFrame:
+                order: Sequence[str | Column], columns: Sequence[str],
+                incoming_rows: int) -> DataFrame:
     """Merged rows of the touched partitions.
 
     A batch that is small in absolute terms and next to the touched
-    partitions (both counted from Parquet metadata) is first reduced to one
+    partitions (stored rows counted from Parquet metadata) is first reduced to one
     row per key; its keys are broadcast to split the stored rows into
     untouched ones, passed through without a shuffle, and contested ones,
     merged with the batch. Otherwise stored and incoming rows are merged with
     one aggregation.
     """
     values = [c for c in columns if c not in key]
-    incoming_rows = new.count()
     if (incoming_rows > MAX_BROADCAST_KEYS
             or incoming_rows > SMALL_BATCH_FRACTION * stored.count()):
         rows = _as_candidates(stored, new, columns).unionByName(new)
@@ -182,11 +182,14 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: Sequenc
             new.write.mode("errorifexists").parquet(landed)
             new = spark.read.parquet(landed)
         parts = _parts(partition_by)
-        touched = sorted(tuple(r) for r in new.select(*parts).distinct().collect())
+        # One small job gives both the touched partitions and the batch size.
+        per_partition = new.groupBy(*parts).count().collect()
+        touched = sorted(tuple(r[c] for c in parts) for r in per_partition)
         if not touched:
             return []
         stored = read_partitioned(spark, path, schema, parts, touched)
-        merged = _merge_rows(stored, new, key, order, columns)
+        merged = _merge_rows(stored, new, key, order, columns,
+                             sum(r["count"] for r in per_partition))
         stage = f"{path}/{STAGING}/{token}"
         merged.select(*columns).write.mode("errorifexists").partitionBy(*parts).parquet(stage)
         _commit(spark, path, stage, schema, partition_by)
