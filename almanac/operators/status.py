@@ -31,6 +31,15 @@ STATUS_TABLE = T.StructType([
     T.StructField("error", T.StringType()), T.StructField("year", T.IntegerType()),
 ])
 
+# Stored form of the run summary table: one row per run, with its requested
+# window, partitioned by the year of the run's as_of.
+RUN_SUMMARY_TABLE = T.StructType([
+    T.StructField("run_id", T.LongType()), T.StructField("succeeded", T.LongType()),
+    T.StructField("failed", T.LongType()), T.StructField("ok", T.BooleanType()),
+    T.StructField("start_date", T.DateType()), T.StructField("end_date", T.DateType()),
+    T.StructField("year", T.IntegerType()),
+])
+
 # Stored form of the quarantine table: landed columns, label, year of the fetch.
 QUARANTINE_TABLE = T.StructType(
     list(schemas.API_RESPONSES.fields)

@@ -9,13 +9,15 @@ written to the job folder; the status, summary, quarantine and the merge all
 read that copy. Failures are rows of the status table, never exceptions, so
 one bad response or location never stops the others.
 
-Every output is written under ``out_dir``; the daily table is merged in
-place and only its touched years are rewritten
-(see :mod:`almanac.sources.partitioned_table`).
+Reports are keyed tables under ``out_dir`` and the daily table is merged in
+place, rewriting only touched partitions
+(see :mod:`almanac.sources.partitioned_table`), so a load can be run again
+with the same folders after a stop.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,7 +28,7 @@ from pyspark.sql import types as T
 from almanac import schemas
 from almanac.operators import payloads, status
 from almanac.operators.merge import KEY, SOURCE
-from almanac.sources import archive, partitioned_table
+from almanac.sources import archive, files, partitioned_table
 
 
 def prepare_responses(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
@@ -50,22 +52,36 @@ def run_concurrently(*steps: Callable[[], object]) -> list:
         return [f.result() for f in futures]
 
 
-def report_steps(typed: DataFrame, runs: DataFrame, locations: DataFrame,
-                 out_dir: str) -> list[Callable[[], None]]:
-    """Writes of load_status, run_summary (with each run's request window) and quarantine."""
-    outcome = status.load_status(typed, locations)
-    summary = status.run_summary(runs, outcome).join(archive.run_windows(runs), "run_id", "left")
-    return [
-        lambda: outcome.write.mode("errorifexists").parquet(f"{out_dir}/load_status"),
-        lambda: summary.write.mode("errorifexists").parquet(f"{out_dir}/run_summary"),
-        lambda: status.quarantine(typed).write.mode("errorifexists").parquet(
-            f"{out_dir}/quarantine"),
-    ]
+def report_steps(spark: SparkSession, typed: DataFrame, runs: DataFrame | None,
+                 locations: DataFrame, out_dir: str) -> list[Callable[[], object]]:
+    """Merges of load_status, run_summary (when ``runs`` is given) and quarantine.
 
-
-def write_reports(typed: DataFrame, runs: DataFrame, locations: DataFrame, out_dir: str) -> None:
-    """Write load_status, run_summary (with each run's request window) and quarantine."""
-    run_concurrently(*report_steps(typed, runs, locations, out_dir))
+    Each report is a keyed table under ``out_dir`` (status and quarantine by
+    response_id, the summary by run_id), so running a load again, after a
+    stop or not, replaces the same rows instead of failing or repeating them.
+    """
+    steps = [lambda: partitioned_table.merge_into(
+        spark, f"{out_dir}/load_status", status.status_rows(typed, locations), ["response_id"],
+        [SOURCE], status.STATUS_TABLE, land=False)]
+    if runs is not None:
+        outcome = status.load_status(typed, locations)
+        summary = (status.run_summary(runs, outcome)
+                   .join(archive.run_windows(runs), "run_id", "left")
+                   .join(runs.select("run_id", F.year("as_of").alias("year")), "run_id"))
+        steps.append(lambda: partitioned_table.merge_into(
+            spark, f"{out_dir}/run_summary", summary, ["run_id"], [SOURCE],
+            status.RUN_SUMMARY_TABLE, land=False))
+    failed = status.quarantine(typed).withColumn("year", F.year("fetched_at"))
+    steps.append(lambda: partitioned_table.merge_into(
+        spark, f"{out_dir}/quarantine", failed, ["response_id"], [SOURCE],
+        status.QUARANTINE_TABLE, land=False))
+    return steps
+
+
+def write_reports(spark: SparkSession, typed: DataFrame, runs: DataFrame | None,
+                  locations: DataFrame, out_dir: str) -> None:
+    """Merge load_status, run_summary and quarantine into their tables under ``out_dir``."""
+    run_concurrently(*report_steps(spark, typed, runs, locations, out_dir))
 
 
 LOCATION_BUCKET = "location_bucket"
@@ -104,7 +120,8 @@ def load_runs(spark: SparkSession, responses: DataFrame, runs: DataFrame, locati
     """
     chosen = runs.where(F.col("kind") == kind)
     ordered = responses.join(chosen.select("run_id"), "run_id", "left_semi")
-    typed = prepare_responses(spark, ordered, f"{out_dir}/responses")
+    parsed = f"{out_dir}/_parsed/{uuid.uuid4().hex}"
+    typed = prepare_responses(spark, ordered, parsed)
     order = chosen.select("run_id", F.col("started_at").alias("run_started_at"))
     incoming = (payloads.normalize_typed(typed, keep=("run_id",))
                 .join(order, "run_id", "inner")
@@ -117,7 +134,11 @@ def load_runs(spark: SparkSession, responses: DataFrame, runs: DataFrame, locati
             [SOURCE, "run_started_at", "run_id", "fetched_at", "pos"], schema,
             partition_by=parts, land=False)
 
-    return run_concurrently(merge, *report_steps(typed, chosen, locations, out_dir))[0]
+    try:
+        return run_concurrently(merge, *report_steps(spark, typed, chosen, locations,
+                                                     out_dir))[0]
+    finally:
+        files.delete_own(spark, parsed)
 
 
 def upsert_updates(spark: SparkSession, updates: DataFrame, table_path: str,

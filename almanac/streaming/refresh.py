@@ -75,7 +75,7 @@ def apply_responses(spark: SparkSession, batch: DataFrame, locations: DataFrame,
     merged from that copy.
     """
     typed = jobs.prepare_responses(spark, batch, f"{work}/responses")
-    # The three tables are independent (each has its own lock), so they merge concurrently.
+    # The tables are independent (each has its own lock), so they merge concurrently.
     steps = [lambda: partitioned_table.merge_into(
         spark, status_path, status.status_rows(typed, locations), ["response_id"], [SOURCE],
         status.STATUS_TABLE, land=False)]

@@ -72,8 +72,14 @@ def test_load_rerun_changes_nothing_and_reports(spark):
             tables.read_locations(spark, folder), path)
     jobs.load_runs(spark, *args, f"{work}/first", "refresh")
     once = spark_rows(jobs.read_table(spark, path))
-    jobs.load_runs(spark, *args, f"{work}/second", "refresh")
+    reports = {n: sorted(spark_rows(spark.read.parquet(f"{work}/first/{n}")))
+               for n in ("load_status", "run_summary", "quarantine")}
+    # Running the same load again, into the same folders, changes nothing.
+    jobs.load_runs(spark, *args, f"{work}/first", "refresh")
     assert sorted(spark_rows(jobs.read_table(spark, path))) == sorted(once)
+    for n, rows in reports.items():
+        assert sorted(spark_rows(spark.read.parquet(f"{work}/first/{n}"))) == rows
+    assert os.listdir(f"{work}/first/_parsed") == []
     summary = spark.read.parquet(f"{work}/first/run_summary")
     assert {"run_id", "succeeded", "failed", "ok", "start_date", "end_date"} <= set(summary.columns)
     quarantined = {r["response_id"]: r for r in
