@@ -16,11 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import json
-import os
-import urllib.error
-import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -102,25 +97,38 @@ def request_url(base_url: str = ARCHIVE_URL):
         q("daily", F.col("daily")), q("timezone", F.col("timezone"))))
 
 
-def http_get(url: str, timeout: float) -> tuple:
-    """GET ``url`` once, no retry: (http_status, body, error); status NULL on transport errors."""
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace"), None
-    except urllib.error.HTTPError as e:
-        body = e.read().decode("utf-8", errors="replace") if e.fp else None
-        return e.code, body, f"HTTP {e.code}"
-    except Exception as e:  # transport failures become rows, not job failures
-        return None, None, f"{type(e).__name__}: {e}"
-
-
 def record_name(url: str) -> str:
     """File name under which a recorded answer to ``url`` is kept."""
     return hashlib.sha256(url.encode("utf-8")).hexdigest() + ".json"
 
 
-class FileTransport:
-    """Answers requests from recorded files instead of the network.
+# Transports run inside executor tasks. They are closures that use only the
+# standard library, so Spark ships them to executors by value and the
+# executors need not have this package installed.
+
+
+def http_transport() -> Transport:
+    """GET each request once, no retry: (http_status, body, error).
+
+    The status is NULL for transport errors (timeouts, refused connections,
+    bad addresses), which become rows rather than job failures.
+    """
+    def get(url: str, timeout: float) -> tuple:
+        import urllib.error
+        import urllib.request
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                return resp.status, resp.read().decode("utf-8", errors="replace"), None
+        except urllib.error.HTTPError as e:
+            body = e.read().decode("utf-8", errors="replace") if e.fp else None
+            return e.code, body, f"HTTP {e.code}"
+        except Exception as e:  # transport failures become rows, not job failures
+            return None, None, f"{type(e).__name__}: {e}"
+    return get
+
+
+def file_transport(root: str) -> Transport:
+    """Answer requests from recorded files instead of the network.
 
     ``root`` is a folder every executor can read (a local or mounted path)
     holding one JSON file per request, named by :func:`record_name`, with
@@ -128,17 +136,20 @@ class FileTransport:
     recorded answer fails like a transport error. Useful for replaying a
     past fetch and for running without network access.
     """
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def __call__(self, url: str, timeout: float) -> tuple:
-        path = os.path.join(self.root, record_name(url))
+    def answer(url: str, timeout: float) -> tuple:
+        import hashlib
+        import json
+        import os
+        path = os.path.join(root, hashlib.sha256(url.encode("utf-8")).hexdigest() + ".json")
         if not os.path.exists(path):
             return None, None, "no recorded answer for this request"
         with open(path, encoding="utf-8") as f:
             rec = json.load(f)
         return rec.get("http_status"), rec.get("body"), rec.get("error")
+    return answer
+
+
+http_get = http_transport()
 
 
 _FETCHED = T.StructType([
@@ -146,13 +157,14 @@ _FETCHED = T.StructType([
 ])
 
 
-def fetch(requests: DataFrame, transport: Transport = http_get, partitions: int = 8,
+def fetch(requests: DataFrame, transport: Transport | None = None, partitions: int = 8,
           timeout: float = REQUEST_TIMEOUT_SECONDS, base_url: str = ARCHIVE_URL) -> DataFrame:
     """Send every planned request through ``transport`` on the executors.
 
     Returns the landed-response schema; ``response_id`` is a stable hash of
     (run_id, location_id), so a retried task produces the same ids.
     """
+    transport = transport or http_transport()
     with_url = requests.select("run_id", "location_id", "start_date", "end_date",
                                request_url(base_url).alias("url"))
 

@@ -60,7 +60,7 @@ def test_file_transport_answers_recorded_requests(tmp_path):
     url = "https://archive.example/v1?latitude=1.0&longitude=2.0"   # made up for the test
     (tmp_path / archive.record_name(url)).write_text(
         json.dumps({"http_status": 200, "body": "{}", "error": None}), encoding="utf-8")
-    transport = archive.FileTransport(str(tmp_path))
+    transport = archive.file_transport(str(tmp_path))
     assert transport(url, 30) == (200, "{}", None)
     assert transport(url + "&x=1", 30) == (None, None, "no recorded answer for this request")
 
