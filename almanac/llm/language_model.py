@@ -34,6 +34,8 @@ COUNTED = 400_000
 PASSES, SHARE, LEARNER_TOKENS = 3, 0.02, 200_000
 #: Longer documents are cut into pieces of so many tokens for training only.
 PIECE = 512
+#: Documents scored together, which bounds a task's memory.
+TOGETHER = 4096
 #: What follows a document's last word.
 END = b""
 
@@ -160,12 +162,10 @@ def _score(spark: SparkSession, documents: DataFrame, held_out: str, vocabulary:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, frequent_words = shared.value
-        for batch in batches:
+        for batch in (b.slice(i, TOGETHER) for b in batches for i in range(0, len(b), TOGETHER)):
             numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
             parts = [np.fromiter(map(numbers.__getitem__, tokens_of(t.as_py())), np.int32)
                      for t in batch.column(2)]
-            if not parts:
-                continue
             lengths = np.array([len(p) for p in parts])
             codes, starts = np.concatenate(parts), np.cumsum(lengths) - lengths
             keys, frequent, logs, ids = frequent_words.look_up(list(numbers))
