@@ -29,30 +29,47 @@ def table_sizes(vectors: int, cosine: float, recall: float) -> tuple[int, int]:
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - agree))
 
 
-def _hashed(classes: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
-    """One row per vector and table: its bucket, and its codes in all tables."""
+class Hyperplanes:
+    """The same random planes in every task, drawn anew from the seed for each vector length."""
+
+    def __init__(self, bits: int, tables: int, seed: int):
+        self.bits, self.tables, self.seed = bits, tables, seed
+        self.planes: dict[int, np.ndarray] = {}
+
+    def codes(self, unit: np.ndarray) -> np.ndarray:
+        """Per table the sides of its planes that a vector is on, as the bits of a number."""
+        if len(unit) not in self.planes:
+            rng = np.random.default_rng([self.seed, len(unit)])
+            self.planes[len(unit)] = rng.normal(size=(self.tables * self.bits, len(unit)))
+        sides = (self.planes[len(unit)] @ unit > 0).reshape(self.tables, self.bits)
+        return sides @ (1 << np.arange(self.bits, dtype=np.int64))
+
+
+def _unit(vector: np.ndarray) -> np.ndarray:
+    """The vector at length 1, in double precision and without overflow."""
+    x = vector.astype(float)
+    x /= np.abs(x).max()
+    return x / np.linalg.norm(x)
+
+
+def _hashed(classes: DataFrame, planes: Hyperplanes, kind: str) -> DataFrame:
+    """One row per vector and table with its bucket. ``kind``: numpy's type of the vectors' parts."""
+    names = ["size", "hash_table", "code", "node", "copies", "vector"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for node, copies, vector in zip(*(c.to_pylist() for c in batch.columns)):
-                size = len(vector)
-                if size not in planes:
-                    planes[size] = np.random.default_rng([seed, size]).normal(size=(tables * bits, size))
-                x = np.array(vector, float)
-                x /= np.abs(x).max()
-                x /= np.linalg.norm(x)
-                signs = (planes[size] @ x > 0).reshape(tables, bits)
-                codes = signs @ (1 << np.arange(bits, dtype=np.int64))
-                yield pa.RecordBatch.from_pydict({
-                    "size": [size] * tables, "hash_table": np.arange(tables, dtype=np.int32), "code": codes,
-                    "node": [node] * tables, "copies": [copies] * tables,
-                    "codes": [codes.tobytes()] * tables, "unit": [x.tobytes()] * tables}, schema)
-
-    schema = pa.schema([("size", pa.int32()), ("hash_table", pa.int32()), ("code", pa.int64()), ("node", pa.int64()),
-                        ("copies", pa.int64()), ("codes", pa.binary()), ("unit", pa.binary())])
+        tables = planes.tables
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
+            vectors = [np.array(v.as_py(), kind) for v in batch.column(2)]
+            codes = np.concatenate([planes.codes(_unit(v)) for v in vectors])
+            repeated = np.repeat(np.arange(len(batch)), tables)
+            columns = [pa.array([len(v) for v in vectors], pa.int32()).take(repeated),
+                       pa.array(np.tile(np.arange(tables, dtype=np.int32), len(batch))), pa.array(codes),
+                       batch.column(0).take(repeated), batch.column(1).take(repeated),
+                       pa.array([v.tobytes() for v in vectors], pa.binary()).take(repeated)]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
     return classes.select("node", "copies", "embedding").mapInArrow(
-        run, "size int, hash_table int, code long, node long, copies long, codes binary, unit binary")
+        run, "size int, hash_table int, code long, node long, copies long, vector binary")
 
 
 def _blocks(hashed: DataFrame) -> DataFrame:
@@ -68,37 +85,39 @@ def _blocks(hashed: DataFrame) -> DataFrame:
             .withColumn("own", F.pmod(F.xxhash64("node"), blocks))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
             .select(*bucket, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                    "own", "node", "copies", "codes", "unit"))
+                    "own", "node", "copies", "vector"))
 
 
-def _compare(rows: list[dict], cosine: float) -> Iterator[tuple[int, int, int]]:
+def _compare(rows: list[dict], cosine: float, planes: Hyperplanes, kind: str) -> Iterator[tuple[int, int, int]]:
     """Links within one pair of blocks: node, smallest node its links reach here, and vectors linked.
 
     A pair that shares a bucket in an earlier table was counted there.
     """
-    units = np.array([np.frombuffer(r["unit"]) for r in rows])
+    units = np.array([_unit(np.frombuffer(r["vector"], kind)) for r in rows])
     near = units @ units.T >= cosine
     np.fill_diagonal(near, False)
     if rows[0]["low"] != rows[0]["high"]:
         own = np.array([r["own"] for r in rows])
         near &= own[:, None] != own
-    if not near.any():
+    linking = np.flatnonzero(near.any(axis=1))
+    if not len(linking):
         return
-    nodes = np.array([r["node"] for r in rows])
-    codes = np.array([np.frombuffer(r["codes"], np.int64) for r in rows])
+    near = near[np.ix_(linking, linking)]
+    nodes, copies = (np.array([rows[i][name] for i in linking]) for name in ("node", "copies"))
+    codes = np.array([planes.codes(units[i]) for i in linking])
     new = near.copy()
     for t in range(rows[0]["hash_table"]):
         new &= codes[:, None, t] != codes[None, :, t]
-    linked = new @ np.array([r["copies"] for r in rows])
+    linked = new @ copies
     reached, before = nodes.copy(), None
     while before is None or (reached != before).any():
         before = reached
         reached = np.minimum(before, np.where(near, before, before.max()).min(axis=1))
-    for i in np.flatnonzero(near.any(axis=1)):
-        yield int(nodes[i]), int(reached[i]), int(linked[i])
+    for found in zip(nodes.tolist(), reached.tolist(), linked.tolist()):
+        yield found
 
 
-def _links(blocks: DataFrame, cosine: float) -> DataFrame:
+def _links(blocks: DataFrame, cosine: float, planes: Hyperplanes, kind: str) -> DataFrame:
     """``node``, ``reached`` and ``linked`` from every pair of blocks."""
     group = ["size", "hash_table", "code", "low", "high"]
 
@@ -110,13 +129,13 @@ def _links(blocks: DataFrame, cosine: float) -> DataFrame:
             for row in batch.to_pylist():
                 if (own := tuple(row[g] for g in group)) != key:
                     if len(rows) > 1:
-                        found += _compare(rows, cosine)
+                        found += _compare(rows, cosine, planes, kind)
                     rows, key = [], own
                 rows.append(row)
             yield from _batch(found)
             found = []
         if len(rows) > 1:
-            found += _compare(rows, cosine)
+            found += _compare(rows, cosine, planes, kind)
         yield from _batch(found)
 
     return (blocks.repartition(*group).sortWithinPartitions(*group)
@@ -152,8 +171,10 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, cosine: floa
     classes = written(spark, keyed.where("usable").groupBy("key", "check").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"),
         F.first("embedding").alias("embedding")), "vectors")
-    bits, tables = table_sizes(classes.count(), cosine, recall)
-    found = written(spark, _links(_blocks(_hashed(classes, bits, tables, seed)), cosine), "vector-links")
+    planes = Hyperplanes(*table_sizes(classes.count(), cosine, recall), seed)
+    kind = "float32" if classes.schema["embedding"].dataType.elementType.typeName() == "float" else "float64"
+    links = _links(_blocks(_hashed(classes, planes, kind)), cosine, planes, kind)
+    found = written(spark, links, "vector-links")
     groups = connected_components(spark, found.select(F.col("node").alias("a"), F.col("reached").alias("b")))
     totals = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     labelled = (classes.drop("embedding").join(totals, "node", "left").join(groups, "node", "left")

@@ -79,15 +79,15 @@ def scores(machine: Machine, rows: np.ndarray) -> np.ndarray:
 
 def fit(rows: np.ndarray, labels: np.ndarray, importance: np.ndarray, factors: int = 8, epochs: int = 30,
         rate: float = 0.01, decay: float = 1e-4, seed: int = 1) -> Machine:
-    """Fit by Adam on the weighted log loss."""
+    """Fit by Adam on the weighted log loss. Without rows every text scores 0.5."""
+    if not len(rows):
+        return Machine(0.0, np.zeros(FEATURES, np.float32), np.zeros((FEATURES, factors), np.float32))
     rng = np.random.default_rng(seed)
     params = [np.zeros(1, np.float32), np.zeros(FEATURES, np.float32),
               rng.normal(0, 0.05, (FEATURES, factors)).astype(np.float32)]
     first, second, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
     for _ in range(epochs):
-        for part in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 256)):
-            if not len(part):
-                break
+        for part in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 64)):
             x, step = rows[part], step + 1
             machine = Machine(float(params[0][0]), params[1], params[2])
             error = ((scores(machine, x) - labels[part]) * importance[part] / len(part)).astype(np.float32)

@@ -24,7 +24,7 @@ def documents(count: int = 120, seed: int = 1) -> list[tuple]:
              f"s{rng.randrange(4)}", None, None) for i in range(count)]
     texts = [
         None, "", " \t\n", " ", "12 34 %%", "a", "A  a", rows[3][1], rows[3][1].replace(" ", "\n "),
-        rows[3][1], rows[5][1] + " end", rows[5][1] + " End", "naïve ΣΑΣ 東京 İ 😀 é",
+        rows[3][1], rows[4][1] + " end", rows[4][1] + " End", "naïve ΣΑΣ 東京 İ 😀 é",
         "word\x1cword <|endoftext|> It's 'S", "z" * 3000, sentence(rng, "en", 30_000),
     ]
     odd = [(1000 + i, text, None if i % 2 else "en", None if i % 3 else "s1", i, "x") for i, text in enumerate(texts)]
