@@ -27,9 +27,11 @@ PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 #: Stands for the vocabulary's word-end mark inside this module.
 END = "\n"
 #: Encoded runs, and pieces, that a worker remembers before it starts afresh.
-REMEMBERED = 1 << 19
-#: Texts are encoded in runs of about so many characters.
-RUN_CHARACTERS = 1 << 22
+REMEMBERED = 1 << 18
+#: Documents whose tokens and text are held at once.
+TOGETHER = 500
+#: Tokens decoded at once.
+RUN_TOKENS = 1 << 18
 
 
 def byte_characters() -> dict[int, str]:
@@ -111,11 +113,14 @@ class WordBpe:
     def encode_piece(self, piece: str) -> list[int]:
         """The tokens of one piece of lower-cased text."""
         word = piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.bytes) + END
+        # Longest matches from left to right are right as they are if all neighbours fit.
+        tokens = [token for _, token in self.automaton.iter_long(word)]
+        if sum(map(self.length.__getitem__, tokens)) == len(word) and all(map(self._fits, tokens, tokens[1:])):
+            return tokens
         starting: list[list[int]] = [[] for _ in word]
         for last, token in self.automaton.iter(word):
             starting[last + 1 - self.length[token]].append(token)  # shorter ones come first
-        tokens: list[int] = []
-        at = 0
+        tokens, at = [], 0
         while at < len(word):
             options = starting[at]
             while options:
@@ -179,8 +184,8 @@ def _joined(table: tuple[np.ndarray, np.ndarray], ids: np.ndarray) -> bytes:
     """The table's texts for ``ids``, a space between them."""
     data, offsets = table
     out = []
-    for i in range(0, len(ids), RUN_CHARACTERS // 4):
-        part = ids[i:i + RUN_CHARACTERS // 4]
+    for i in range(0, len(ids), RUN_TOKENS):
+        part = ids[i:i + RUN_TOKENS]
         starts, lengths = offsets[part], offsets[part + 1] - offsets[part]
         shifts = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
         out.append(data[shifts + np.arange(len(shifts))].tobytes())
@@ -213,7 +218,7 @@ def _encoded(spark: SparkSession, documents: DataFrame, tokenizer_json: str, dig
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hashlib.sha256(shared.value.encode()).hexdigest()
         bpe = _loaded.get(key) or _loaded.setdefault(key, WordBpe(shared.value))
-        for batch in batches:
+        for batch in (b.slice(i, TOGETHER) for b in batches for i in range(0, len(b), TOGETHER)):
             counts, ids, decoded = [], [], []
             for text in batch.column(1):
                 tokens = bpe.encode(text.as_py() or "")
