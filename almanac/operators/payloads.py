@@ -7,8 +7,7 @@ are ignored; member names are case-sensitive.
 
 Each body is parsed once into a VARIANT (``try_parse_json``), so the checks
 below can tell a JSON number from a numeric-looking string and a missing
-member from a null one. All of it is a narrow, per-row stage: bodies are
-never shuffled. The first failing check sets ``error_class`` / ``reason``:
+member from a null one. All of it is a narrow, per-row stage. The first failing check sets ``error_class`` / ``reason``:
 
 ==========================================================  ===============
 check                                                       class / reason
@@ -43,6 +42,9 @@ RESPONSE_COLUMNS = ("response_id", "run_id", "location_id", "start_date", "end_d
                     "fetched_at", "http_status", "body", "error")
 
 
+# Stands behind the body while it is parsed.
+END_MARKER = "~end~"
+
 # A measure array passes when every element is a JSON number or null: its
 # VARIANT schema is then an array of one numeric type (or VOID when all are
 # null); a string, boolean or nested value widens it to ARRAY<VARIANT> or
@@ -66,11 +68,18 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     Every check works on whole arrays with built-in functions (one schema
     walk and one cast per array), never with per-element lambdas.
     """
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(body)))
+    # The parser stops after the first value. Inside an array with a marker
+    # behind it, a body followed by anything else shows up as further elements.
+    # Repeated member names are legal JSON; the last one counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.concat(F.lit("["), F.col(body), F.lit(f',"{END_MARKER}"]'))
+    parsed = df.withColumn("_v", F.try_parse_json(wrapped))
+    alone = ((F.try_variant_get("_v", "$[1]", "string") == END_MARKER)
+             & F.try_variant_get("_v", "$[2]", "variant").isNull())
     parsed = parsed.withColumn(
-        "_object", F.col("_v").isNotNull() & F.regexp_like(F.col(body), F.lit(r"^\s*\{")))
+        "_object", F.coalesce(alone & F.regexp_like(F.col(body), F.lit(r"^\s*\{")), F.lit(False)))
     parsed = parsed.withColumn(
-        "_daily", F.when(F.col("_object"), F.try_variant_get("_v", "$.daily", _DAILY_STRUCT)))
+        "_daily", F.when(F.col("_object"), F.try_variant_get("_v", "$[0].daily", _DAILY_STRUCT)))
     member = {m: F.col("_daily").getField(m) for m in ARRAY_MEMBERS}
     parsed = parsed.select(
         *[c for c in parsed.columns if c not in ("_v", "_daily")], "_daily",
@@ -156,6 +165,9 @@ def spread_for_parsing(responses: DataFrame) -> DataFrame:
     splits and are parsed where they are read, with no shuffle; only an input
     of a few splits (a small landing, a single file) is redistributed
     round-robin, so its parsing does not run in a few tasks.
+
+    Only for a plain read of files: asking a derived table for its splits would
+    run its shuffles.
     """
     try:
         slots = responses.sparkSession.sparkContext.defaultParallelism
@@ -169,22 +181,7 @@ def spread_for_parsing(responses: DataFrame) -> DataFrame:
 
 def validate(responses: DataFrame) -> DataFrame:
     """Parsed and classified responses, one row per landed row (copies kept)."""
-    return classify(parse_bodies(spread_for_parsing(responses)))
-
-
-def unique_responses(responses: DataFrame) -> DataFrame:
-    """Landed responses with repeated landings (identical rows) kept once.
-
-    Only response ids are counted (a shuffle of one long column). Responses
-    landed once pass through an anti join and are never shuffled; only the
-    few repeated ones have their rows shuffled to drop the copies.
-    """
-    responses = spread_for_parsing(responses)
-    repeated = (responses.groupBy("response_id").count()
-                .where(F.col("count") > 1).select("response_id"))
-    once = responses.join(repeated, "response_id", "left_anti")
-    copies = responses.join(repeated, "response_id", "left_semi").dropDuplicates(["response_id"])
-    return once.unionByName(copies)
+    return classify(parse_bodies(responses))
 
 
 def validate_payloads(responses: DataFrame) -> DataFrame:

@@ -40,36 +40,38 @@ RUN_SUMMARY_TABLE = T.StructType([
     T.StructField("year", T.IntegerType()),
 ])
 
-# Stored form of the quarantine table: landed columns, label, year of the fetch.
+# Stored form of the quarantine table: landed columns, label, year of the first requested day.
 QUARANTINE_TABLE = T.StructType(
     list(schemas.API_RESPONSES.fields)
     + [T.StructField("error_class", T.StringType()), T.StructField("reason", T.StringType()),
        T.StructField("year", T.IntegerType())])
 
 
-def load_status(validated: DataFrame, locations: DataFrame) -> DataFrame:
-    """One outcome per distinct response: success with days received, or failure with cause.
-
-    ``location`` is the location's name, NULL for ids missing from the
-    location table (a left join, so no outcome is dropped).
-    """
+def _outcomes(validated: DataFrame, locations: DataFrame) -> DataFrame:
+    """Status rows with the year of the first requested day, which no time zone moves."""
     outcomes = (validated
                 .select("response_id", "run_id", "location_id", "ok", "records",
-                        "error_class", "reason", "error_text")
+                        "error_class", "reason", "error_text", F.year("start_date").alias("year"))
                 .dropDuplicates(["response_id"]))
     names = locations.select(F.col("id").alias("location_id"), F.col("name").alias("location"))
     return outcomes.join(names, "location_id", "left").select(
         "response_id", "run_id", "location_id", "location",
         F.when(F.col("ok"), F.lit("success")).otherwise(F.lit("failed")).alias("status"),
-        "records", "error_class", "reason", F.col("error_text").alias("error"))
+        "records", "error_class", "reason", F.col("error_text").alias("error"), "year")
+
+
+def load_status(validated: DataFrame, locations: DataFrame) -> DataFrame:
+    """One outcome per distinct response: success with days received, or failure with cause.
+
+    ``location`` is the location's name, NULL for ids missing from the
+    location table (a left join, so no outcome is dropped).
+    """
+    return _outcomes(validated, locations).drop("year")
 
 
 def status_rows(validated: DataFrame, locations: DataFrame) -> DataFrame:
-    """load_status rows in the stored form of the status table (with the fetch year)."""
-    years = validated.select("response_id", F.year("fetched_at").alias("year")).dropDuplicates(
-        ["response_id"])
-    return load_status(validated, locations).join(years, "response_id").select(
-        *STATUS_TABLE.fieldNames())
+    """load_status rows in the stored form of the status table."""
+    return _outcomes(validated, locations).select(*STATUS_TABLE.fieldNames())
 
 
 def failed_locations(status: DataFrame) -> DataFrame:

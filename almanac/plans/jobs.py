@@ -34,9 +34,9 @@ from almanac.sources import archive, files, partitioned_table
 def prepare_responses(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
     """Validate landed responses once, write the compact typed form, and read it back.
 
-    Repeated landings of a response are dropped first, so each is parsed once.
+    Repeated landings stay: every merge after this is keyed and ignores copies.
     """
-    typed = payloads.typed_payloads(payloads.validate(payloads.unique_responses(responses)))
+    typed = payloads.typed_payloads(payloads.validate(responses))
     typed.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -71,7 +71,7 @@ def report_steps(spark: SparkSession, typed: DataFrame, runs: DataFrame | None,
         steps.append(lambda: partitioned_table.merge_into(
             spark, f"{out_dir}/run_summary", summary, ["run_id"], [SOURCE],
             status.RUN_SUMMARY_TABLE, land=False))
-    failed = status.quarantine(typed).withColumn("year", F.year("fetched_at"))
+    failed = status.quarantine(typed).withColumn("year", F.year("start_date"))
     steps.append(lambda: partitioned_table.merge_into(
         spark, f"{out_dir}/quarantine", failed, ["response_id"], [SOURCE],
         status.QUARANTINE_TABLE, land=False))

@@ -173,7 +173,7 @@ def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read_responses(spark, tables_dir)
+    return payloads.spread_for_parsing(tables.read_responses(spark, tables_dir))
 
 
 def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,14 +187,14 @@ def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per day of every valid response, numbers as written (as doubles)."""
-    responses = payloads.unique_responses(_responses(spark, tables_dir))
-    return payloads.explode_daily(payloads.validate(responses))
+    days = payloads.explode_daily(payloads.validate(_responses(spark, tables_dir)))
+    return days.dropDuplicates(["response_id", "pos"])
 
 
 def normalize_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exploded days with stored names and DECIMAL(10,2) measures."""
-    responses = payloads.unique_responses(_responses(spark, tables_dir))
-    return payloads.normalize_daily(payloads.validate(responses))
+    days = payloads.normalize_daily(payloads.validate(_responses(spark, tables_dir)))
+    return days.dropDuplicates(["response_id", "pos"])
 
 
 def payload_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +225,12 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive failed fetches per location."""
-    return status.failure_streaks(payloads.validate(_responses(spark, tables_dir)))
+    # The outcomes are read twice, so the small rows are written once: one parse per body.
+    outcomes = payloads.validate(_responses(spark, tables_dir)).select(
+        "response_id", "location_id", "fetched_at", "ok")
+    path = session.new_work_dir(spark, "outcomes")
+    outcomes.write.parquet(path)
+    return status.failure_streaks(spark.read.schema(outcomes.schema).parquet(path))
 
 # ---------------------------------------------------------------- requests and quality
 

@@ -29,9 +29,6 @@ from almanac import schemas
 ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"
 REQUEST_TIMEOUT_SECONDS = 30
 DEFAULT_LOOKBACK_DAYS = 3
-# The run table holds a few runs per day, so its size is bounded by the
-# calendar; above this many runs the plan stops broadcasting it.
-MAX_BROADCAST_RUNS = 200_000
 
 Transport = Callable[[str, float], tuple]
 
@@ -71,13 +68,9 @@ def plan_requests(runs: DataFrame, registry: DataFrame) -> DataFrame:
     """One request per run and valid location.
 
     Every run requests every valid location, so the plan is the product of
-    the two; the run side is bounded by the calendar and is broadcast while
-    it is under :data:`MAX_BROADCAST_RUNS` (counted, not assumed), so the
-    location side is streamed without a shuffle.
+    the two. Spark broadcasts the smaller side while it is under its threshold.
     """
     windows = run_windows(runs).select("run_id", "start_date", "end_date")
-    if windows.count() <= MAX_BROADCAST_RUNS:
-        windows = F.broadcast(windows)
     valid = registry.where("valid").select(
         F.col("id").alias("location_id"), F.col("lat").alias("latitude"),
         F.col("lon").alias("longitude"))

@@ -13,14 +13,13 @@ and is replayed before any new merge; replaying is harmless because the
 stage holds the final rows of its partitions. Folders starting with ``_``
 are ignored by Parquet readers, so stages and markers never show up as data.
 
-One writer at a time: a merge holds ``_writer.lock`` while it runs. A lock
-left by a crashed writer expires after its lease and is then taken over.
+One writer at a time: a merge holds the table's
+:class:`almanac.sources.writer_lock.WriterLock` while it runs. Another writer
+waits, and follows a crashed one within a minute.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,11 +28,10 @@ from pyspark.sql import types as T
 
 from almanac.operators.merge import INCOMING, SOURCE, STORED, keep_greatest
 from almanac.sources import files
+from almanac.sources.writer_lock import LEASE_SECONDS, WAIT_SECONDS, WriterLock
 
 STAGING = "_staging"
 INCOMING_DIR = "_incoming"
-LOCK = "_writer.lock"
-DEFAULT_LEASE_SECONDS = 6 * 3600
 # An incoming batch is merged by broadcasting its keys (about 20 bytes each),
 # without shuffling stored rows, when it has at most this many rows and is at
 # most SMALL_BATCH_FRACTION of the touched partitions; otherwise stored and
@@ -42,10 +40,6 @@ MAX_BROADCAST_KEYS = 1_000_000
 SMALL_BATCH_FRACTION = 0.25
 
 
-class TableLockedError(RuntimeError):
-    """Another writer holds the table."""
-
-
 Partitioning = str | Sequence[str]
 
 
@@ -84,35 +78,21 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*schema.fieldNames())
 
 
-def _acquire(spark: SparkSession, path: str, lease_seconds: int) -> str:
-    token = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    lock = f"{path}/{LOCK}"
-    body = f"{token} {int(time.time()) + lease_seconds}"
-    if files.create_exclusive(spark, lock, body):
-        return token
-    held = files.read_text(spark, lock).split()
-    if len(held) == 2 and int(held[1]) < time.time():
-        files.write_text(spark, lock, body)
-        return token
-    raise TableLockedError(f"{path} is being written by another job (lock {held[:1]})")
-
-
-def _commit(spark: SparkSession, path: str, stage: str, schema: T.StructType,
-            partition_by: Partitioning) -> None:
-    staged = spark.read.schema(schema).parquet(stage).select(*schema.fieldNames())
+def _commit(spark: SparkSession, path: str, stage: str, partition_by: Partitioning) -> None:
+    staged = spark.read.parquet(stage)  # with its own columns, whoever replays it
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*_parts(partition_by)).parquet(path))
     files.write_text(spark, f"{stage}/_COMMITTED", "")
 
 
-def replay_interrupted(spark: SparkSession, path: str, schema: T.StructType,
+def replay_interrupted(spark: SparkSession, path: str,
                        partition_by: Partitioning = "year") -> list[str]:
     """Finish commits whose stage is complete but not marked committed."""
     done = []
     for name in files.list_dirs(spark, f"{path}/{STAGING}"):
         stage = f"{path}/{STAGING}/{name}"
         if files.exists(spark, f"{stage}/_SUCCESS") and not files.exists(spark, f"{stage}/_COMMITTED"):
-            _commit(spark, path, stage, schema, partition_by)
+            _commit(spark, path, stage, partition_by)
             done.append(name)
     return done
 
@@ -155,7 +135,8 @@ def _merge_rows(stored: DataFrame, new: DataFrame, key: Sequence[str],
 def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: Sequence[str],
                order: Sequence[str | Column], schema: T.StructType,
                partition_by: Partitioning = "year",
-               lease_seconds: int = DEFAULT_LEASE_SECONDS, land: bool = True) -> list:
+               lease_seconds: float = LEASE_SECONDS, land: bool = True,
+               wait_seconds: float = WAIT_SECONDS) -> list:
     """Merge ``incoming`` into the table at ``path``; returns the rewritten partitions.
 
     Partitions are values of ``partition_by`` (scalars for one column, tuples
@@ -170,32 +151,40 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: Sequenc
     once to ``_incoming/<token>`` (never mistaken for a stage), so they are
     computed once however often the merge reads them; callers whose incoming
     rows are a cheap, deterministic read of written files pass ``land=False``.
+
+    Another writer's merge is waited for up to ``wait_seconds``; a writer that
+    stopped renewing its lock for ``lease_seconds`` counts as crashed.
     """
-    token = _acquire(spark, path, lease_seconds)
-    lock_path = f"{path}/{LOCK}"
-    landed = f"{path}/{INCOMING_DIR}/{token}" if land else None
-    try:
-        replay_interrupted(spark, path, schema, partition_by)
-        columns = schema.fieldNames()
-        new = incoming.withColumn(SOURCE, F.lit(INCOMING))
-        if landed:
-            new.write.mode("errorifexists").parquet(landed)
-            new = spark.read.parquet(landed)
-        parts = _parts(partition_by)
-        # One small job gives both the touched partitions and the batch size.
-        per_partition = new.groupBy(*parts).count().collect()
-        touched = sorted(tuple(r[c] for c in parts) for r in per_partition)
-        if not touched:
-            return []
-        stored = read_partitioned(spark, path, schema, parts, touched)
-        merged = _merge_rows(stored, new, key, order, columns,
-                             sum(r["count"] for r in per_partition))
-        stage = f"{path}/{STAGING}/{token}"
-        merged.select(*columns).write.mode("errorifexists").partitionBy(*parts).parquet(stage)
-        _commit(spark, path, stage, schema, partition_by)
-        files.delete_own(spark, stage)
-        return [t[0] for t in touched] if len(parts) == 1 else touched
-    finally:
-        if landed:
-            files.delete_own(spark, landed)
-        files.delete_own(spark, lock_path)
+    with WriterLock(spark, path, lease_seconds, wait_seconds) as lock:
+        landed = f"{path}/{INCOMING_DIR}/{lock.token}" if land else None
+        try:
+            return _merge_locked(spark, path, incoming, key, order, schema, partition_by, lock, landed)
+        finally:
+            if landed:
+                files.delete_own(spark, landed)
+
+
+def _merge_locked(spark: SparkSession, path: str, incoming: DataFrame, key: Sequence[str],
+                  order: Sequence[str | Column], schema: T.StructType, partition_by: Partitioning,
+                  lock: WriterLock, landed: str | None) -> list:
+    replay_interrupted(spark, path, partition_by)
+    columns = schema.fieldNames()
+    new = incoming.withColumn(SOURCE, F.lit(INCOMING))
+    if landed:
+        new.write.mode("errorifexists").parquet(landed)
+        new = spark.read.parquet(landed)
+    parts = _parts(partition_by)
+    # One small job gives both the touched partitions and the batch size.
+    per_partition = new.groupBy(*parts).count().collect()
+    touched = sorted(tuple(r[c] for c in parts) for r in per_partition)
+    if not touched:
+        return []
+    stored = read_partitioned(spark, path, schema, parts, touched)
+    merged = _merge_rows(stored, new, key, order, columns,
+                         sum(r["count"] for r in per_partition))
+    stage = f"{path}/{STAGING}/{lock.token}"
+    merged.select(*columns).write.mode("errorifexists").partitionBy(*parts).parquet(stage)
+    lock.check()
+    _commit(spark, path, stage, partition_by)
+    files.delete_own(spark, stage)
+    return [t[0] for t in touched] if len(parts) == 1 else touched

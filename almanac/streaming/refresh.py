@@ -80,7 +80,7 @@ def apply_responses(spark: SparkSession, batch: DataFrame, locations: DataFrame,
         spark, status_path, status.status_rows(typed, locations), ["response_id"], [SOURCE],
         status.STATUS_TABLE, land=False)]
     if quarantine_path is not None:
-        failed = status.quarantine(typed).withColumn("year", F.year("fetched_at"))
+        failed = status.quarantine(typed).withColumn("year", F.year("start_date"))
         steps.append(lambda: partitioned_table.merge_into(
             spark, quarantine_path, failed, ["response_id"], [SOURCE], status.QUARANTINE_TABLE,
             land=False))

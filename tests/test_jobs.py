@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from almanac import schemas
 from almanac.operators import analytics, merge
 from almanac.plans import jobs, queries as Q, views
+from almanac.sources.writer_lock import TableLockedError, WriterLock
 from almanac.sources import partitioned_table, tables
 from almanac.streaming import refresh
 from tests import brute
@@ -123,24 +125,55 @@ def test_interrupted_commit_is_replayed(spark):
     merged = merge.upsert(daily, updates)
     # A complete stage whose commit never ran, as a crash would leave it.
     merged.write.partitionBy("year").parquet(f"{path}/_staging/000000000000001-crashed")
-    assert partitioned_table.replay_interrupted(spark, path, schemas.DAILY_WEATHER) == [
+    assert partitioned_table.replay_interrupted(spark, path) == [
         "000000000000001-crashed"]
     assert_same_rows(jobs.read_table(spark, path), duck_for(folder), merge.UPSERT_DAILY_SQL)
-    assert partitioned_table.replay_interrupted(spark, path, schemas.DAILY_WEATHER) == []
+    assert partitioned_table.replay_interrupted(spark, path) == []
     # Landed incoming rows left by a failed merge are never taken for a stage.
     updates.write.parquet(f"{path}/{partitioned_table.INCOMING_DIR}/000000000000002-failed")
-    assert partitioned_table.replay_interrupted(spark, path, schemas.DAILY_WEATHER) == []
+    assert partitioned_table.replay_interrupted(spark, path) == []
 
 
-def test_second_writer_is_refused(spark):
-    work = tempfile.mkdtemp(prefix="almanac-lock-")
-    path = f"{work}/daily"
+def test_second_writer_waits_then_gives_up(spark):
+    path = tempfile.mkdtemp(prefix="almanac-lock-")
+    with WriterLock(spark, path, lease_seconds=1) as first:
+        with pytest.raises(TableLockedError):
+            with WriterLock(spark, path, wait_seconds=3):  # longer than the lease, which is renewed
+                pass
+        first.check()
+    with WriterLock(spark, path, wait_seconds=0):
+        with pytest.raises(TableLockedError):
+            first.check()
+    assert os.listdir(path) == []
+
+
+@pytest.mark.parametrize("stopped", ["before staging", "after staging", "during the commit"])
+def test_crashed_writer_is_followed(spark, stopped):
+    folder = data_dir("odd")
+    path = f"{tempfile.mkdtemp(prefix='almanac-crash-')}/daily"
+    daily, updates = tables.read_daily(spark, folder), tables.read_updates(spark, folder)
+    partitioned_table.create_table(daily, path)
+    merged = merge.upsert(daily, updates)
+    if stopped != "before staging":
+        merged.write.partitionBy("year").parquet(f"{path}/_staging/000000000000001-crashed")
+    if stopped == "during the commit":
+        year = merged.agg(F.max("year")).first()[0]
+        (merged.where(F.col("year") == year).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path))
+    with open(f"{path}/_writer.lock.1", "w") as f:
+        f.write(f"000000000000001-crashed {time.time() + 2}")
+    jobs.upsert_updates(spark, updates, path)
+    assert_same_rows(jobs.read_table(spark, path), duck_for(folder), merge.UPSERT_DAILY_SQL)
+
+
+def test_two_writers_at_once_lose_no_row(spark):
     folder = data_dir("odd")
+    path = f"{tempfile.mkdtemp(prefix='almanac-two-')}/daily"
     partitioned_table.create_table(tables.read_daily(spark, folder), path)
-    with open(f"{path}/_writer.lock", "w") as f:
-        f.write("other-writer 99999999999")
-    with pytest.raises(partitioned_table.TableLockedError):
-        jobs.upsert_updates(spark, tables.read_updates(spark, folder), path)
+    updates = tables.read_updates(spark, folder)
+    halves = [updates.where(F.col("location_id") % 2 == k) for k in (0, 1)]
+    jobs.run_concurrently(*[lambda half=half: jobs.upsert_updates(spark, half, path) for half in halves])
+    assert_same_rows(jobs.read_table(spark, path), duck_for(folder), merge.UPSERT_DAILY_SQL)
 
 
 def _split(spark, df, folder, parts):
@@ -295,7 +328,7 @@ def test_empty_batch_changes_nothing(spark):
     before = sorted(spark_rows(jobs.read_table(spark, path)))
     assert jobs.upsert_updates(spark, tables.read_updates(spark, folder).limit(0), path) == []
     assert sorted(spark_rows(jobs.read_table(spark, path))) == before
-    assert not os.path.exists(f"{path}/_writer.lock")
+    assert not [n for n in os.listdir(path) if n.startswith("_writer.lock")]
     assert os.listdir(f"{path}/{partitioned_table.INCOMING_DIR}") == []
 
 

@@ -98,6 +98,10 @@ def test_failure_isolation_cases(spark):
         (24, 399, good, (True, None, None, 2)),
         (25, 400, good, (False, "api", "http", None)),
         (26, 199, good, (False, "api", "http", None)),
+        (27, 200, good + " trailing", (False, "api", "not_json", None)),
+        (28, 200, good + good, (False, "api", "not_json", None)),
+        (29, 200, good + ", 1", (False, "api", "not_json", None)),
+        (30, 200, good[:-1] + ', "x": 1, "x": 2}', (True, None, None, 2)),
     ]
     rows = [(i, 1, i, dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.datetime(2024, 3, 1), s, b,
              None) for i, s, b, _ in cases]
@@ -106,7 +110,7 @@ def test_failure_isolation_cases(spark):
            for r in P.validate_payloads(df).collect()}
     assert got == {i: want for i, _, _, want in cases}
     normalized = P.normalize_daily(P.validate(df)).collect()
-    assert {r["response_id"] for r in normalized} == {1, 20, 21, 24}
+    assert {r["response_id"] for r in normalized} == {1, 20, 21, 24, 30}
     for i, s_, b, _ in cases:
         assert brute.classify(s_, b)[:2] == _[1:3], i
 
