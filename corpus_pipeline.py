@@ -16,8 +16,10 @@ from almanac.llm.scratch import written
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language, such as texts without a letter."""
     model = language_id.learn_languages(docs)
-    found = written(spark, language_id.identify_languages(spark, docs, model), "languages")
-    return docs.join(found.where("rejected").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = language_id.identify_languages(spark, docs, model)
+    # Written on their own, few ids are known to be few, and the texts need no shuffle.
+    dropped = written(spark, found.where("rejected").select("doc_id"), "rejected")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
