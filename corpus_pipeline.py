@@ -38,7 +38,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's target asks for, repeats as further rows."""
     copies = mixing.mix_sources(spark, docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
-    repeated = docs.join(copies, F.col("doc_id") == F.col("taken_id"))
+    # The few bytes a document has here are hashed, so that the texts are neither sorted nor spilled.
+    repeated = docs.join(copies.hint("shuffle_hash"), F.col("doc_id") == F.col("taken_id"))
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
