@@ -111,6 +111,44 @@ def temp_deviation(daily: DataFrame) -> DataFrame:
                     exact_ratio(F.col("temp_mean") * n - s, n).alias("temp_anomaly")))
 
 
+def anomaly_detection(daily: DataFrame, locations: DataFrame, spreads: float = 3.0) -> DataFrame:
+    """Days of known locations that were unusually hot or cold for the time of year.
+
+    A day is unusual when its deviation from the calendar-day baseline exceeds
+    ``spreads`` sample standard deviations of all the location's deviations.
+    ``score`` is the deviation in such units, positive for hot days.
+    """
+    s, n = _baseline_window_columns()
+    anomalies = _with_calendar(daily).select(
+        "location_id", "date", "temp_mean", exact_ratio(F.col("temp_mean") * n - s, n).alias("temp_anomaly"))
+    spread = anomalies.groupBy("location_id").agg(F.stddev_samp("temp_anomaly").alias("spread"))
+    unusual = anomalies.join(spread.where("spread > 0"), "location_id").where(
+        F.abs("temp_anomaly") > spreads * F.col("spread"))
+    return attach_location(unusual, locations).select(
+        "location_id", "location_name", "date", "temp_mean", "temp_anomaly",
+        (F.col("temp_anomaly") / F.col("spread")).alias("score"))
+
+
+def temperature_trend(daily: DataFrame) -> DataFrame:
+    """How fast each location warms, in degrees a year, with the seasons taken out.
+
+    The slope of temp_mean over time, where both are taken relative to their
+    mean over the same calendar day of all years. Sums per calendar day are
+    whole numbers (days and hundredths of a degree), so they are exact. NULL
+    when no calendar day has values in two years.
+    """
+    y = (F.col("temp_mean") * 100).cast("bigint")
+    x = F.when(y.isNotNull(), F.unix_date("date").cast("bigint"))
+    sums = (_with_calendar(daily).groupBy("location_id", "month", "day")
+            .agg(F.count(y).alias("n"), F.sum(x).alias("x"), F.sum(y).alias("y"),
+                 F.sum(x * x).alias("xx"), F.sum(x * y).alias("xy")))
+    within = {c: F.sum(F.try_divide(F.col("n") * F.col(c) - F.col("x") * F.col(c[1]), F.col("n")))
+              for c in ("xx", "xy")}
+    return sums.groupBy("location_id").agg(
+        F.sum("n").alias("days"),
+        (F.try_divide(within["xy"], within["xx"]) * 365.25 / 100).alias("trend_per_year"))
+
+
 def weather_anomaly(daily: DataFrame, locations: DataFrame) -> DataFrame:
     """Each day's temp_mean beside its calendar-day baseline and the deviation.
 
@@ -495,3 +533,28 @@ SELECT location_id, location_name, date,
        CAST(p7 AS DOUBLE) AS precipitation_7d_sum
 FROM w
 """
+
+ANOMALY_DETECTION_SQL = """
+WITH anomalies AS (
+    SELECT location_id, date, temp_mean, CAST(temp_mean AS DOUBLE)
+           - avg(temp_mean) OVER (PARTITION BY location_id, month(date), day(date)) AS temp_anomaly
+    FROM daily_weather
+), spreads AS (
+    SELECT *, stddev_samp(temp_anomaly) OVER (PARTITION BY location_id) AS spread FROM anomalies
+)
+SELECT location_id, name AS location_name, date, temp_mean, temp_anomaly, temp_anomaly / spread AS score
+FROM spreads JOIN locations ON id = location_id
+WHERE spread > 0 AND abs(temp_anomaly) > 3 * spread
+"""
+
+TEMPERATURE_TREND_SQL = """
+WITH parts AS (
+    SELECT location_id, temp_mean, date_diff('day', DATE '2000-01-01', date) AS t,
+           avg(t) FILTER (temp_mean IS NOT NULL) OVER same_day AS t0, avg(temp_mean) OVER same_day AS y0
+    FROM daily_weather WINDOW same_day AS (PARTITION BY location_id, month(date), day(date))
+)
+SELECT location_id, count(temp_mean) AS days,
+       sum((t - t0) * (temp_mean - y0)) / nullif(sum((t - t0) * (t - t0)) FILTER (temp_mean IS NOT NULL), 0)
+       * 365.25 AS trend_per_year
+FROM parts GROUP BY location_id
+"""

@@ -7,10 +7,14 @@ day). Each gap expands only into its own missing days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac import schemas
+from almanac.sources.archive import DEFAULT_LOOKBACK_DAYS
 
 
 def _gaps(daily: DataFrame) -> DataFrame:
@@ -94,6 +98,52 @@ def stale_locations(daily: DataFrame, registry: DataFrame, runs: DataFrame,
                     (F.col("last_date").isNull() | (behind > grace_days)).alias("stale")))
 
 
+def impossible_values() -> dict[str, Column]:
+    """Checks that no real day fails, by name; comparisons with NULL never fail."""
+    low, high, mean = F.col("temp_min"), F.col("temp_max"), F.col("temp_mean")
+    return {
+        "temperature": (low > high) | (mean < low) | (mean > high),
+        "precipitation": F.col("precipitation") < 0,
+        "humidity": (F.col("humidity") < 0) | (F.col("humidity") > 100),
+        "wind_speed": F.col("wind_speed") < 0,
+    }
+
+
+def quality_checks(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source, location, day and failed check: how many distinct rows fail it.
+
+    ``sources`` maps a name to a table of daily rows. Only failing rows are
+    shuffled; identical repeated rows count once.
+    """
+    found = []
+    for name, rows in sources.items():
+        failed = F.filter(F.array(*[F.when(fails, F.lit(check))
+                                    for check, fails in impossible_values().items()]),
+                          lambda check: check.isNotNull())
+        bad = rows.withColumn("_failed", failed).where(F.size("_failed") > 0).distinct()
+        found.append(bad.select(F.lit(name).alias("source"), "location_id", "date",
+                                F.explode("_failed").alias("failed_check")))
+    return reduce(DataFrame.union, found).groupBy(
+        "source", "location_id", "date", "failed_check").agg(F.count("*").alias("failures"))
+
+
+def lookback_sufficiency(versions: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Per location, the share of published versions that a refresh comes too late to catch.
+
+    A version's age is the number of days from its day to its publication, both
+    in the archive's time zone. A refresh re-fetches ``lookback_days`` days, so
+    older versions are ``late``. ``lookback_needed`` is the lookback, at least a
+    day, with which none would be.
+    """
+    local = F.convert_timezone(None, F.lit(schemas.ARCHIVE_TIMEZONE), F.col("published_at").cast("timestamp_ntz"))
+    aged = versions.select("location_id", F.datediff(local.cast("date"), "date").alias("age"))
+    counted = aged.groupBy("location_id").agg(
+        F.count("*").alias("revisions"), F.count_if(F.col("age") > lookback_days).alias("late"),
+        F.greatest(F.max("age"), F.lit(1)).alias("lookback_needed"))
+    return counted.select("location_id", "revisions", "late",
+                          (F.col("late") / F.col("revisions")).alias("late_share"), "lookback_needed")
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _GAPS_CTE = """
@@ -145,3 +195,35 @@ SELECT l.id AS location_id, l.name, n.last_date, e.expected_date,
 FROM locations l LEFT JOIN n ON n.location_id = l.id CROSS JOIN e
 WHERE l.name IS NOT NULL AND l.lat BETWEEN -90 AND 90 AND l.lon BETWEEN -180 AND 180
 """
+
+QUALITY_CHECKS_SQL = """
+WITH checked AS (
+    SELECT 'daily_weather' AS source, * FROM (SELECT DISTINCT * FROM daily_weather)
+    UNION ALL BY NAME
+    SELECT 'weather_updates' AS source, * FROM (SELECT DISTINCT * FROM weather_updates)
+    UNION ALL BY NAME
+    SELECT 'archive_versions' AS source, * FROM (SELECT DISTINCT * FROM archive_versions)
+), failed AS (
+    SELECT source, location_id, date, 'temperature' AS failed_check FROM checked
+    WHERE temp_min > temp_max OR temp_mean < temp_min OR temp_mean > temp_max
+    UNION ALL
+    SELECT source, location_id, date, 'precipitation' FROM checked WHERE precipitation < 0
+    UNION ALL
+    SELECT source, location_id, date, 'humidity' FROM checked WHERE humidity NOT BETWEEN 0 AND 100
+    UNION ALL
+    SELECT source, location_id, date, 'wind_speed' FROM checked WHERE wind_speed < 0
+)
+SELECT source, location_id, date, failed_check, count(*) AS failures FROM failed GROUP BY ALL
+"""
+
+LOOKBACK_SUFFICIENCY_SQL = f"""
+WITH aged AS (
+    SELECT location_id, date_diff('day', date, CAST(
+        CAST(published_at AS TIMESTAMPTZ) AT TIME ZONE '{schemas.ARCHIVE_TIMEZONE}' AS DATE)) AS age
+    FROM archive_versions
+)
+SELECT location_id, count(*) AS revisions, count(*) FILTER (age > 3) AS late,
+       count(*) FILTER (age > 3) / count(*) AS late_share,
+       CAST(greatest(max(age), 1) AS INTEGER) AS lookback_needed
+FROM aged GROUP BY location_id
+"""

@@ -99,6 +99,16 @@ def weather_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.weather_anomaly(_daily(spark, tables_dir), _locations(spark, tables_dir))
 
 
+def anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that were unusually hot or cold for their location and time of year."""
+    return analytics.anomaly_detection(_daily(spark, tables_dir), _locations(spark, tables_dir))
+
+
+def temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warming of each location in degrees a year, seasons taken out."""
+    return analytics.temperature_trend(_daily(spark, tables_dir))
+
+
 def anomaly_for_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The anomaly view for 2025, baselines over all years."""
     start, end = ANOMALY_PERIOD
@@ -279,6 +289,17 @@ def orphan_location_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.orphan_location_rows(_daily(spark, tables_dir), _locations(spark, tables_dir))
 
 
+def quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Physically impossible values among stored, incoming and archived days."""
+    return quality.quality_checks({name: tables.read_table(spark, tables_dir, name) for name in
+                                   ("daily_weather", "weather_updates", "archive_versions")})
+
+
+def lookback_sufficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the archive's revisions that come after a day has left the refresh window."""
+    return quality.lookback_sufficiency(tables.read_versions(spark, tables_dir))
+
+
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored daily row unchanged, with the location name where known."""
     names = analytics.location_names(_locations(spark, tables_dir))

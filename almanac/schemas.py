@@ -78,12 +78,30 @@ WEATHER_UPDATES = T.StructType(
        T.StructField("pos", T.IntegerType(), False)]
 )
 
+# What the archive holds: one row per published version of a location's day.
+ARCHIVE_VERSIONS = T.StructType(
+    [T.StructField("location_id", T.LongType(), False),
+     T.StructField("date", T.DateType(), False),
+     T.StructField("published_at", T.TimestampType(), False)]
+    + _measures())
+
+# Times during which the archive did not answer for a location.
+ARCHIVE_OUTAGES = T.StructType([
+    T.StructField("outage_id", T.LongType(), False),
+    T.StructField("location_id", T.LongType(), False),
+    T.StructField("from_at", T.TimestampType(), False),
+    T.StructField("until_at", T.TimestampType(), True),
+    T.StructField("http_status", T.IntegerType(), True),
+])
+
 TABLE_SCHEMAS = {
     "locations": LOCATIONS,
     "fetch_runs": FETCH_RUNS,
     "api_responses": API_RESPONSES,
     "daily_weather": DAILY_WEATHER,
     "weather_updates": WEATHER_UPDATES,
+    "archive_versions": ARCHIVE_VERSIONS,
+    "archive_outages": ARCHIVE_OUTAGES,
 }
 
 DAILY_COLUMNS = tuple(f.name for f in DAILY_WEATHER.fields)

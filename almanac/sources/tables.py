@@ -41,6 +41,10 @@ def read_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "weather_updates")
 
 
+def read_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "archive_versions")
+
+
 def read_daily(spark: SparkSession, tables_dir: str,
                years: Iterable[int] | None = None) -> DataFrame:
     """The stored daily table; ``years`` restricts it to those years.
@@ -57,7 +61,7 @@ def read_daily(spark: SparkSession, tables_dir: str,
 
 def read_daily_table(spark: SparkSession, path: str,
                      years: Iterable[int] | None = None) -> DataFrame:
-    """A year-partitioned daily table written by :mod:`almanac.sources.daily_table`."""
+    """A year-partitioned daily table written by :mod:`almanac.sources.partitioned_table`."""
     df = spark.read.schema(schemas.DAILY_WEATHER).parquet(path)
     if years is not None:
         df = df.where(F.col("year").isin([int(y) for y in years]))

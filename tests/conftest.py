@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 from almanac.session import RECOMMENDED_CONF
 
-TABLE_NAMES = ("locations", "fetch_runs", "api_responses", "daily_weather", "weather_updates")
+TABLE_NAMES = ("locations", "fetch_runs", "api_responses", "daily_weather", "weather_updates",
+               "archive_versions", "archive_outages")
 
 
 def data_dir(name: str) -> str:

@@ -7,6 +7,7 @@ import collections
 import pyarrow.parquet as pq
 import pytest
 
+from almanac.operators import analytics as AN
 from almanac.operators import quality as QL
 from almanac.plans import queries as Q
 from almanac.sources import archive as AR
@@ -22,6 +23,8 @@ CASES = {
     "gap_backfill_requests": (Q.gap_backfill_requests, QL.GAP_BACKFILL_REQUESTS_SQL),
     "location_coverage": (Q.location_coverage, QL.LOCATION_COVERAGE_SQL),
     "orphan_location_rows": (Q.orphan_location_rows, QL.ORPHAN_LOCATION_ROWS_SQL),
+    "quality_checks": (Q.quality_checks, QL.QUALITY_CHECKS_SQL),
+    "lookback_sufficiency": (Q.lookback_sufficiency, QL.LOOKBACK_SUFFICIENCY_SQL),
     "stale_locations": (Q.stale_locations, QL.STALE_LOCATIONS_SQL),
 }
 
@@ -34,6 +37,21 @@ def test_matches_sql(spark, name, tables):
     assert_same_rows(query(spark, folder), duck_for(folder), sql)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query, sql", [(Q.anomaly_detection, AN.ANOMALY_DETECTION_SQL),
+                                        (Q.temperature_trend, AN.TEMPERATURE_TREND_SQL)])
+def test_statistics_match_sql(spark, query, sql, tables):
+    folder = data_dir(tables)
+    key = lambda r: (r[0], str(r[2]) if len(r) > 3 else "")
+    got = sorted(map(tuple, query(spark, folder).collect()), key=key)
+    want = sorted(duck_for(folder).execute(sql).fetchall(), key=key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert [v for v in g if not isinstance(v, float)] == [v for v in w if not isinstance(v, float)]
+        assert [v for v in g if isinstance(v, float)] == pytest.approx(
+            [v for v in w if isinstance(v, float)], rel=1e-6, abs=1e-9)
+
+
 def _outcomes(folder):
     """response_id -> (row, ok, class, reason, records), copies once."""
     out = {}
