@@ -151,26 +151,25 @@ def revision_drift(updates: DataFrame) -> DataFrame:
     """How much each day's values move between its first and its latest fetch.
 
     Per (location_id, date): the number of distinct fetches, the first and
-    latest fetch time, temp_mean and precipitation as first and as last
-    fetched (greatest position within a fetch), and the change between them.
-    Large late changes argue for a longer refresh lookback. One aggregation
-    with map-side partial results; repeated rows count once.
+    latest fetch time, temp_mean as first and as last fetched with a value
+    (greatest position within a fetch), and its change and precipitation's
+    between the two. Fetches without a value, common for the newest day, don't
+    hide a change. Large late changes argue for a longer refresh lookback. One
+    aggregation with map-side partial results; repeated rows count once.
     """
-    first = F.min(F.struct("fetched_at", F.negative("pos").alias("_neg_pos"),
-                           "temp_mean", "precipitation"))
-    last = F.max(F.struct("fetched_at", "pos", "temp_mean", "precipitation"))
-    agg = updates.groupBy(*KEY).agg(
-        F.count_distinct("fetched_at").alias("fetches"), first.alias("_first"),
-        last.alias("_last"))
-    return agg.select(
-        *KEY, "fetches",
-        F.col("_first.fetched_at").alias("first_fetched_at"),
-        F.col("_last.fetched_at").alias("last_fetched_at"),
-        F.col("_first.temp_mean").alias("first_temp_mean"),
-        F.col("_last.temp_mean").alias("last_temp_mean"),
-        (F.col("_last.temp_mean") - F.col("_first.temp_mean")).alias("temp_mean_change"),
-        (F.col("_last.precipitation") - F.col("_first.precipitation"))
-        .alias("precipitation_change"))
+    def ends(measure: str) -> tuple[Column, Column]:
+        held = F.col(measure).isNotNull()
+        first = F.min(F.when(held, F.struct("fetched_at", F.negative("pos"), F.col(measure).alias("value"))))
+        last = F.max(F.when(held, F.struct("fetched_at", "pos", F.col(measure).alias("value"))))
+        return first.getField("value"), last.getField("value")
+
+    first, last = ends("temp_mean")
+    first_rain, last_rain = ends("precipitation")
+    return updates.groupBy(*KEY).agg(
+        F.count_distinct("fetched_at").alias("fetches"),
+        F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"),
+        first.alias("first_temp_mean"), last.alias("last_temp_mean"),
+        (last - first).alias("temp_mean_change"), (last_rain - first_rain).alias("precipitation_change"))
 
 
 # ---------------------------------------------------------------- DuckDB statements
@@ -241,19 +240,13 @@ WHERE d.fetched_at > u.fetched_at
 """
 
 REVISION_DRIFT_SQL = """
-WITH r AS (
-  SELECT *, row_number() OVER (PARTITION BY location_id, date
-                               ORDER BY fetched_at ASC, pos DESC) AS first_rn,
-            row_number() OVER (PARTITION BY location_id, date
-                               ORDER BY fetched_at DESC, pos DESC) AS last_rn
-  FROM weather_updates)
-SELECT f.location_id, f.date, n.fetches, f.fetched_at AS first_fetched_at,
-       l.fetched_at AS last_fetched_at, f.temp_mean AS first_temp_mean,
-       l.temp_mean AS last_temp_mean, l.temp_mean - f.temp_mean AS temp_mean_change,
-       l.precipitation - f.precipitation AS precipitation_change
-FROM r f
-JOIN r l ON l.location_id = f.location_id AND l.date = f.date AND l.last_rn = 1
-JOIN (SELECT location_id, date, count(DISTINCT fetched_at) AS fetches
-      FROM weather_updates GROUP BY 1, 2) n ON n.location_id = f.location_id AND n.date = f.date
-WHERE f.first_rn = 1
+SELECT location_id, date, count(DISTINCT fetched_at) AS fetches,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       first(temp_mean ORDER BY fetched_at, pos DESC) FILTER (temp_mean IS NOT NULL) AS first_temp_mean,
+       last(temp_mean ORDER BY fetched_at, pos) FILTER (temp_mean IS NOT NULL) AS last_temp_mean,
+       last_temp_mean - first_temp_mean AS temp_mean_change,
+       last(precipitation ORDER BY fetched_at, pos) FILTER (precipitation IS NOT NULL)
+       - first(precipitation ORDER BY fetched_at, pos DESC) FILTER (precipitation IS NOT NULL)
+       AS precipitation_change
+FROM weather_updates GROUP BY location_id, date
 """

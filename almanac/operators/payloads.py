@@ -255,6 +255,13 @@ def normalize_daily(validated: DataFrame) -> DataFrame:
     return normalize_typed(typed_payloads(validated))
 
 
+def daily_body(days: Column) -> Column:
+    """An archive-style JSON body holding ``days``, an array of (date, measures...) structs."""
+    return F.to_json(F.struct(F.struct(
+        days.getField("date").cast("array<string>").alias(TIME),
+        *[days.getField(m).alias(v) for v, m in schemas.ARCHIVE_VARIABLES]).alias("daily")))
+
+
 def encode_bodies(daily: DataFrame) -> DataFrame:
     """One archive-style body per location: its days in date order as parallel arrays.
 
@@ -263,10 +270,7 @@ def encode_bodies(daily: DataFrame) -> DataFrame:
     """
     days = daily.groupBy("location_id").agg(
         F.sort_array(F.collect_list(F.struct("date", *schemas.MEASURES))).alias("days"))
-    daily_obj = F.struct(
-        F.col("days").getField("date").cast("array<string>").alias(TIME),
-        *[F.col("days").getField(m).alias(v) for v, m in schemas.ARCHIVE_VARIABLES])
-    return days.select("location_id", F.to_json(F.struct(daily_obj.alias("daily"))).alias("body"))
+    return days.select("location_id", daily_body(F.col("days")).alias("body"))
 
 
 def payload_roundtrip(daily: DataFrame) -> DataFrame:
@@ -283,7 +287,6 @@ def payload_roundtrip(daily: DataFrame) -> DataFrame:
 
 def response_date_coverage(validated: DataFrame) -> DataFrame:
     """Per valid response: requested days, days received inside and outside the range."""
-    ok = validated.dropDuplicates(["response_id"]).where("ok")
     start, end = F.col("start_date"), F.col("end_date")
     dates = F.array_distinct(F.col("_dates"))
     inside = F.size(F.filter(dates, lambda d: (d >= start) & (d <= end)))
@@ -291,13 +294,15 @@ def response_date_coverage(validated: DataFrame) -> DataFrame:
     null_days = F.filter(
         F.transform(F.col("_dates"), lambda d, i: F.struct(
             d.alias("d"),
-            F.forall(F.array(*[F.element_at(F.col(f"_dbl_{v}"), i + 1).isNull()
+            F.forall(F.array(*[F.get(F.col(f"_dbl_{v}"), i).isNull()
                                for v in VARIABLES]), lambda x: x).alias("n"))),
         lambda s: s["n"])
     requested = (F.datediff(end, start) + 1).cast("bigint")
-    return ok.select(
-        "response_id", "location_id", requested.alias("requested"),
+    # Copies go once the arrays have become counts, so that no array is shuffled.
+    counted = validated.select(
+        "ok", "response_id", "location_id", requested.alias("requested"),
         inside.cast("bigint").alias("received"), outside.cast("bigint").alias("outside"),
         (requested - inside).cast("bigint").alias("missing"),
         F.size(F.array_distinct(F.transform(null_days, lambda s: s["d"])))
         .cast("bigint").alias("all_null_days"))
+    return counted.dropDuplicates(["response_id"]).where("ok").drop("ok")

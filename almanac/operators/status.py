@@ -80,16 +80,16 @@ def failed_locations(status: DataFrame) -> DataFrame:
         "response_id", "run_id", "location_id", "location", "error_class", "reason", "error")
 
 
-def run_summary(runs: DataFrame, status: DataFrame) -> DataFrame:
+def run_summary(runs: DataFrame, validated: DataFrame) -> DataFrame:
     """Per run: successful and failed responses; a run is ok when nothing failed.
 
     Runs without responses report 0, 0 and ok; responses of unknown runs are
     ignored. Counting happens before the join, so only one row per run meets
     the run table.
     """
-    counts = status.groupBy("run_id").agg(
-        F.count_if(F.col("status") == "success").alias("succeeded"),
-        F.count_if(F.col("status") == "failed").alias("failed"))
+    outcomes = validated.select("response_id", "run_id", "ok").dropDuplicates(["response_id"])
+    counts = outcomes.groupBy("run_id").agg(
+        F.count_if("ok").alias("succeeded"), F.count_if(~F.col("ok")).alias("failed"))
     joined = runs.select("run_id").join(counts, "run_id", "left")
     succeeded = F.coalesce(F.col("succeeded"), F.lit(0)).cast("bigint")
     failed = F.coalesce(F.col("failed"), F.lit(0)).cast("bigint")

@@ -17,6 +17,8 @@ with the same folders after a stop.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almanac import schemas
-from almanac.operators import payloads, status
+from almanac.operators import payloads, quality, status
 from almanac.operators.merge import KEY, SOURCE
 from almanac.sources import archive, files, partitioned_table
 
@@ -64,8 +66,7 @@ def report_steps(spark: SparkSession, typed: DataFrame, runs: DataFrame | None,
         spark, f"{out_dir}/load_status", status.status_rows(typed, locations), ["response_id"],
         [SOURCE], status.STATUS_TABLE, land=False)]
     if runs is not None:
-        outcome = status.load_status(typed, locations)
-        summary = (status.run_summary(runs, outcome)
+        summary = (status.run_summary(runs, typed)
                    .join(archive.run_windows(runs), "run_id", "left")
                    .join(runs.select("run_id", F.year("as_of").alias("year")), "run_id"))
         steps.append(lambda: partitioned_table.merge_into(
@@ -141,6 +142,88 @@ def load_runs(spark: SparkSession, responses: DataFrame, runs: DataFrame, locati
         files.delete_own(spark, parsed)
 
 
+Fetch = Callable[[DataFrame], DataFrame]
+
+
+def _landed(spark: SparkSession, requests: DataFrame, fetch: Fetch, out_dir: str) -> DataFrame:
+    """Fetch ``requests`` once into ``out_dir``, where the raw responses stay, and read them."""
+    path = f"{out_dir}/responses/{uuid.uuid4().hex}"
+    archive.land_responses(fetch(requests), path)
+    return spark.read.schema(schemas.API_RESPONSES).parquet(path)
+
+
+def fetch_and_refresh(spark: SparkSession, locations: DataFrame, table_path: str, out_dir: str,
+                      as_of: dt.date | None = None, runs: DataFrame | None = None,
+                      fetch: Fetch = archive.fetch, location_buckets: int | None = None) -> DataFrame:
+    """Plan, fetch and load a refresh, and return its run summary.
+
+    Re-fetches the days before ``as_of`` (default: today where the archive is) of
+    every valid location, or does so for each refresh run in ``runs``. A location
+    that fails is quarantined and reported under ``out_dir``; the others go on.
+    """
+    chosen = (archive.refresh_run(spark, as_of) if runs is None else runs).where("kind = 'refresh'")
+    requests = archive.plan_requests(chosen, archive.location_registry(locations))
+    responses = _landed(spark, requests, fetch, out_dir)
+    load_runs(spark, responses, chosen, locations, table_path, out_dir, "refresh", location_buckets)
+    summary = partitioned_table.read_partitioned(spark, f"{out_dir}/run_summary", status.RUN_SUMMARY_TABLE)
+    return summary.drop("year").join(chosen.select("run_id"), "run_id", "left_semi")
+
+
+def repair_gaps(spark: SparkSession, locations: DataFrame, table_path: str, out_dir: str,
+                fetch: Fetch = archive.fetch) -> DataFrame:
+    """Fetch the days missing between stored ones and add them; stored rows never change.
+
+    Returns the requested days that the archive lacks, also written under
+    ``out_dir`` beside the load status and quarantined responses.
+    """
+    registry = archive.location_registry(locations)
+    run = F.lit(time.time_ns() // 1000)
+    requests = quality.gap_backfill_requests(read_table(spark, table_path), registry).withColumn("run_id", run)
+    responses = _landed(spark, requests, fetch, out_dir)
+    token = uuid.uuid4().hex
+    typed = prepare_responses(spark, responses, f"{out_dir}/_parsed/{token}")
+    rows = payloads.normalize_typed(typed).select(*schemas.DAILY_COLUMNS, "pos")
+    run_concurrently(
+        lambda: partitioned_table.merge_into(spark, table_path, rows, KEY, [-F.col(SOURCE), "fetched_at", "pos"],
+                                             schemas.DAILY_WEATHER, land=False),
+        *report_steps(spark, typed, None, locations, out_dir))
+    files.delete_own(spark, f"{out_dir}/_parsed/{token}")
+    valid = registry.where("valid").select(F.col("id").alias("location_id"))
+    missing = quality.missing_days(read_table(spark, table_path)).join(valid, "location_id", "left_semi")
+    missing.write.parquet(f"{out_dir}/still_missing/{token}")
+    return spark.read.schema(missing.schema).parquet(f"{out_dir}/still_missing/{token}")
+
+
+# A table that responses and update rows are loaded into at once also keeps each row's response.
+SHARED_DAILY = T.StructType([*schemas.GUARDED_DAILY.fields, T.StructField("response_id", T.LongType())])
+
+
+def load_together(spark: SparkSession, responses: DataFrame, updates: DataFrame, locations: DataFrame,
+                  table_path: str, out_dir: str) -> None:
+    """Load landed responses and update rows into one table at the same time.
+
+    The newest fetch of a key wins; at equal times a response beats an update
+    row, which beats a stored row. That ranking is kept in the table, so the
+    result does not depend on which load commits first. Each waits for the other.
+    """
+    def merge(rows: DataFrame, rank: int) -> None:
+        ranked = rows.withColumn("ingested", F.lit(rank)).select(*SHARED_DAILY.fieldNames())
+        partitioned_table.merge_into(spark, table_path, ranked, KEY, [*schemas.GUARDED_ORDER, "response_id"],
+                                     SHARED_DAILY, land=False)
+
+    def load_responses() -> None:
+        parsed = f"{out_dir}/_parsed/{uuid.uuid4().hex}"
+        typed = prepare_responses(spark, responses, parsed)
+        run_concurrently(lambda: merge(payloads.normalize_typed(typed), 2),
+                         *report_steps(spark, typed, None, locations, out_dir))
+        files.delete_own(spark, parsed)
+
+    def load_updates() -> None:
+        merge(updates.withColumn("year", F.year("date")).withColumn("response_id", F.lit(None).cast("long")), 1)
+
+    run_concurrently(load_responses, load_updates)
+
+
 def upsert_updates(spark: SparkSession, updates: DataFrame, table_path: str,
                    newest_fetch_wins: bool = False, land: bool = True,
                    location_buckets: int | None = None) -> list:

@@ -230,7 +230,7 @@ def failed_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful and failed responses per run."""
-    return status.run_summary(_runs(spark, tables_dir), load_status(spark, tables_dir))
+    return status.run_summary(_runs(spark, tables_dir), payloads.validate(_responses(spark, tables_dir)))
 
 
 def failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,7 +309,7 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- loads, sinks, views
 
 
-def _stored_copy(spark: SparkSession, tables_dir: str, work: str) -> str:
+def stored_copy(spark: SparkSession, tables_dir: str, work: str) -> str:
     """Copy the stored daily table into a year-partitioned table under ``work``."""
     path = f"{work}/daily_weather"
     partitioned_table.create_table(_daily(spark, tables_dir).withColumn("year", F.year("date")), path)
@@ -318,7 +318,7 @@ def _stored_copy(spark: SparkSession, tables_dir: str, work: str) -> str:
 
 def _load(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     work = session.new_work_dir(spark, f"load-{kind}")
-    path = _stored_copy(spark, tables_dir, work)
+    path = stored_copy(spark, tables_dir, work)
     jobs.load_runs(spark, _responses(spark, tables_dir), _runs(spark, tables_dir),
                    _locations(spark, tables_dir), path, work, kind)
     return jobs.read_table(spark, path)
@@ -334,6 +334,15 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load(spark, tables_dir, "refresh")
 
 
+def concurrent_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily table after loading responses and update rows into it at the same time."""
+    work = session.new_work_dir(spark, "concurrent-loads")
+    path = stored_copy(spark, tables_dir, work)
+    jobs.load_together(spark, _responses(spark, tables_dir), _updates(spark, tables_dir),
+                       _locations(spark, tables_dir), path, work)
+    return jobs.read_table(spark, path)
+
+
 def refreshed_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The anomaly view over the table after all refresh runs."""
     return analytics.weather_anomaly(incremental_refresh(spark, tables_dir),
@@ -343,7 +352,7 @@ def refreshed_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All update rows upserted into a year-partitioned copy of the daily table, read back."""
     work = session.new_work_dir(spark, "upsert-sink")
-    path = _stored_copy(spark, tables_dir, work)
+    path = stored_copy(spark, tables_dir, work)
     jobs.upsert_updates(spark, _updates(spark, tables_dir), path, land=False)
     return jobs.read_table(spark, path)
 
@@ -351,8 +360,10 @@ def upsert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed responses written as a table of their own, with body and label."""
     work = session.new_work_dir(spark, "quarantine")
-    typed = jobs.prepare_responses(spark, _responses(spark, tables_dir), f"{work}/responses")
-    status.quarantine(typed).write.parquet(f"{work}/quarantine")
+    # Of valid responses only the outcome is written: filtering before would parse every body twice.
+    outcomes = payloads.typed_payloads(payloads.validate(_responses(spark, tables_dir))).drop("days")
+    outcomes.write.parquet(f"{work}/outcomes")
+    status.quarantine(spark.read.schema(outcomes.schema).parquet(f"{work}/outcomes")).write.parquet(f"{work}/quarantine")
     return spark.read.parquet(f"{work}/quarantine")
 
 
@@ -378,7 +389,7 @@ def _responses_source(tables_dir: str) -> str:
 def streaming_upsert_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily table after streaming every update row into it (newest fetch wins)."""
     work = session.new_work_dir(spark, "stream-updates")
-    path = _stored_copy(spark, tables_dir, work)
+    path = stored_copy(spark, tables_dir, work)
     refresh.stream_updates(spark, _updates_source(tables_dir), path,
                            f"{work}/checkpoint").awaitTermination()
     return jobs.read_table(spark, path)
@@ -400,7 +411,7 @@ def refreshed_moving_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily table after streaming every landed response into it (newest fetch wins)."""
     work = session.new_work_dir(spark, "stream-responses")
-    path = _stored_copy(spark, tables_dir, work)
+    path = stored_copy(spark, tables_dir, work)
     refresh.stream_responses(spark, _responses_source(tables_dir), _locations(spark, tables_dir),
                              f"{work}/load_status", f"{work}/checkpoint", table_path=path,
                              quarantine_path=f"{work}/quarantine").awaitTermination()

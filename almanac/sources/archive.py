@@ -9,7 +9,7 @@ already holds, so late revisions are picked up by the next runs.
 The fetch runs on executors with ``mapInPandas``; the number of partitions
 bounds how many requests run at once. Fetching is a side effect, so
 :func:`land_responses` writes the responses once and every later step reads
-the landed copy: task retries or a second action never re-fetch.
+the landed copy. A task that is retried before that sends its requests again.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Callable, Iterator
+from zoneinfo import ZoneInfo
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +31,7 @@ ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"
 REQUEST_TIMEOUT_SECONDS = 30
 DEFAULT_LOOKBACK_DAYS = 3
 
-Transport = Callable[[str, float], tuple]
+Transport = Callable[..., tuple]
 
 REQUEST_COLUMNS = ("run_id", "location_id", "latitude", "longitude", "start_date", "end_date",
                    "daily", "timezone")
@@ -142,6 +143,21 @@ def file_transport(root: str) -> Transport:
     return answer
 
 
+def replay_transport() -> Transport:
+    """Answer each request with the recorded answer that :func:`fetch` hands over with it.
+
+    An answer is a JSON text with members ``http_status``, ``body`` and ``error``.
+    A request without one fails like a transport error.
+    """
+    def answer(url: str, timeout: float, recorded: str | None) -> tuple:
+        import json
+        if recorded is None:
+            return None, None, "no recorded answer for this request"
+        found = json.loads(recorded)
+        return found.get("http_status"), found.get("body"), found.get("error")
+    return answer
+
+
 http_get = http_transport()
 
 
@@ -151,28 +167,45 @@ _FETCHED = T.StructType([
 
 
 def fetch(requests: DataFrame, transport: Transport | None = None, partitions: int = 8,
-          timeout: float = REQUEST_TIMEOUT_SECONDS, base_url: str = ARCHIVE_URL) -> DataFrame:
+          timeout: float = REQUEST_TIMEOUT_SECONDS, base_url: str = ARCHIVE_URL,
+          threads: int = 4, recorded: str | None = None) -> DataFrame:
     """Send every planned request through ``transport`` on the executors.
 
-    Returns the landed-response schema; ``response_id`` is a stable hash of
-    (run_id, location_id), so a retried task produces the same ids.
+    At most ``partitions`` times ``threads`` requests run at once. ``recorded``
+    names a column that the transport gets as a third argument. Returns the
+    landed-response schema; each attempt at a request has its own ``response_id``.
     """
     transport = transport or http_transport()
-    with_url = requests.select("run_id", "location_id", "start_date", "end_date",
-                               request_url(base_url).alias("url"))
+    columns = ["run_id", "location_id", "start_date", "end_date", request_url(base_url).alias("url")]
+    with_url = requests.select(*columns, *([recorded] if recorded else []))
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for run_id, loc, start, end, url in batch.itertuples(index=False, name=None):
-                status, body, error = transport(url, timeout)
-                out.append((run_id, loc, start, end, pd.Timestamp(dt.datetime.now(dt.timezone.utc)),
-                            status, body, error))
-            yield pd.DataFrame(out, columns=[f.name for f in _FETCHED.fields]).astype(
-                {"http_status": "Int32"})
+        from concurrent.futures import ThreadPoolExecutor
+
+        def send(request: tuple) -> tuple:
+            run_id, loc, start, end, url, *answer = request
+            found = transport(url, timeout, *answer)
+            return run_id, loc, start, end, pd.Timestamp(dt.datetime.now(dt.timezone.utc)), *found
+
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                out = list(pool.map(send, batch.itertuples(index=False, name=None)))
+                yield pd.DataFrame(out, columns=[f.name for f in _FETCHED.fields]).astype(
+                    {"http_status": "Int32"})
 
     fetched = with_url.repartition(partitions).mapInPandas(fetch_batches, _FETCHED)
-    return fetched.select(F.xxhash64("run_id", "location_id").alias("response_id"), "*")
+    return fetched.select(
+        F.xxhash64("run_id", "location_id", "start_date", "fetched_at").alias("response_id"), "*")
+
+
+def refresh_run(spark: SparkSession, as_of: dt.date | None = None,
+                lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """A new refresh run, as a row of the run table; ``as_of`` defaults to the archive's today."""
+    now = dt.datetime.now(dt.timezone.utc)
+    today = now.astimezone(ZoneInfo(schemas.ARCHIVE_TIMEZONE)).date()
+    return spark.createDataFrame(
+        [(int(now.timestamp() * 1e6), "refresh", as_of or today, now, lookback_days, None, None, "manual")],
+        schemas.FETCH_RUNS)
 
 
 def land_responses(responses: DataFrame, path: str) -> None:

@@ -8,7 +8,8 @@ import urllib.parse
 
 from almanac import schemas
 from almanac.operators import payloads
-from almanac.sources import archive
+from almanac.plans import jobs
+from almanac.sources import archive, partitioned_table
 
 
 def stub_transport(url: str, timeout: float) -> tuple:
@@ -84,3 +85,24 @@ def test_request_url_encodes_every_parameter(spark):
 def test_transport_errors_become_rows():
     status, body, error = archive.http_get("not-a-url", 1)
     assert status is None and body is None and error.startswith("ValueError")
+
+
+def test_refresh_goes_on_past_a_failure_and_keeps_a_second_attempt(spark, tmp_path):
+    # Places and days are made up for the test; odd latitudes fail at first.
+    locations = spark.createDataFrame([(1, "A", "X", 2.0, 10.0), (2, "B", "X", 3.0, 11.0)], schemas.LOCATIONS)
+    table, out = str(tmp_path / "daily"), str(tmp_path / "reports")
+    partitioned_table.create_table(spark.createDataFrame([], schemas.DAILY_WEATHER), table)
+
+    def refresh(day: int, transport) -> tuple:
+        summary = jobs.fetch_and_refresh(spark, locations, table, out, dt.date(2024, 3, day),
+                                         fetch=lambda requests: archive.fetch(requests, transport))
+        return tuple(summary.select("succeeded", "failed", "ok").first())
+
+    def days() -> set:
+        return {(r["location_id"], r["date"].isoformat()) for r in jobs.read_table(spark, table).collect()}
+
+    assert refresh(4, stub_transport) == (1, 1, False)
+    assert days() == {(1, f"2024-03-0{d}") for d in (1, 2, 3)}
+    assert refresh(5, lambda url, timeout: stub_transport(url.replace("latitude=3.0", "latitude=4.0"), timeout)) == (
+        2, 0, True)
+    assert days() == {(1, f"2024-03-0{d}") for d in (1, 2, 3, 4)} | {(2, f"2024-03-0{d}") for d in (2, 3, 4)}

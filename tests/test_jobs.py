@@ -276,6 +276,30 @@ def test_streaming_refresh_matches_python(spark):
     assert _naive(_rows(Q.streaming_refresh(spark, folder))) == _naive(_guarded_replay(folder))
 
 
+def test_concurrent_loads_match_python(spark):
+    folder = data_dir("odd")
+    table = {}
+    rows = [((r["fetched_at"], 0), r) for r in tables.read_daily(spark, folder).collect()]
+    rows += [((r["fetched_at"], 1, r["pos"]), r) for r in tables.read_updates(spark, folder).collect()]
+    rows += [((r["fetched_at"], 2, r["pos"], r["response_id"]), r) for r in Q.normalize_daily(spark, folder).collect()]
+    for rank, r in rows:
+        key = r["location_id"], r["date"]
+        if key not in table or rank > table[key][0]:
+            table[key] = rank, (*key, *[r[m] for m in schemas.MEASURES], r["fetched_at"], r["date"].year)
+    assert {tuple(r) for r in Q.concurrent_loads(spark, folder).collect()} == {row for _, row in table.values()}
+
+
+def test_quarantine_holds_each_failed_response_unchanged(spark):
+    folder = data_dir("odd")
+    landed = {r["response_id"]: r for r in pq.read_table(f"{folder}/api_responses.parquet").to_pylist()}
+    failed = {i: brute.classify(r["http_status"], r["body"])[:2] for i, r in landed.items()}
+    got = Q.quarantine_responses(spark, folder).collect()
+    assert {r["response_id"]: (r["error_class"], r["reason"]) for r in got} == {
+        i: why for i, why in failed.items() if why[0] is not None}
+    assert len(got) == len({r["response_id"] for r in got})
+    assert all(r["body"] == landed[r["response_id"]]["body"] for r in got)
+
+
 def test_response_stream_restart_with_late_files(spark):
     folder = data_dir("odd")
     work = tempfile.mkdtemp(prefix="almanac-rstream-")
