@@ -1,8 +1,8 @@
-"""Exact text deduplication through a minimal perfect hash of repeated digests.
+"""Exact text deduplication through a minimal perfect hash of known digests.
 
-The texts' digests that occur more than once are the history. A minimal perfect
-hash gives each of them a slot of its own, and no slot stays empty. A slot holds
-the full digest and where the text's winner is. A document looks up its slot and
+Part of the documents are the history. A minimal perfect hash gives each distinct
+digest of their texts a slot of its own, and no slot stays empty. A slot holds the
+full digest and where the text's winner is. Every document looks up its slot and
 compares all 32 bytes: on a match it is a copy of the slot's text; otherwise its
 text isn't in the history and it is grouped with the other nonmembers.
 
@@ -29,26 +29,28 @@ SHARD_BUCKETS = 20_000
 PRIME = 2_147_483_629
 
 INDEX_SCHEMA = ("shard long, bucket long, seed long, digests long, slot long, "
-                "digest binary, keep_id long, group_size long")
+                "digest binary, best struct<length: int, negated: long>, copies long")
 
 
-def digest_keys(documents: DataFrame) -> DataFrame:
-    """Per document its id, the digest of its text without white space, and its length.
+def digest_keys(documents: DataFrame, historic: Column) -> DataFrame:
+    """Per document its id, the digest of its text without white space, its length and ``historic``.
 
-    A null text counts as empty. Only ``doc_id`` and ``text`` are read.
+    A null text counts as empty. Only ``doc_id``, ``text`` and what ``historic`` names are read.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     return documents.select(
         "doc_id",
         F.unhex(F.sha2(F.translate(text, " \t\n\x0b\x0c\r", ""), 256)).alias("digest"),
-        F.char_length(text).alias("length"))
+        F.char_length(text).alias("length"), F.coalesce(historic, F.lit(False)).alias("historic"))
 
 
-def winners(keys: DataFrame) -> DataFrame:
-    """Per digest the document that stays (longest text, then smallest id) and the group's size."""
-    best = F.max(F.struct("length", (-F.col("doc_id")).alias("negated")))
-    return keys.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size")).select(
-        "digest", (-F.col("best.negated")).alias("keep_id"), "group_size")
+def winners(keys: DataFrame, *text: str) -> DataFrame:
+    """Per text, which the columns ``text`` identify, its ``best`` document and number of ``copies``.
+
+    The longest original text is best, then the smallest id, which is held negated.
+    """
+    best = F.max(F.struct("length", (-F.col("doc_id").cast("long")).alias("negated")))
+    return keys.groupBy(*text).agg(best.alias("best"), F.count("*").alias("copies"))
 
 
 def _word(position: int) -> Column:
@@ -95,11 +97,11 @@ def place_shard(shard: pd.DataFrame) -> pd.DataFrame:
         slots[rows[0]] = next(free)
         seeds[rows[0]] = -slots[rows[0]] - 1
     return shard.assign(seed=seeds, slot=slots, digests=n)[
-        ["shard", "bucket", "seed", "digests", "slot", "digest", "keep_id", "group_size"]]
+        ["shard", "bucket", "seed", "digests", "slot", "digest", "best", "copies"]]
 
 
 def build_index(spark: SparkSession, history: DataFrame) -> tuple[DataFrame, int]:
-    """The hash of ``history`` (distinct ``digest``, ``keep_id``, ``group_size``) and its shard count."""
+    """The hash of ``history`` (``winners`` by digest) and its shard count."""
     history = written(spark, history, "history")
     shards = max(1, math.ceil(history.count() / SHARD_DIGESTS))
     placed = _addressed(history, shards).groupBy("shard").applyInPandas(place_shard, INDEX_SCHEMA)
@@ -107,36 +109,47 @@ def build_index(spark: SparkSession, history: DataFrame) -> tuple[DataFrame, int
 
 
 def look_up(keys: DataFrame, index: DataFrame, shards: int) -> DataFrame:
-    """Add ``keep_id`` and ``group_size`` from the slot of each key's digest, null for nonmembers."""
+    """Add the ``shard`` and ``slot`` that hold each key's digest; ``slot`` is null for nonmembers."""
     seeds = index.select("shard", "bucket", "seed", "digests").distinct()
-    slots = index.select("shard", "slot", F.col("digest").alias("held"), "keep_id", "group_size")
+    held = index.select("shard", "slot", F.col("digest").alias("held"))
     slot = F.when(F.col("seed") < 0, -F.col("seed") - 1).otherwise(
         slot_of(F.col("x"), F.col("y"), F.col("z"), F.col("seed"), F.col("digests")))
-    member = F.col("held") == F.col("digest")
     return (_addressed(keys, shards).join(seeds, ["shard", "bucket"], "left")
-            .withColumn("slot", slot).join(slots, ["shard", "slot"], "left")
-            .select("doc_id", "digest", "length",
-                    F.when(member, F.col("keep_id")).alias("keep_id"),
-                    F.when(member, F.col("group_size")).alias("group_size")))
+            .withColumn("slot", slot).join(held, ["shard", "slot"], "left")
+            .select(*keys.columns, "shard", F.when(F.col("held") == F.col("digest"), F.col("slot")).alias("slot")))
 
 
-def exact_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def exact_duplicates(spark: SparkSession, documents: DataFrame, historic: Column | None = None) -> DataFrame:
     """Group documents whose texts are equal without white space.
 
+    ``historic`` marks the documents whose texts are known beforehand, such as
+    those of earlier crawls. It decides which texts are hashed, never the
+    result. By default half of the ids, picked by their hash, are the history.
+
     Returns one row per row of ``documents``: ``doc_id``, ``keep_id`` (the
     document that stays: the longest original text, then the smallest id),
     ``group_size``, ``kept`` and ``text_sha256``. A null text counts as empty,
     and empty texts equal each other. Rows that repeat a ``doc_id`` with the
     same text count in ``group_size`` and get the same answer. An empty table
-    gives no rows. Columns other than ``doc_id`` and ``text`` are ignored.
+    gives no rows. Columns other than ``doc_id``, ``text`` and those that
+    ``historic`` names are ignored.
     """
-    keys = written(spark, digest_keys(documents), "digests")
-    index, shards = build_index(spark, winners(keys).where("group_size > 1"))
+    if historic is None:
+        historic = F.xxhash64("doc_id") % 2 == 0
+    keys = written(spark, digest_keys(documents, historic), "digests")
+    index, shards = build_index(spark, winners(keys.where("historic"), "digest"))
     found = written(spark, look_up(keys, index, shards), "looked-up")
-    members = found.where("group_size is not null")
-    rest = found.where("group_size is null").drop("keep_id", "group_size")
-    grouped = rest.join(winners(rest), "digest").select(members.columns)
-    return members.unionByName(grouped).select(
-        "doc_id", "keep_id", "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+    members, others = found.where("slot is not null"), found.where("slot is null")
+    # The slots' winners already speak for the history; later copies may beat them.
+    later = winners(members.where("not historic"), "shard", "slot").select(
+        "shard", "slot", F.col("best").alias("later_best"), F.col("copies").alias("later_copies"))
+    slots = index.join(later, ["shard", "slot"], "left").select(
+        "shard", "slot", F.greatest("best", "later_best").alias("best"),
+        (F.col("copies") + F.coalesce("later_copies", F.lit(0))).alias("copies"))
+    answer = ["doc_id", "digest", "best", "copies"]
+    grouped = members.join(slots, ["shard", "slot"]).select(answer).union(
+        others.join(winners(others, "digest"), "digest").select(answer))
+    keep_id = -F.col("best.negated")
+    return grouped.select(
+        "doc_id", keep_id.alias("keep_id"), F.col("copies").alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))

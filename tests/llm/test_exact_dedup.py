@@ -2,6 +2,8 @@ import hashlib
 import re
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from almanac.llm import exact_dedup
 from tests.llm.odd_rows import SCHEMA, documents
@@ -19,9 +21,11 @@ def grouped(rows):
     return want
 
 
-def test_groups_equal_plain_python(spark):
+@pytest.mark.parametrize("historic", [None, "doc_id < 1008", "false", "true", "null"])
+def test_groups_equal_plain_python(spark, historic):
     rows = documents() + [(2000 + i, "hot copy" + " " * (i % 3), "en", "s0", 1, None) for i in range(300)]
-    found = exact_dedup.exact_duplicates(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    found = exact_dedup.exact_duplicates(spark, spark.createDataFrame(rows, SCHEMA),
+                                         historic and F.expr(historic).cast("boolean")).collect()
     assert {r[0]: tuple(r[1:]) for r in found} == grouped(rows)
     assert len(found) == len(rows)
 
@@ -38,7 +42,7 @@ def test_hash_is_minimal_and_perfect():
     digests = [hashlib.sha256(str(i).encode()).digest() for i in range(n)]
     numbers = [[int.from_bytes(d[4 * k:4 * k + 4], "big") % exact_dedup.PRIME for k in range(5)] for d in digests]
     shard = pd.DataFrame(numbers, columns=["shard", "bucket", "x", "y", "z"]).assign(
-        shard=0, digest=digests, keep_id=range(n), group_size=2)
+        shard=0, digest=digests, best=None, copies=2)
     shard["bucket"] %= 1000
     placed = exact_dedup.place_shard(shard)
     assert sorted(placed.slot) == list(range(n))
@@ -48,8 +52,9 @@ def test_hash_is_minimal_and_perfect():
 
 
 def test_nonmembers_are_not_found(spark):
-    keys = exact_dedup.digest_keys(spark.createDataFrame(documents(), SCHEMA))
-    history = exact_dedup.winners(keys.where("doc_id < 50"))
+    keys = exact_dedup.digest_keys(spark.createDataFrame(documents(), SCHEMA), F.col("doc_id") < 50)
+    history = exact_dedup.winners(keys.where("historic"), "digest")
     found = exact_dedup.look_up(keys, *exact_dedup.build_index(spark, history)).collect()
     known = {r.digest for r in history.collect()}
-    assert all((r.keep_id is not None) == (r.digest in known) for r in found)
+    assert len(found) == keys.count()
+    assert all((r.slot is not None) == (r.digest in known) for r in found)
