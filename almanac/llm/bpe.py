@@ -22,13 +22,15 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.llm.batches import cut
+
 #: Pieces that are encoded on their own; what lies between them is dropped.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 #: Stands for the vocabulary's word-end mark inside this module.
 END = "\n"
 #: Encoded runs, and pieces, that a worker remembers before it starts afresh.
 REMEMBERED = 1 << 18
-#: Documents whose tokens and text are held at once.
+#: Documents whose tokens and text are held at once; fewer if they are long.
 TOGETHER = 500
 #: Tokens decoded at once.
 RUN_TOKENS = 1 << 18
@@ -218,7 +220,7 @@ def _encoded(spark: SparkSession, documents: DataFrame, tokenizer_json: str, dig
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hashlib.sha256(shared.value.encode()).hexdigest()
         bpe = _loaded.get(key) or _loaded.setdefault(key, WordBpe(shared.value))
-        for batch in (b.slice(i, TOGETHER) for b in batches for i in range(0, len(b), TOGETHER)):
+        for batch in cut(batches, 1, TOGETHER):
             counts, ids, decoded = [], [], []
             for text in batch.column(1):
                 tokens = bpe.encode(text.as_py() or "")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm import recurrent
+from almanac.llm.batches import cut
 from almanac.llm.scratch import written
 
 #: Buckets for tokens outside the network's vocabulary.
@@ -34,7 +35,7 @@ COUNTED = 400_000
 PASSES, SHARE, LEARNER_TOKENS = 3, 0.02, 200_000
 #: Longer documents are cut into pieces of so many tokens for training only.
 PIECE = 512
-#: Documents scored together, which bounds a task's memory.
+#: Documents scored together; fewer if they are long.
 TOGETHER = 4096
 #: What follows a document's last word.
 END = b""
@@ -162,7 +163,7 @@ def _score(spark: SparkSession, documents: DataFrame, held_out: str, vocabulary:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, frequent_words = shared.value
-        for batch in (b.slice(i, TOGETHER) for b in batches for i in range(0, len(b), TOGETHER)):
+        for batch in cut(batches, 2, TOGETHER):
             numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
             parts = [np.fromiter(map(numbers.__getitem__, tokens_of(t.as_py())), np.int32)
                      for t in batch.column(2)]
