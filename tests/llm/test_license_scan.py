@@ -1,7 +1,8 @@
 import re
+import textwrap
 
 from almanac.llm.license_scan import scan_licenses
-from almanac.llm.license_templates import MIT, TEMPLATES
+from almanac.llm.license_templates import GPL_NOTICE, MIT, TEMPLATES
 from tests.llm.odd_rows import SCHEMA, documents
 
 
@@ -30,6 +31,21 @@ def test_matches_equal_all_comparisons(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_notices_within_longer_texts(spark):
+    prose = " ".join(f"word{i} and" for i in range(400))
+    wrapped = "\n".join(textwrap.wrap(" ".join(GPL_NOTICE.split()), 50))
+    commented = "\n".join(f" * {line}" for line in textwrap.wrap(" ".join(MIT.split()), 60))
+    added = [f"{prose}\n{wrapped}\n{prose}", f"/*\n{commented}\n */\n{prose}",
+             "It is a small tool. Released under the MIT License. It runs anywhere.",
+             f"{prose} {' '.join(MIT.split())} {prose}. Licensed under CC BY 4.0. {prose}", prose,
+             f"{prose}\n{commented.replace('free of charge', 'gratis')}\n{prose}\n\n{wrapped}"]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(added)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.license) for r in found) == [
+        (0, 2, "GPL-3.0"), (1, 2, "MIT"), (2, 1, "MIT"), (3, 1, "CC-BY-4.0"), (3, 1, "MIT"),
+        (5, 2, "MIT"), (5, 4 + commented.count("\n") + 1, "GPL-3.0")]
+    assert all(r.dice == 1 for r in found if r.doc_id < 5)
+
+
 def test_plan_has_no_python_and_no_shuffle(spark):
     plan = scan_licenses(spark.createDataFrame(documents(5), SCHEMA))._jdf.queryExecution().toString()
     assert "Exchange" not in plan and "Python" not in plan.replace("PythonRDD", "")
