@@ -1,8 +1,12 @@
-"""Licence notices and short licence texts, by the licence's SPDX identifier.
+"""Licence notices and full licence texts, by the licence's SPDX identifier.
 
-Only the words count, so line breaks, case and punctuation may differ.
+Only the words count, so line breaks, case and punctuation may differ. Longer
+texts are in the folder ``licenses``, each named by its identifier.
 """
 
+import re
+from pathlib import Path
+
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -37,14 +41,39 @@ WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License
 language governing permissions and limitations under the License.
 """
 
-GPL_NOTICE = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the
-License, or (at your option) any later version. This program is distributed in the hope that it will
+GNU_NOTICE = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{name} as published by the Free Software Foundation, either version {version} of the
+License, or (at your option) any later version. This {work} is distributed in the hope that it will
 be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS
-FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
+FOR A PARTICULAR PURPOSE. See the GNU {name} for more details.
 """
 
+GPL_NOTICE = GNU_NOTICE.format(work="program", name="General Public License", version="3")
+
+GFDL_NOTICE = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+Documentation License, Version {version} or any later version published by the Free Software Foundation;
+with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts.
+"""
+
+MPL_NOTICE = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+
+MPL_1_NOTICE = """
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+may not use this file except in compliance with the License. You may obtain a copy of the License at
+http://www.mozilla.org/MPL/ Software distributed under the License is distributed on an "AS IS" basis,
+WITHOUT WARRANTY OF ANY KIND, either express or implied. See the License for the specific language
+governing rights and limitations under the License.
+"""
+
+FULL_TEXTS = {path.stem: path.read_text("utf-8") for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+# The same text but for its third clause.
+FULL_TEXTS["BSD-2-Clause"] = re.sub(r"3\. Neither.*?permission\.", "", FULL_TEXTS["BSD-3-Clause"], flags=re.DOTALL)
+
 #: (licence, text); a licence may have several texts.
 TEMPLATES = (
     ("MIT", MIT),
@@ -68,4 +97,15 @@ TEMPLATES = (
     ("CC-BY-NC-4.0",
      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
+    ("MPL-2.0", MPL_NOTICE),
+    ("MPL-1.1", MPL_1_NOTICE),
+    *((f"GFDL-{v}", GFDL_NOTICE.format(version=v)) for v in ("1.2", "1.3")),
+    *((license, GNU_NOTICE.format(work=work, name=name, version=version)) for license, work, name, version in (
+        ("GPL-1.0", "program", "General Public License", "1"),
+        ("GPL-2.0", "program", "General Public License", "2"),
+        ("LGPL-2.0", "library", "Library General Public License", "2"),
+        ("LGPL-2.1", "library", "Lesser General Public License", "2.1"),
+        ("LGPL-3.0", "library", "Lesser General Public License", "3"),
+        ("AGPL-3.0", "program", "Affero General Public License", "3"))),
+    *FULL_TEXTS.items(),
 )

@@ -1,11 +1,13 @@
+import functools
 import re
 import textwrap
 
 from almanac.llm.license_scan import scan_licenses
-from almanac.llm.license_templates import GPL_NOTICE, MIT, TEMPLATES
+from almanac.llm.license_templates import FULL_TEXTS, GPL_NOTICE, MIT, TEMPLATES
 from tests.llm.odd_rows import SCHEMA, documents
 
 
+@functools.cache
 def bigrams(text):
     words = re.findall(r"[^\W_]+", text.lower())
     return set(zip(words, words[1:]))
@@ -46,6 +48,18 @@ def test_notices_within_longer_texts(spark):
     assert all(r.dice == 1 for r in found if r.doc_id < 5)
 
 
+def test_full_texts_alone_and_within_longer_texts(spark):
+    prose = " ".join(f"word{i} and" for i in range(5000))
+    rows = [(name, text) for name, text in FULL_TEXTS.items()]
+    rows += [(f"{name} within", f"{prose}\n{text}\n{prose}") for name, text in rows]
+    numbered = [(i, text) for i, (_, text) in enumerate(rows)]
+    found = {(r.doc_id, r.line > 0, r.license)
+             for r in scan_licenses(spark.createDataFrame(numbered, "doc_id long, text string")).collect()}
+    assert len(FULL_TEXTS) >= 15
+    for i, (name, _) in enumerate(rows):
+        assert (i, name.endswith("within"), name.split()[0]) in found, name
+
+
 def test_plan_has_no_python_and_no_shuffle(spark):
     plan = scan_licenses(spark.createDataFrame(documents(5), SCHEMA))._jdf.queryExecution().toString()
     assert "Exchange" not in plan and "Python" not in plan.replace("PythonRDD", "")
