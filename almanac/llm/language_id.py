@@ -2,7 +2,8 @@
 
 A text is a vector of hashed letter trigrams, weighted by TF-IDF and normalised.
 Each language's training texts are clustered; a text gets the language of the
-centroid with the highest cosine, and is rejected if even that is too far away.
+centroid with the highest cosine, and is rejected if that is hardly higher than
+trigrams that only share slots by chance would give.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ UNDETERMINED = "und"
 DIMENSIONS = 4096
 #: Characters whose trigrams are counted at once.
 CHUNK = 1 << 20
+#: A known language's cosine is at least so many times the one that shared slots alone would give.
+ABOVE_CHANCE = 1.5
 _LETTER = regex.compile(r"\p{L}")
 #: ASCII characters other than letters count as a space.
 _FOLDED = np.array([c if chr(c).isalpha() else 32 for c in range(128)], np.uint32)
@@ -104,30 +107,38 @@ def identify_languages(spark: SparkSession, documents: DataFrame, model: Centroi
 
     Returns ``doc_id``, ``lang_pred`` (the nearest centroid's language), ``score``
     (the cosine, 0 to 1) and ``rejected``: whether the cosine is below
-    ``nearest_allowed``. A null text or one without a letter is ``und``, scores 0
-    and is rejected, as is everything when nothing was learnt. Repeated rows get
-    the same answer; an empty table gives no rows. Columns other than ``doc_id``
-    and ``text`` are ignored.
+    ``nearest_allowed`` or ``ABOVE_CHANCE`` times the one expected by chance. The
+    latter grows with the slots a text fills, so that long texts in an unknown
+    language are rejected too. A null text or one without a letter is ``und``,
+    scores 0 and is rejected, as is everything when nothing was learnt. Repeated
+    rows get the same answer; an empty table gives no rows. Columns other than
+    ``doc_id`` and ``text`` are ignored.
     """
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf, vectors, languages = shared.value
+        # The mean cosine if a text's weights were dealt to random slots is its sum times this.
+        by_chance = vectors.sum(axis=1) / DIMENSIONS
         for batch in batches:
-            found, scores = [], []
+            found, scores, rejected = [], [], []
             for text in batch.column(1):
                 text = text.as_py()
                 if not text or not languages or not _LETTER.search(text):
                     found.append(UNDETERMINED)
                     scores.append(0.0)
+                    rejected.append(True)
                     continue
-                cosines = vectors @ _weighted(trigram_counts(text)[None], idf)[0]
+                weights = _weighted(trigram_counts(text)[None], idf)[0]
+                cosines = vectors @ weights
                 best = int(cosines.argmax())
                 found.append(languages[best])
                 scores.append(min(1.0, max(0.0, float(cosines[best]))))
+                least = max(nearest_allowed, ABOVE_CHANCE * weights.sum() * by_chance[best])
+                rejected.append(bool(cosines[best] < least))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64()),
-                 pa.array([s < nearest_allowed for s in scores], pa.bool_())],
+                 pa.array(rejected, pa.bool_())],
                 ["doc_id", "lang_pred", "score", "rejected"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(

@@ -1,3 +1,5 @@
+import random
+
 from almanac.llm import language_id
 from tests.llm.odd_rows import SCHEMA, documents
 
@@ -24,6 +26,18 @@ def test_far_texts_are_rejected(spark):
     assert language_id.identify_languages(spark, greek, language_id.learn_languages(df)).first().rejected
 
 
+def test_texts_of_any_length_in_unknown_languages_are_rejected(spark):
+    rng = random.Random(4)
+    df = spark.createDataFrame(documents(200), SCHEMA)
+    letters = ["αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщ", "abcdefghijklmnopqrstuvwxyz"]
+    # Words made up of random letters.
+    texts = [" ".join("".join(rng.choices(own, k=rng.randrange(2, 10))) for _ in range(words))
+             for own in letters for words in (50, 500, 5000)]
+    unknown = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = language_id.identify_languages(spark, unknown, language_id.learn_languages(df)).collect()
+    assert len(found) == 9 and all(r.rejected for r in found)
+
+
 def test_nothing_learnt_and_empty_table(spark):
     df = spark.createDataFrame(documents(5), SCHEMA)
     model = language_id.learn_languages(df.limit(0))
