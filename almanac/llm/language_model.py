@@ -2,8 +2,8 @@
 
 Frequent tokens are predicted by a recurrent network. All others fall into
 buckets by their last letters: the network predicts the bucket, and the token's
-count in the whole corpus its share of the bucket. Token counts and the network's
-training text both grow with the corpus.
+count in the whole corpus its share of the bucket. The network reads every
+training document once.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ BUCKETS = 32
 FREQUENT = 1 << 20
 #: Distinct tokens counted in a task before the counts are passed on.
 COUNTED = 400_000
-#: Training passes, the share of the corpus each reads, and the tokens per learner.
-PASSES, SHARE, LEARNER_TOKENS = 3, 0.02, 200_000
+#: Parts of the corpus that are read one after another, and about the tokens per learner.
+PARTS, LEARNER_TOKENS = 3, 500_000
 #: Longer documents are cut into pieces of so many tokens for training only.
 PIECE = 512
 #: Documents scored together; fewer if they are long.
@@ -116,20 +116,23 @@ def build_vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray, int, in
     return vocabulary._replace(end=int(vocabulary.look_up([END])[3][0])), id_counts, total, distinct
 
 
+def training_parts(documents: DataFrame) -> list[DataFrame]:
+    """Texts dealt into parts by their ids: each document is in exactly one."""
+    part = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(PARTS))
+    return [documents.where(part == k).select("text") for k in range(PARTS)]
+
+
 def learn(spark: SparkSession, documents: DataFrame, vocabulary: Vocabulary, id_counts: np.ndarray,
           total: int) -> recurrent.Params:
-    """Train the network on a share of the corpus in each pass.
+    """Train the network on every document once.
 
-    The share is dealt to learners of equal work, whose number grows with the
-    corpus. They start from the same model, and the next pass starts from the
-    mean of theirs.
+    Each part of the corpus is dealt to learners of equal work, whose number grows
+    with the corpus. They start from the same model, and the next part's start
+    from the mean of theirs.
     """
     model = recurrent.new_model(id_counts)
-    learners = max(1, math.ceil(total * SHARE / LEARNER_TOKENS))
-    spread = 1 << 30
-    width = int(spread * min(1 / PASSES, learners * LEARNER_TOKENS / max(1, total)))
-    place = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(spread))
-    for k in range(PASSES):
+    learners = max(1, math.ceil(total / PARTS / LEARNER_TOKENS))
+    for part in training_parts(documents):
         shared = spark.sparkContext.broadcast((model, vocabulary))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -146,7 +149,6 @@ def learn(spark: SparkSession, documents: DataFrame, vocabulary: Vocabulary, id_
                     [pa.array([sum(map(len, pieces))], pa.int64()),
                      pa.array([recurrent.flattened(learnt)], pa.list_(pa.float32()))], ["tokens", "values"])
 
-        part = documents.where((place >= k * width) & (place < (k + 1) * width)).select("text")
         learnt = part.repartition(learners).mapInArrow(run, "tokens long, values array<float>")
         mean = (learnt.select("tokens", F.posexplode("values").alias("place", "value")).groupBy("place")
                 .agg((F.sum(F.col("value") * F.col("tokens")) / F.sum("tokens")).alias("value"))

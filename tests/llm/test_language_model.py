@@ -26,6 +26,13 @@ def test_scores(spark, monkeypatch):
     assert sum(r.score for r in held_out) > 0.95 * sum(r.base_score for r in held_out)
 
 
+def test_the_network_reads_every_document_once(spark):
+    df = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    repeated = df.union(df.limit(1)).union(df.limit(1).select(F.lit(None).cast("long"), F.lit("no id")))
+    read = Counter(r.text for part in language_model.training_parts(repeated) for r in part.collect())
+    assert read == Counter(r.text for r in repeated.collect())
+
+
 def test_nothing_learnt_and_empty_table(spark):
     df = spark.createDataFrame(documents(5), SCHEMA).withColumn("held_out", F.lit(True))
     assert all(r.base_score == 0 and r.n_known == 0 and math.isfinite(r.score)
