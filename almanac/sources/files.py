@@ -1,6 +1,6 @@
 """Small file operations on the cluster file system (HDFS, object stores, local).
 
-Used for the commit markers and the writer lock of
+Used for the stages and the writer lock of
 :mod:`almanac.sources.partitioned_table`; data itself is always read and
 written with Spark.
 """
@@ -16,11 +16,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
     """Create ``path`` holding ``text`` unless it exists; True when this call created it."""
     fs, p = _fs(spark, path)
@@ -35,34 +30,13 @@ def create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small marker file."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
+def rename(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Rename a file; False when it has another name by now, as when someone else was first."""
     fs, p = _fs(spark, path)
-    stream = fs.open(p)
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return line or ""
-    finally:
-        stream.close()
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+        return bool(fs.rename(p, _fs(spark, new_path)[1]))
+    except Exception:
+        return False
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:

@@ -6,16 +6,21 @@ and rewritten with dynamic partition overwrite; other years keep their files.
 
 Dynamic overwrite replaces a partition by deleting and then moving files, so
 a crash in between could lose rows. The merged partitions are therefore
-first written completely to ``_staging/<token>`` (Spark's ``_SUCCESS`` marks
-the stage complete) and copied into the table from there. A stage that has
-``_SUCCESS`` but no ``_COMMITTED`` marker was interrupted during its commit
-and is replayed before any new merge; replaying is harmless because the
-stage holds the final rows of its partitions. Folders starting with ``_``
-are ignored by Parquet readers, so stages and markers never show up as data.
+first written completely to ``_staging/<token>`` and copied into the table from
+there. While that happens, the writer lock names the stage. A writer that takes
+over a lock with such a name finishes the copy before anything else, which is
+harmless because the stage holds the final rows of its partitions. Stages that
+no lock names never began to be copied and are left alone. Folders starting
+with ``_`` are ignored by Parquet readers, so stages never show up as data.
 
 One writer at a time: a merge holds the table's
 :class:`almanac.sources.writer_lock.WriterLock` while it runs. Another writer
-waits, and follows a crashed one within a minute.
+waits, and follows a crashed one within a minute. A writer that was suspended
+and overtaken is refused before it copies anything.
+
+One case remains open. If a writer's process is suspended for longer than the
+lease *during* the copy, and others commit before it wakes, then the end of its
+copy replaces their rows in the partitions it touched. Run those loads again.
 """
 
 from __future__ import annotations
@@ -28,7 +33,7 @@ from pyspark.sql import types as T
 
 from almanac.operators.merge import INCOMING, SOURCE, STORED, keep_greatest
 from almanac.sources import files
-from almanac.sources.writer_lock import LEASE_SECONDS, WAIT_SECONDS, WriterLock
+from almanac.sources.writer_lock import LEASE_SECONDS, NO_STAGE, WAIT_SECONDS, WriterLock
 
 STAGING = "_staging"
 INCOMING_DIR = "_incoming"
@@ -78,23 +83,10 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*schema.fieldNames())
 
 
-def _commit(spark: SparkSession, path: str, stage: str, partition_by: Partitioning) -> None:
-    staged = spark.read.parquet(stage)  # with its own columns, whoever replays it
+def _copy(spark: SparkSession, path: str, stage: str, partition_by: Partitioning) -> None:
+    staged = spark.read.parquet(f"{path}/{STAGING}/{stage}")  # with its own columns, whoever finishes it
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*_parts(partition_by)).parquet(path))
-    files.write_text(spark, f"{stage}/_COMMITTED", "")
-
-
-def replay_interrupted(spark: SparkSession, path: str,
-                       partition_by: Partitioning = "year") -> list[str]:
-    """Finish commits whose stage is complete but not marked committed."""
-    done = []
-    for name in files.list_dirs(spark, f"{path}/{STAGING}"):
-        stage = f"{path}/{STAGING}/{name}"
-        if files.exists(spark, f"{stage}/_SUCCESS") and not files.exists(spark, f"{stage}/_COMMITTED"):
-            _commit(spark, path, stage, partition_by)
-            done.append(name)
-    return done
 
 
 def _as_candidates(stored: DataFrame, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -156,18 +148,23 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, key: Sequenc
     stopped renewing its lock for ``lease_seconds`` counts as crashed.
     """
     with WriterLock(spark, path, lease_seconds, wait_seconds) as lock:
+        if lock.stage != NO_STAGE:  # the writer before this one stopped while it copied
+            _copy(spark, path, lock.stage, partition_by)
+            lock.copied()
         landed = f"{path}/{INCOMING_DIR}/{lock.token}" if land else None
+        stage = f"{path}/{STAGING}/{lock.token}"
         try:
-            return _merge_locked(spark, path, incoming, key, order, schema, partition_by, lock, landed)
+            return _merge_locked(spark, path, incoming, key, order, schema, partition_by, lock, landed, stage)
         finally:
             if landed:
                 files.delete_own(spark, landed)
+            if lock.stage != lock.token:  # else the copy stopped halfway, and the next writer needs the stage
+                files.delete_own(spark, stage)
 
 
 def _merge_locked(spark: SparkSession, path: str, incoming: DataFrame, key: Sequence[str],
                   order: Sequence[str | Column], schema: T.StructType, partition_by: Partitioning,
-                  lock: WriterLock, landed: str | None) -> list:
-    replay_interrupted(spark, path, partition_by)
+                  lock: WriterLock, landed: str | None, stage: str) -> list:
     columns = schema.fieldNames()
     new = incoming.withColumn(SOURCE, F.lit(INCOMING))
     if landed:
@@ -182,9 +179,8 @@ def _merge_locked(spark: SparkSession, path: str, incoming: DataFrame, key: Sequ
     stored = read_partitioned(spark, path, schema, parts, touched)
     merged = _merge_rows(stored, new, key, order, columns,
                          sum(r["count"] for r in per_partition))
-    stage = f"{path}/{STAGING}/{lock.token}"
     merged.select(*columns).write.mode("errorifexists").partitionBy(*parts).parquet(stage)
-    lock.check()
-    _commit(spark, path, stage, partition_by)
-    files.delete_own(spark, stage)
+    lock.copying(lock.token)
+    _copy(spark, path, lock.token, partition_by)
+    lock.copied()
     return [t[0] for t in touched] if len(parts) == 1 else touched

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -115,23 +119,27 @@ def test_upsert_sink_rewrites_only_touched_years(spark):
     assert_same_rows(jobs.read_table(spark, path), duck_for(folder), merge.UPSERT_DAILY_SQL)
 
 
-def test_interrupted_commit_is_replayed(spark):
-    folder = data_dir("odd")
-    work = tempfile.mkdtemp(prefix="almanac-crash-")
-    path = f"{work}/daily"
-    daily = tables.read_daily(spark, folder)
-    partitioned_table.create_table(daily, path)
-    updates = tables.read_updates(spark, folder)
-    merged = merge.upsert(daily, updates)
-    # A complete stage whose commit never ran, as a crash would leave it.
-    merged.write.partitionBy("year").parquet(f"{path}/_staging/000000000000001-crashed")
-    assert partitioned_table.replay_interrupted(spark, path) == [
-        "000000000000001-crashed"]
-    assert_same_rows(jobs.read_table(spark, path), duck_for(folder), merge.UPSERT_DAILY_SQL)
-    assert partitioned_table.replay_interrupted(spark, path) == []
-    # Landed incoming rows left by a failed merge are never taken for a stage.
-    updates.write.parquet(f"{path}/{partitioned_table.INCOMING_DIR}/000000000000002-failed")
-    assert partitioned_table.replay_interrupted(spark, path) == []
+def _daily_row(location_id, temp):
+    return (location_id, dt.date(2024, 5, 1), *[Decimal(temp)] * 6, dt.datetime(2024, 5, 2), 2024)
+
+
+def _small_table(spark):
+    """A table of one row and a function that merges further rows, made up for these tests."""
+    path = f"{tempfile.mkdtemp(prefix='almanac-writers-')}/daily"
+
+    def rows(*wanted):
+        return spark.createDataFrame([_daily_row(*w) for w in wanted], schemas.DAILY_WEATHER)
+
+    def add(*wanted, **options):
+        return partitioned_table.merge_into(spark, path, rows(*wanted), merge.KEY, [merge.SOURCE],
+                                            schemas.DAILY_WEATHER, **options)
+
+    partitioned_table.create_table(rows((1, "10.00")), path)
+    return path, add
+
+
+def _held(spark, path):
+    return {r["location_id"]: str(r["temp_mean"]) for r in jobs.read_table(spark, path).collect()}
 
 
 def test_second_writer_waits_then_gives_up(spark):
@@ -140,32 +148,133 @@ def test_second_writer_waits_then_gives_up(spark):
         with pytest.raises(TableLockedError):
             with WriterLock(spark, path, wait_seconds=3):  # longer than the lease, which is renewed
                 pass
-        first.check()
-    with WriterLock(spark, path, wait_seconds=0):
+        first.copying("stage")
+        first.copied()
+    with WriterLock(spark, path, wait_seconds=0) as second:
+        assert second.number == first.number + 1
         with pytest.raises(TableLockedError):
-            first.check()
-    assert os.listdir(path) == []
+            first.copying("stage")
+
+
+def test_lock_numbers_are_never_used_again(spark):
+    path = tempfile.mkdtemp(prefix="almanac-lock-")
+    numbers = []
+    for _ in range(3):
+        with WriterLock(spark, path) as lock:
+            numbers.append(lock.number)
+    assert numbers == [1, 2, 3]
 
 
-@pytest.mark.parametrize("stopped", ["before staging", "after staging", "during the commit"])
+def test_many_writers_hold_the_lock_one_at_a_time(spark):
+    path = tempfile.mkdtemp(prefix="almanac-lock-")
+    inside, most, numbers = [], [], []
+
+    def write():
+        with WriterLock(spark, path, lease_seconds=0.4) as lock:
+            inside.append(lock.number)
+            time.sleep(0.2)
+            most.append(len(inside))
+            numbers.append(lock.number)
+            inside.remove(lock.number)
+
+    jobs.run_concurrently(*[write] * 12)
+    assert set(most) == {1}
+    assert sorted(numbers) == list(range(1, 13))
+
+
+def _suspended(monkeypatch, at):
+    """Let the next merge stand still, lock renewals included, before or after it stages its rows."""
+    asleep, wake = threading.Event(), threading.Event()
+    merge_rows, copying = partitioned_table._merge_rows, WriterLock.copying
+    first = []
+
+    def stop(step):
+        if at == step and not first:
+            first.append(step)
+            asleep.set()
+            wake.wait(60)
+
+    def slow_merge(*args):
+        stop("before staging")
+        return merge_rows(*args)
+
+    def slow_copying(lock, stage):
+        if stage != "none":
+            stop("after staging")
+        return copying(lock, stage)
+
+    monkeypatch.setattr(partitioned_table, "_merge_rows", slow_merge)
+    monkeypatch.setattr(WriterLock, "copying", slow_copying)
+    monkeypatch.setattr(WriterLock, "_renew", lambda lock: None)
+    return asleep, wake
+
+
+@pytest.mark.parametrize("at", ["before staging", "after staging"])
+def test_suspended_writer_undoes_no_later_commit(spark, monkeypatch, at):
+    path, add = _small_table(spark)
+    asleep, wake = _suspended(monkeypatch, at)
+    with ThreadPoolExecutor(1) as pool:
+        late = pool.submit(add, (2, "20.00"), lease_seconds=1)
+        assert asleep.wait(60)
+        add((3, "30.00"))
+        add((4, "40.00"))
+        wake.set()
+        # Waking before it reads the table, it may also find files gone that it had listed.
+        with pytest.raises(TableLockedError if at == "after staging" else Exception):
+            late.result()
+    # Its stage is not taken for an interrupted copy either.
+    assert _held(spark, path) == {1: "10.00", 3: "30.00", 4: "40.00"}
+    add((5, "50.00"))
+    assert _held(spark, path) == {1: "10.00", 3: "30.00", 4: "40.00", 5: "50.00"}
+    add((2, "20.00"))
+    assert _held(spark, path)[2] == "20.00"
+
+
+def test_stage_of_a_writer_that_never_woke_is_left_alone(spark):
+    path, add = _small_table(spark)
+    jobs.read_table(spark, path).where("false").write.partitionBy("year").parquet(f"{path}/_staging/1-gone")
+    add((3, "30.00"))
+    assert _held(spark, path) == {1: "10.00", 3: "30.00"}
+
+
+@pytest.mark.parametrize("stopped", ["before staging", "after staging", "before the copy", "during the copy"])
 def test_crashed_writer_is_followed(spark, stopped):
     folder = data_dir("odd")
     path = f"{tempfile.mkdtemp(prefix='almanac-crash-')}/daily"
     daily, updates = tables.read_daily(spark, folder), tables.read_updates(spark, folder)
     partitioned_table.create_table(daily, path)
     merged = merge.upsert(daily, updates)
+    crashed = WriterLock(spark, path, lease_seconds=2).__enter__()
     if stopped != "before staging":
-        merged.write.partitionBy("year").parquet(f"{path}/_staging/000000000000001-crashed")
-    if stopped == "during the commit":
+        merged.write.partitionBy("year").parquet(f"{path}/_staging/{crashed.token}")
+    if "copy" in stopped:
+        crashed.copying(crashed.token)
+    crashed.stopped.set()  # no renewals from here on
+    if stopped == "during the copy":  # one year lost its old files before it got the new ones
         year = merged.agg(F.max("year")).first()[0]
-        (merged.where(F.col("year") == year).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path))
-    with open(f"{path}/_writer.lock.1", "w") as f:
-        f.write(f"000000000000001-crashed {time.time() + 2}")
-    jobs.upsert_updates(spark, updates, path)
+        os.rename(f"{path}/year={year}", f"{path}/_lost")
+    if "copy" in stopped:  # the next writer finishes the copy, whatever else it does
+        assert jobs.upsert_updates(spark, updates.limit(0), path) == []
+    else:
+        jobs.upsert_updates(spark, updates, path)
     assert_same_rows(jobs.read_table(spark, path), duck_for(folder), merge.UPSERT_DAILY_SQL)
 
 
+def test_failed_copy_is_finished_by_the_next_writer(spark, monkeypatch):
+    path, add = _small_table(spark)
+
+    def broken(*args):
+        raise OSError("made up for this test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(partitioned_table, "_copy", broken)
+        with pytest.raises(OSError):
+            add((2, "20.00"))
+    assert _held(spark, path) == {1: "10.00"}
+    add((3, "30.00"))
+    assert _held(spark, path) == {1: "10.00", 2: "20.00", 3: "30.00"}
+
+
 def test_two_writers_at_once_lose_no_row(spark):
     folder = data_dir("odd")
     path = f"{tempfile.mkdtemp(prefix='almanac-two-')}/daily"
@@ -352,7 +461,7 @@ def test_empty_batch_changes_nothing(spark):
     before = sorted(spark_rows(jobs.read_table(spark, path)))
     assert jobs.upsert_updates(spark, tables.read_updates(spark, folder).limit(0), path) == []
     assert sorted(spark_rows(jobs.read_table(spark, path))) == before
-    assert not [n for n in os.listdir(path) if n.startswith("_writer.lock")]
+    assert [n.split("_")[1] for n in os.listdir(f"{path}/_writer") if n[0].isdigit()] == ["free"]
     assert os.listdir(f"{path}/{partitioned_table.INCOMING_DIR}") == []
 
 
