@@ -1,7 +1,7 @@
 """Named queries: each takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 ``tables_dir`` is a folder holding the Parquet tables ``locations``,
-``fetch_runs``, ``api_responses``, ``daily_weather`` and ``weather_updates``
+``fetch_runs``, ``api_responses``, ``daily_weather``, ``weather_updates`` and ``archive_versions``
 (one ``<name>.parquet`` each). Every query reads whole tables; queries that
 write (loads, sinks, streams, quarantine) put their output under a fresh
 folder of the session's shared root (see :mod:`almanac.session`) and return
@@ -15,11 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.operators import analytics, merge, payloads, quality, status
+from almanac.operators import analytics, climate, merge, payloads, quality, status, versions
 from almanac import session
 from almanac.plans import jobs, views
 from almanac.sources import archive, partitioned_table, tables
-from almanac.streaming import refresh
+from almanac.streaming import baselines, outages, refresh
 
 # Periods of the two period reports.
 ANOMALY_PERIOD = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
@@ -143,6 +143,26 @@ def moving_avg_calendar_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.moving_avg_calendar_days(_daily(spark, tables_dir),
                                               _locations(spark, tables_dir))
 
+
+def climate_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usual temperature range of each location around every day of the year."""
+    return climate.climate_percentiles(_daily(spark, tables_dir))
+
+
+def climate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods between lasting changes of each location's temperature level."""
+    return climate.climate_shifts(_daily(spark, tables_dir))
+
+
+def temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperatures of the week after each location's latest day, with 90% bounds."""
+    return climate.temperature_forecast(_daily(spark, tables_dir))
+
+
+def neighbour_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing temperatures estimated from locations nearby."""
+    return climate.neighbour_fill(_daily(spark, tables_dir), location_registry(spark, tables_dir))
+
 # ---------------------------------------------------------------- merges
 
 
@@ -300,6 +320,16 @@ def lookback_sufficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.lookback_sufficiency(tables.read_versions(spark, tables_dir))
 
 
+def table_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archive held of each fetched day at the time of the fetch."""
+    return versions.versions_at_fetches(_updates(spark, tables_dir), tables.read_versions(spark, tables_dir))
+
+
+def archive_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which the stored table and the archive disagree, and why."""
+    return versions.reconcile(spark, _daily(spark, tables_dir), tables.read_versions(spark, tables_dir))
+
+
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored daily row unchanged, with the location name where known."""
     names = analytics.location_names(_locations(spark, tables_dir))
@@ -395,6 +425,29 @@ def streaming_upsert_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_table(spark, path)
 
 
+def maintained_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar-day baselines kept current while every update row is streamed into the daily table."""
+    work = session.new_work_dir(spark, "stream-baselines")
+    path = stored_copy(spark, tables_dir, work)
+    baselines.create_baselines(jobs.read_table(spark, path), f"{work}/baselines")
+    baselines.stream_updates(spark, _updates_source(tables_dir), path, f"{work}/baselines",
+                             f"{work}/checkpoint").awaitTermination()
+    return baselines.read_baselines(spark, f"{work}/baselines")
+
+
+def outage_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences of more than three days, from a stream of all landed responses."""
+    work = session.new_work_dir(spark, "stream-outages")
+    outages.stream_outages(spark, _responses_source(tables_dir), f"{work}/alerts",
+                           f"{work}/checkpoint").awaitTermination()
+    return outages.read_alerts(spark, f"{work}/alerts")
+
+
+# DuckDB statement of maintained_baselines: the baselines of the merged table.
+MAINTAINED_BASELINES_SQL = (
+    "WITH daily_weather AS (" + merge.STREAMING_UPSERT_UPDATES_SQL + ") "
+    "SELECT * FROM (" + analytics.CALENDAR_DAY_BASELINE_SQL + ") v")
+
 # DuckDB statement of refreshed_moving_avg: the moving-average view over the
 # newest-fetch-wins merge of daily_weather and weather_updates.
 REFRESHED_MOVING_AVG_SQL = (

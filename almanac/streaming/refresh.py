@@ -34,15 +34,17 @@ from almanac.plans import jobs
 from almanac.sources import files, partitioned_table
 
 
-def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None):
+def landed_files(spark: SparkSession, schema, max_files_per_trigger: int | None):
+    """A stream reader for landed files with a declared schema."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader
 
 
-def _start(stream: DataFrame, apply, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+def start(stream: DataFrame, apply, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
+    """Pass every micro-batch to ``apply``: once for the files at hand, or each minute from now on."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
@@ -55,14 +57,14 @@ def stream_updates(spark: SparkSession, source_path: str, table_path: str, check
 
     ``location_buckets`` selects the (year, location bucket) table layout.
     """
-    stream = _reader(spark, schemas.WEATHER_UPDATES, max_files_per_trigger).parquet(source_path)
+    stream = landed_files(spark, schemas.WEATHER_UPDATES, max_files_per_trigger).parquet(source_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch is a deterministic read of its files; no need to land it again.
         jobs.upsert_updates(batch.sparkSession, batch, table_path, newest_fetch_wins=True,
                             land=False, location_buckets=location_buckets)
 
-    return _start(stream, apply, checkpoint, available_now)
+    return start(stream, apply, checkpoint, available_now)
 
 
 def apply_responses(spark: SparkSession, batch: DataFrame, locations: DataFrame,
@@ -105,11 +107,11 @@ def stream_responses(spark: SparkSession, source_path: str, locations: DataFrame
     newest fetch wins), and with ``quarantine_path`` keeps failed responses
     with their body and label.
     """
-    stream = _reader(spark, schemas.API_RESPONSES, max_files_per_trigger).parquet(source_path)
+    stream = landed_files(spark, schemas.API_RESPONSES, max_files_per_trigger).parquet(source_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         work = f"{checkpoint}/_batches/{batch_id}-{uuid.uuid4().hex[:8]}"
         apply_responses(batch.sparkSession, batch, locations, table_path, status_path,
                         quarantine_path, work, location_buckets)
 
-    return _start(stream, apply, checkpoint, available_now)
+    return start(stream, apply, checkpoint, available_now)

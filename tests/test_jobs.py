@@ -8,7 +8,7 @@ import tempfile
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -494,3 +494,43 @@ def test_refreshed_moving_avg_matches_sql(spark):
     folder = data_dir("odd")
     assert_same_rows(Q.refreshed_moving_avg(spark, folder), duck_for(folder),
                      Q.REFRESHED_MOVING_AVG_SQL)
+
+
+def _half_up(x):
+    return float(Decimal(x).quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+
+def test_refreshed_anomaly_matches_python(spark):
+    folder = data_dir("odd")
+    names = {r.id: r.name for r in tables.read_locations(spark, folder).select("id", "name").collect()}
+    groups, want = {}, set()
+    rows = [(r[0], r[1], r[4]) for r in _replay_runs(folder, "refresh") if r[0] in names]
+    for location, date, temp in rows:
+        groups.setdefault((location, date.month, date.day), []).append(temp)
+    for location, date, temp in rows:
+        held = [t for t in groups[location, date.month, date.day] if t is not None]
+        mean = sum(held) / len(held) if held else None
+        want.add((location, names[location], date, temp, None if mean is None else _half_up(mean),
+                  None if temp is None else _half_up(temp - mean)))
+    assert {tuple(r) for r in Q.refreshed_anomaly(spark, folder).collect()} == want
+
+
+def test_streaming_load_status_matches_python(spark):
+    folder, want = data_dir("odd"), set()
+    names = {r.id: r.name for r in tables.read_locations(spark, folder).select("id", "name").collect()}
+    for r in pq.read_table(f"{folder}/api_responses.parquet").to_pylist():
+        kind, reason, days = brute.classify(r["http_status"], r["body"])
+        want.add((r["response_id"], r["run_id"], r["location_id"], names.get(r["location_id"]),
+                  "success" if kind is None else "failed", days, kind, reason))
+    found = Q.streaming_load_status(spark, folder).collect()
+    assert {tuple(r)[:8] for r in found} == want and len(found) == len(want)
+
+
+def test_published_view_counts(spark):
+    folder = data_dir("odd")
+    known = {r["id"] for r in pq.read_table(f"{folder}/locations.parquet").to_pylist()}
+    days = [(r["location_id"], r["date"]) for r in pq.read_table(f"{folder}/daily_weather.parquet").to_pylist()
+            if r["location_id"] in known]
+    assert {tuple(r) for r in Q.publish_views(spark, folder).collect()} == {
+        ("vw_weather_anomaly", len(days)), ("vw_weather_moving_avg", len(days)),
+        ("vw_weather_yoy_monthly", len({(k, d.year, d.month) for k, d in days}))}
