@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm import (bpe, embedding_dedup, exact_dedup, language_id, language_model, license_scan,
-                         mixing, quality, simhash, url_filter)
+from almanac.llm import (bpe, embedding_dedup, exact_dedup, fill_in_middle, language_id, language_model,
+                         license_scan, mixing, quality, ranked_search, simhash, url_filter, warc)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -92,3 +92,21 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def equal_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents with the same text, and which one stays."""
     return exact_dedup.exact_duplicates(spark, _table(spark, sf_dir, "documents"))
+
+
+def reordered_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document reordered for filling in its middle, as digests of the new text and of the old one rebuilt."""
+    reordered = fill_in_middle.fill_in_middle(_table(spark, sf_dir, "documents"))
+    rebuilt = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return reordered.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                            F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 best documents for every benchmark item."""
+    return ranked_search.rank_documents(spark, _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as it is found in web archives that were written from the table."""
+    return warc.archived_pages(spark, _table(spark, sf_dir, "pages"))
