@@ -195,7 +195,9 @@ def repeated_pages(spark: SparkSession, pages: DataFrame, least_bytes: int) -> D
     """
     keys = written(spark, pages.where(F.octet_length("payload") >= least_bytes).select("page_id", "content"), "payloads")
     firsts = keys.groupBy("content").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return keys.join(firsts.drop("n"), "content").where("page_id != refers_to").distinct()
+    repeated = keys.join(firsts.drop("n"), "content").where("page_id != refers_to").distinct()
+    # Written, few of them are known to be few, and the payloads need no shuffle.
+    return written(spark, repeated, "repeated-pages")
 
 
 def write_pages(spark: SparkSession, pages: DataFrame, folder: str, least_bytes: int = 0,
