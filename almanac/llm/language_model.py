@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from almanac.llm import recurrent
 from almanac.llm.batches import cut
@@ -35,8 +36,10 @@ COUNTED = 400_000
 PARTS, LEARNER_TOKENS = 3, 500_000
 #: Longer documents are cut into pieces of so many tokens for training only.
 PIECE = 512
-#: Documents scored together; fewer if they are long.
-TOGETHER = 4096
+#: Documents encoded or scored together, and the bytes of their token numbers; fewer if they are long.
+TOGETHER, NUMBERED = 4096, 1 << 21
+#: Trained models that one task adds up.
+ADDED = 64
 #: What follows a document's last word.
 END = b""
 
@@ -116,15 +119,77 @@ def build_vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray, int, in
     return vocabulary._replace(end=int(vocabulary.look_up([END])[3][0])), id_counts, total, distinct
 
 
+def encode(spark: SparkSession, documents: DataFrame, held_out: str, vocabulary: Vocabulary) -> DataFrame:
+    """Every document as the network's token numbers (``ids``, two bytes each), with all that needs no network.
+
+    ``share_logs`` is what the tokens outside the network add to its score: their
+    share of their bucket. Both logarithms leave out rare tokens, whose keys are listed.
+    """
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent_words = shared.value
+        for batch in cut(batches, 2, TOGETHER):
+            numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+            parts = [np.fromiter(map(numbers.__getitem__, tokens_of(t.as_py())), np.int32)
+                     for t in batch.column(2)]
+            lengths = np.array([len(p) for p in parts])
+            codes, starts = np.concatenate(parts), np.cumsum(lengths) - lengths
+            keys, frequent, logs, ids = frequent_words.look_up(list(numbers))
+            share = np.where(ids < BUCKETS, logs - frequent_words.bucket_logs[np.minimum(ids, BUCKETS - 1)], 0.0)
+            totals = [np.add.reduceat(x[codes], starts) for x in (frequent.astype(np.int64), logs, share)]
+            rare = ~frequent[codes]
+            offsets = np.concatenate(([0], np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))))
+            bytes_at = np.concatenate(([0], np.cumsum(2 * lengths))).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(lengths), [
+                None, pa.py_buffer(bytes_at), pa.py_buffer(ids.astype("<u2")[codes])])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(lengths, pa.int64()), *map(pa.array, totals),
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[codes[rare]])), packed],
+                ["doc_id", "held_out", "n_tokens", "known", "base_logs", "share_logs", "rare", "ids"])
+
+    return documents.select(F.col("doc_id").cast("long"), F.col(held_out), "text").mapInArrow(
+        run, "doc_id long, held_out boolean, n_tokens long, known long, base_logs double, share_logs double, "
+             "rare array<long>, ids binary")
+
+
 def training_parts(documents: DataFrame) -> list[DataFrame]:
-    """Texts dealt into parts by their ids: each document is in exactly one."""
+    """Documents dealt into parts by their ids: each is in exactly one."""
     part = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(PARTS))
-    return [documents.where(part == k).select("text") for k in range(PARTS)]
+    return [documents.where(part == k) for k in range(PARTS)]
+
+
+def mean_model(spark: SparkSession, learnt: DataFrame) -> recurrent.Params | None:
+    """The mean of trained models (``values``), weighted by the ``tokens`` behind each; None without any.
 
+    Tasks add up some models each until one task's worth is left.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, total = 0, 0.0
+        for batch in batches:
+            for n, values in zip(*batch.columns):
+                tokens, total = tokens + n.as_py(), total + n.as_py() * values.values.to_numpy().astype(float)
+        if tokens:
+            yield _model_row(tokens, total / tokens)
+
+    left = written(spark, learnt, "models")
+    while True:
+        models = left.count()
+        left = left.repartition(math.ceil(max(1, models) / ADDED)).mapInArrow(run, learnt.schema)
+        if models <= ADDED:
+            mean = left.first()
+            return recurrent.restored(np.array(mean.values)) if mean else None
+        left = written(spark, left, "models")
+
+
+def _model_row(tokens: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([tokens], pa.int64()), pa.array([values.astype(np.float32)], pa.list_(pa.float32()))], ["tokens", "values"])
 
-def learn(spark: SparkSession, documents: DataFrame, vocabulary: Vocabulary, id_counts: np.ndarray,
+
+def learn(spark: SparkSession, encoded: DataFrame, vocabulary: Vocabulary, id_counts: np.ndarray,
           total: int) -> recurrent.Params:
-    """Train the network on every document once.
+    """Train the network on the ``ids`` of every document once.
 
     Each part of the corpus is dealt to learners of equal work, whose number grows
     with the corpus. They start from the same model, and the next part's start
@@ -132,64 +197,43 @@ def learn(spark: SparkSession, documents: DataFrame, vocabulary: Vocabulary, id_
     """
     model = recurrent.new_model(id_counts)
     learners = max(1, math.ceil(total / PARTS / LEARNER_TOKENS))
-    for part in training_parts(documents):
-        shared = spark.sparkContext.broadcast((model, vocabulary))
+    for part in training_parts(encoded):
+        shared = spark.sparkContext.broadcast((model, vocabulary.end))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            start, words = shared.value
-            pieces = []
-            for batch in batches:
-                for text in batch.column(0):
-                    ids = words.look_up(tokens_of(text.as_py()))[3]
-                    pieces += [ids[i:i + PIECE] for i in range(0, len(ids), PIECE)]
+            start, end = shared.value
+            documents = [_numbers(ids) for batch in batches for ids in batch.column(0)]
+            pieces = [ids[i:i + PIECE] for ids in documents for i in range(0, len(ids), PIECE)]
             if pieces:
                 own = {name: value.copy() for name, value in start.items()}
-                learnt = recurrent.train(own, np.concatenate(pieces), [len(p) for p in pieces], words.end)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([sum(map(len, pieces))], pa.int64()),
-                     pa.array([recurrent.flattened(learnt)], pa.list_(pa.float32()))], ["tokens", "values"])
-
-        learnt = part.repartition(learners).mapInArrow(run, "tokens long, values array<float>")
-        mean = (learnt.select("tokens", F.posexplode("values").alias("place", "value")).groupBy("place")
-                .agg((F.sum(F.col("value") * F.col("tokens")) / F.sum("tokens")).alias("value"))
-                .toPandas().sort_values("place"))
-        if len(mean):
-            model = recurrent.restored(mean.value.to_numpy())
+                learnt = recurrent.train(own, np.concatenate(pieces), [len(p) for p in pieces], end)
+                yield _model_row(sum(map(len, pieces)), recurrent.flattened(learnt))
+
+        learnt = part.select("ids").repartition(learners).mapInArrow(run, "tokens long, values array<float>")
+        model = mean_model(spark, learnt) or model
     return model
 
 
-def _score(spark: SparkSession, documents: DataFrame, held_out: str, vocabulary: Vocabulary,
-           model: recurrent.Params) -> DataFrame:
-    """Everything about each document but the counts of its rare tokens, whose keys are listed."""
-    shared = spark.sparkContext.broadcast((model, vocabulary))
+def _numbers(ids: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(ids.as_buffer(), "<u2")
+
+
+def _score(spark: SparkSession, encoded: DataFrame, end: int, model: recurrent.Params) -> DataFrame:
+    """Add ``model_logs``, the network's log10 probability of all token numbers of a document, in place of these."""
+    shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, frequent_words = shared.value
-        for batch in cut(batches, 2, TOGETHER):
-            numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
-            parts = [np.fromiter(map(numbers.__getitem__, tokens_of(t.as_py())), np.int32)
-                     for t in batch.column(2)]
+        for batch in cut(batches, batch_column, TOGETHER, NUMBERED):
+            parts = [_numbers(ids) for ids in batch.column(batch_column)]
             lengths = np.array([len(p) for p in parts])
-            codes, starts = np.concatenate(parts), np.cumsum(lengths) - lengths
-            keys, frequent, logs, ids = frequent_words.look_up(list(numbers))
-            outside = ids < BUCKETS
-            # What a token adds beside the network: its share of the bucket.
-            share = np.where(outside, logs - frequent_words.bucket_logs[np.minimum(ids, BUCKETS - 1)], 0.0)
-            tokens = ids[codes]
-            model_logs = recurrent.token_log_probabilities(network, tokens, lengths, frequent_words.end)
-            totals = [np.add.reduceat(x, starts) for x in
-                      (frequent[codes].astype(np.int64), logs[codes],
-                       model_logs.astype(float) / math.log(10) + share[codes])]
-            rare = ~frequent[codes]
-            offsets = np.concatenate(([0], np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(lengths, pa.int64()), *map(pa.array, totals),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[codes[rare]]))],
-                ["doc_id", "held_out", "n_tokens", "known", "base_logs", "model_logs", "rare"])
+            logs = recurrent.token_log_probabilities(shared.value, np.concatenate(parts).astype(np.int64), lengths, end)
+            sums = np.add.reduceat(logs.astype(float), np.cumsum(lengths) - lengths) / math.log(10)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:batch_column], pa.array(sums)], [*kept, "model_logs"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col(held_out), "text").mapInArrow(
-        run, "doc_id long, held_out boolean, n_tokens long, known long, base_logs double, model_logs double, "
-             "rare array<long>")
+    kept = [c for c in encoded.columns if c not in ("ids", "rare")]
+    batch_column = len(kept)
+    fields = [encoded.schema[c] for c in kept] + [T.StructField("model_logs", T.DoubleType())]
+    return encoded.select(*kept, "ids").mapInArrow(run, T.StructType(fields))
 
 
 def score_documents(spark: SparkSession, documents: DataFrame, held_out: str) -> DataFrame:
@@ -207,14 +251,14 @@ def score_documents(spark: SparkSession, documents: DataFrame, held_out: str) ->
     training = documents.where(~F.col(held_out))
     counts = written(spark, count_tokens(training), "token-counts")
     vocabulary, id_counts, total, distinct = build_vocabulary(counts)
-    model = learn(spark, training, vocabulary, id_counts, total)
-    scored = written(spark, _score(spark, documents, held_out, vocabulary, model)
-                     .withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = (scored.select("row", F.explode("rare").alias("token")).join(counts, "token").groupBy("row")
+    encoded = written(spark, encode(spark, documents, held_out, vocabulary)
+                      .withColumn("row", F.monotonically_increasing_id()), "encoded")
+    model = learn(spark, encoded.where("not held_out"), vocabulary, id_counts, total)
+    rare = (encoded.select("row", F.explode("rare").alias("token")).join(counts, "token").groupBy("row")
             .agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.count("*").alias("rare_known")))
     rare_logs = F.coalesce("rare_logs", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return _score(spark, encoded, vocabulary.end, model).join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base_logs") + rare_logs - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
-        (F.col("model_logs") + rare_logs).alias("score"))
+        (F.col("model_logs") + F.col("share_logs") + rare_logs).alias("score"))

@@ -165,8 +165,8 @@ def token_log_probabilities(model: Params, tokens: np.ndarray, lengths: Sequence
     return found
 
 
-def train(model: Params, tokens: np.ndarray, lengths: Sequence[int], end: int, rate: float = 0.01,
-          lanes: int = 64, steps: int = 20) -> Params:
+def train(model: Params, tokens: np.ndarray, lengths: Sequence[int], end: int, rate: float = 0.015,
+          lanes: int = 128, steps: int = 20) -> Params:
     """One pass over whole documents with truncated backpropagation through time.
 
     Each window starts from the state the one before it ended in, but slopes
