@@ -140,7 +140,7 @@ def windows(lengths: Sequence[int], lanes: int, steps: int) -> Iterator[tuple[np
 
 
 def token_log_probabilities(model: Params, tokens: np.ndarray, lengths: Sequence[int], end: int,
-                            lanes: int = 256, steps: int = 32) -> np.ndarray:
+                            lanes: int = 384, steps: int = 128) -> np.ndarray:
     """Natural log probability of every token of whole documents, which lie end to end in ``tokens``.
 
     Each document starts from a zero state as if after an ``end`` token.
@@ -180,38 +180,48 @@ def train(model: Params, tokens: np.ndarray, lengths: Sequence[int], end: int, r
         slopes: Params = {}
         inputs = np.where(first, end, before[position])
         x = model["embedding"][inputs]
-        drive = x @ model["inputs"] + model["bias"]
-        keep = (~first[:, :, None]).astype(np.float32)
-        h, trace = state[live], []
+        # Both gates and the candidate come first among the dimensions, so that each is one block of memory.
+        gates_in = np.ascontiguousarray(model["gates"].reshape(HIDDEN, 2, HIDDEN).swapaxes(0, 1))
+        gates_back, candidate_back = gates_in.swapaxes(1, 2).copy(), model["candidate"].T.copy()
+        drive = (x @ model["inputs"] + model["bias"]).reshape(*position.shape, 3, HIDDEN).swapaxes(1, 2).copy()
+        keep = np.repeat(~first[:, :, None], HIDDEN, axis=2).astype(np.float32)
+        before_reset = first.any(axis=1)
+        h = state[live]
+        old, gate, new = (np.empty((len(position), *shape), np.float32) for shape in (h.shape, (2, *h.shape), h.shape))
+        hidden = np.empty_like(old)
         for t in range(len(position)):
-            h = h * keep[t]
-            gates = _sigmoid(drive[t, :, :2 * HIDDEN] + h @ model["gates"])
-            new = np.tanh(drive[t, :, 2 * HIDDEN:] + (gates[:, HIDDEN:] * h) @ model["candidate"])
-            trace.append((h, gates, new))
-            h = h + gates[:, :HIDDEN] * (new - h)
+            old[t] = h * keep[t] if before_reset[t] else h
+            h = old[t]
+            gate[t] = _sigmoid(drive[t, :2] + h @ gates_in)
+            new[t] = np.tanh(drive[t, 2] + (gate[t, 1] * h) @ model["candidate"])
+            h = hidden[t] = h + gate[t, 0] * (new[t] - h)
         state[live] = h
-        hidden = np.array([p + g[:, :HIDDEN] * (n - p) for p, g, n in trace])
         real = position >= 0
         _, back = _predict(model, hidden[real], tokens[position[real]], slopes)
         outer = np.zeros_like(hidden)
         outer[real] = back
-        slopes |= {k: np.zeros_like(model[k]) for k in ("gates", "candidate")}
+        # What doesn't depend on later steps is worked out for all steps at once.
+        update, reset = gate[:, 0], gate[:, 1]
+        to_new, to_update, stay = update * (1 - new * new), (new - old) * update * (1 - update), 1 - update
+        to_reset = old * reset * (1 - reset)
         driven, carried = np.empty_like(drive), np.zeros_like(h)
         for t in reversed(range(len(position))):
-            h, gates, new = trace[t]
-            z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
             error = outer[t] + carried
-            d_new = error * z * (1 - new * new)
-            d_reset = d_new @ model["candidate"].T
-            d_gates = np.concatenate([error * (new - h), d_reset * h], axis=1) * gates * (1 - gates)
-            slopes["candidate"] += (r * h).T @ d_new
-            slopes["gates"] += h.T @ d_gates
-            driven[t, :, :2 * HIDDEN], driven[t, :, 2 * HIDDEN:] = d_gates, d_new
-            carried = (error * (1 - z) + d_reset * r + d_gates @ model["gates"].T) * keep[t]
-        flat = driven.reshape(-1, 3 * HIDDEN)
+            d = driven[t]
+            d[2] = error * to_new[t]
+            d_reset = d[2] @ candidate_back
+            d[0], d[1] = error * to_update[t], d_reset * to_reset[t]
+            carried = error * stay[t] + d_reset * reset[t] + d[0] @ gates_back[0] + d[1] @ gates_back[1]
+            if before_reset[t]:
+                carried *= keep[t]
+        flat = driven.swapaxes(1, 2).reshape(-1, 3 * HIDDEN)
+        slopes["candidate"] = (reset * old).reshape(-1, HIDDEN).T @ flat[:, 2 * HIDDEN:]
+        slopes["gates"] = old.reshape(-1, HIDDEN).T @ flat[:, :2 * HIDDEN]
         slopes["inputs"], slopes["bias"] = x.reshape(-1, EMBEDDED).T @ flat, flat.sum(axis=0)
         slopes["embedding"] = np.zeros_like(model["embedding"])
-        np.add.at(slopes["embedding"], inputs.ravel(), flat @ model["inputs"].T)
+        order = np.argsort(inputs.ravel(), kind="stable")
+        used, firsts = np.unique(inputs.ravel()[order], return_index=True)
+        slopes["embedding"][used] = np.add.reduceat(flat[order], firsts) @ model["inputs"].T
         scale = 1 / max(1, int(real.sum()))
         for k, slope in slopes.items():
             slope = slope * np.float32(scale)
