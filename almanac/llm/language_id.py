@@ -60,9 +60,24 @@ def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return _unit(np.sqrt(counts.astype(np.float32)) * idf)
 
 
-def fit_centroids(counts: np.ndarray, languages: list[str], clusters: int, rounds: int = 10) -> Centroids:
+def slot_weights(texts: DataFrame) -> np.ndarray:
+    """The IDF weight of each slot over all rows of ``text``, counted in each task first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(DIMENSIONS + 1, np.int64)  # the last counts the texts
+        for batch in batches:
+            held[-1] += len(batch)
+            for text in batch.column(0):
+                held[:-1] += trigram_counts(text.as_py()) > 0
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(held))), pa.array(held)], ["slot", "texts"])
+
+    held = np.zeros(DIMENSIONS + 1, np.int64)
+    for slot, n in texts.select("text").mapInArrow(run, "slot long, texts long").groupBy("slot").agg(F.sum("texts")).collect():
+        held[slot] = n
+    return np.log((1 + held[-1]) / (1 + held[:-1])).astype(np.float32) + np.float32(1)
+
+
+def fit_centroids(counts: np.ndarray, languages: list[str], idf: np.ndarray, clusters: int, rounds: int = 10) -> Centroids:
     """Cluster each language's rows of ``counts`` by cosine."""
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(1)
     rows, labels = _weighted(counts, idf), np.array(languages)
     vectors, names = [], []
     for language in sorted(set(languages)):
@@ -84,8 +99,9 @@ def fit_centroids(counts: np.ndarray, languages: list[str], clusters: int, round
 def learn_languages(labelled: DataFrame, per_language: int = 600, clusters: int = 4) -> Centroids:
     """Fit centroids on ``doc_id``, ``text`` and ``lang`` of labelled documents.
 
-    At most about ``per_language`` texts of each language are used. Executors
-    count their trigrams, so the driver gets vectors of fixed length, not texts.
+    All texts count for the trigrams' weights. At most about ``per_language``
+    texts of each language are clustered. Executors count their trigrams, so the
+    driver gets vectors of fixed length, not texts.
     Rows without text or language are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,11 +110,12 @@ def learn_languages(labelled: DataFrame, per_language: int = 600, clusters: int
                        for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(vectors, pa.binary())], ["lang", "counts"])
 
-    sample = class_sample(labelled.where("text is not null"), "lang", "doc_id", per_language)
+    labelled = labelled.where("text is not null and lang is not null")
+    sample = class_sample(labelled, "lang", "doc_id", per_language)
     rows = sample.select("lang", "text").mapInArrow(run, "lang string, counts binary").collect()
     rows.sort()
     counts = np.array([np.frombuffer(r[1], np.uint16) for r in rows]).reshape(-1, DIMENSIONS)
-    return fit_centroids(counts, [r[0] for r in rows], clusters)
+    return fit_centroids(counts, [r[0] for r in rows], slot_weights(labelled), clusters)
 
 
 def identify_languages(spark: SparkSession, documents: DataFrame, model: Centroids,

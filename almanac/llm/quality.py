@@ -1,7 +1,7 @@
 """Text quality by a factorisation machine.
 
-A text is described by its hashed words and by what its layout looks like
-(length, capitals, punctuation, repetition). The model adds a weight per feature
+A text is described by its hashed words, by what its layout looks like (length,
+capitals, punctuation, repetition) and by what else is known about it. The model adds a weight per feature
 and a product of short vectors per pair of features. The sum over all pairs is
 half the difference between the square of the sum and the sum of the squares, so
 scoring takes linear time.
@@ -9,14 +9,15 @@ scoring takes linear time.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.sampling import class_sample
@@ -35,19 +36,29 @@ LAYOUT = {
     "words per line": (2, 5, 10, 20, 40, 80),
     "words ending in a symbol": (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.5, 0.8),
 }
-FEATURES = WORD_SLOTS + sum(len(edges) + 1 for edges in LAYOUT.values())
+#: Slots for hashed values of metadata columns, the last features.
+METADATA_SLOTS = 128
+FEATURES = WORD_SLOTS + sum(len(edges) + 1 for edges in LAYOUT.values()) + METADATA_SLOTS
 
 
 class Machine(NamedTuple):
-    """Bias, weight per feature, and short vector per feature."""
+    """Bias, weight per feature, short vector per feature, and the metadata columns it has learnt from."""
 
     bias: float
     weights: np.ndarray
     factors: np.ndarray
+    metadata: tuple[str, ...] = ()
 
 
-def describe(text: str | None) -> np.ndarray:
-    """The feature vector of a whole text; a null text counts as empty."""
+def _metadata_slot(name: str, value: object) -> int:
+    """Numbers fall into classes that double in width; null is a class of its own."""
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        value = math.copysign(math.frexp(value)[1], value) if math.isfinite(value) else "not finite"
+    return FEATURES - METADATA_SLOTS + crc32(repr((name, value)).encode("utf-8", "surrogatepass")) % METADATA_SLOTS
+
+
+def describe(text: str | None, metadata: Iterable[tuple[str, object]] = ()) -> np.ndarray:
+    """The feature vector of a whole text and its metadata; a null text counts as empty."""
     data = (text or "").encode("utf-8", "surrogatepass")
     words = data.lower().split()
     counts, n = Counter(words), max(1, len(words))
@@ -67,9 +78,17 @@ def describe(text: str | None) -> np.ndarray:
     for value, edges in zip(measures, LAYOUT.values()):
         row[at + np.searchsorted(edges, value, side="right")] = 1
         at += len(edges) + 1
+    for name, value in metadata:
+        row[_metadata_slot(name, value)] = 1
     return row
 
 
+def _described(batch: pa.RecordBatch, metadata: Sequence[str]) -> Iterator[np.ndarray]:
+    """Feature vectors of a batch's rows, whose second column is the text and whose further ones are metadata."""
+    for text, *values in zip(*batch.columns[1:]):
+        yield describe(text.as_py(), zip(metadata, (v.as_py() for v in values)))
+
+
 def scores(machine: Machine, rows: np.ndarray) -> np.ndarray:
     """Probability of the label 1 per row."""
     pairs = ((rows @ machine.factors) ** 2).sum(axis=1) - (rows ** 2) @ (machine.factors ** 2).sum(axis=1)
@@ -101,29 +120,37 @@ def fit(rows: np.ndarray, labels: np.ndarray, importance: np.ndarray, factors: i
     return Machine(float(params[0][0]), params[1], params[2])
 
 
-def learn_quality(documents: DataFrame, labels: DataFrame, per_label: int = 4000) -> Machine:
+def _numbered(metadata: Sequence[str]) -> list[Column]:
+    """The columns under names that can't clash with others."""
+    return [F.col(name).alias(f"metadata_{i}") for i, name in enumerate(metadata)]
+
+
+def learn_quality(documents: DataFrame, labels: DataFrame, per_label: int = 4000,
+                  metadata: Sequence[str] = ()) -> Machine:
     """Fit on documents whose ``quality`` (0 or 1) ``labels`` holds by ``doc_id``.
 
     At most about ``per_label`` documents of each label are used, weighted back
     to the labels' true shares. That bounds the labels sent to every executor
     and the feature vectors, not texts, that the driver gets. Without labels
-    every text scores 0.5.
+    every text scores 0.5. ``metadata`` names further columns of ``documents`` to
+    learn from, of numbers or strings.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = [describe(t.as_py()).astype(np.float16).tobytes() for t in batch.column(1)]
+            vectors = [row.astype(np.float16).tobytes() for row in _described(batch, metadata)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(vectors, pa.binary())], ["quality", "row"])
 
     labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
     shares = {r[0]: r[1] for r in labels.groupBy("quality").count().collect()}
     sample = class_sample(labels, "quality", "doc_id", per_label)
-    found = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", "text")
+    known = F.struct("text", *_numbered(metadata)).alias("known")
+    found = (documents.select("doc_id", known).join(F.broadcast(sample), "doc_id").select("quality", "known.*")
              .mapInArrow(run, "quality int, row binary").collect())
     found.sort()
     rows = np.array([np.frombuffer(r[1], np.float16) for r in found], np.float32).reshape(-1, FEATURES)
     y = np.array([r[0] for r in found], float)
     weight = {k: n / sum(shares.values()) / max(1e-9, (y == k).mean()) for k, n in shares.items()} if len(y) else {}
-    return fit(rows, y, np.array([weight[int(k)] for k in y]))
+    return fit(rows, y, np.array([weight[int(k)] for k in y]))._replace(metadata=tuple(metadata))
 
 
 def score_quality(spark: SparkSession, documents: DataFrame, machine: Machine,
@@ -133,17 +160,17 @@ def score_quality(spark: SparkSession, documents: DataFrame, machine: Machine,
     Returns ``doc_id``, ``score`` (0 to 1, higher is better) and ``predicted``
     (1 from ``threshold`` on). Null and empty texts are scored as texts without
     words. Repeated rows get the same answer; an empty table gives no rows.
-    Columns other than ``doc_id`` and ``text`` are ignored.
+    The machine's metadata columns are read too, and all others ignored.
     """
     shared = spark.sparkContext.broadcast(machine)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                found = scores(shared.value, np.array([describe(t.as_py()) for t in part.column(1)]))
+                found = scores(shared.value, np.array(list(_described(part, shared.value.metadata))))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(found), pa.array((found >= threshold).astype(np.int32))],
                     ["doc_id", "score", "predicted"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return documents.select(F.col("doc_id").cast("long"), "text", *_numbered(machine.metadata)).mapInArrow(
         run, "doc_id long, score double, predicted int")

@@ -56,7 +56,8 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document, learnt from the labels of four fifths of them."""
     documents = _table(spark, sf_dir, "documents")
-    machine = quality.learn_quality(documents, _table(spark, sf_dir, "labels").where(_fold(5) != 0))
+    machine = quality.learn_quality(documents, _table(spark, sf_dir, "labels").where(_fold(5) != 0),
+                                    metadata=["n_chars"])
     return quality.score_quality(spark, documents, machine).select(
         "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
 

@@ -1,3 +1,4 @@
+import math
 import random
 
 from almanac.llm import language_id
@@ -43,3 +44,26 @@ def test_nothing_learnt_and_empty_table(spark):
     model = language_id.learn_languages(df.limit(0))
     assert {r.lang_pred for r in language_id.identify_languages(spark, df, model).collect()} == {"und"}
     assert language_id.identify_languages(spark, df.limit(0), model).count() == 0
+
+
+def test_prediction_is_the_nearest_centroid(spark):
+    """Weights and cosines by plain loops over all texts and centroids."""
+    rows = documents(90)
+    df = spark.createDataFrame(rows, SCHEMA)
+    model = language_id.learn_languages(df, per_language=10)
+    texts = [r[1] for r in rows if r[1] is not None and r[2] is not None]
+    slots = [{i for i, n in enumerate(language_id.trigram_counts(t).tolist()) if n} for t in texts]
+    for slot in range(0, language_id.DIMENSIONS, 37):
+        held = sum(slot in s for s in slots)
+        assert math.isclose(model.idf[slot], math.log((1 + len(texts)) / (1 + held)) + 1, rel_tol=1e-5)
+    found = {r.doc_id: r for r in language_id.identify_languages(spark, df, model).collect()}
+    for i, text, *_ in rows:
+        if any(c.isalpha() for c in text or ""):
+            counts = language_id.trigram_counts(text).tolist()
+            weights = {s: math.sqrt(n) * float(model.idf[s]) for s, n in enumerate(counts) if n}
+            length = math.sqrt(sum(w * w for w in weights.values()))
+            cosines = [sum(w * float(v[s]) for s, w in weights.items()) / length for v in model.vectors]
+            best = max(cosines)
+            assert math.isclose(found[i].score, best, rel_tol=1e-4)
+            near = {model.languages[k] for k, c in enumerate(cosines) if c > best - 1e-5}
+            assert found[i].lang_pred in near

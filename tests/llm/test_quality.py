@@ -37,3 +37,16 @@ def test_no_labels_and_empty_table(spark):
     machine = quality.learn_quality(df, spark.createDataFrame([], "doc_id long, quality int"))
     assert {round(r.score, 2) for r in quality.score_quality(spark, df, machine).collect()} == {0.5}
     assert quality.score_quality(spark, df.limit(0), machine).count() == 0
+
+
+def test_metadata_counts(spark):
+    """Invented labels that only the metadata tells: big or missing sizes are bad, in texts that are alike."""
+    sizes = [10, 12, None, 5000, 15, None, 7000, 9]
+    rows = [(i, "the same words in every text", sizes[i % 8], "a" if i % 3 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int, kind string")
+    known = spark.createDataFrame([(i, int((sizes[i % 8] or 9999) < 100)) for i in range(300)], "doc_id long, quality int")
+    machine = quality.learn_quality(df, known, metadata=["quality", "kind"])
+    found = {r.doc_id: r.predicted for r in quality.score_quality(spark, df, machine).collect()}
+    assert all(found[i] == int((sizes[i % 8] or 9999) < 100) for i in range(400))
+    without = {r.score for r in quality.score_quality(spark, df, quality.learn_quality(df, known)).collect()}
+    assert len(without) == 1
