@@ -36,8 +36,11 @@ COUNTED = 400_000
 PARTS, LEARNER_TOKENS = 3, 500_000
 #: Longer documents are cut into pieces of so many tokens for training only.
 PIECE = 512
-#: Documents encoded or scored together, and the bytes of their token numbers; fewer if they are long.
-TOGETHER, NUMBERED = 4096, 1 << 21
+#: Documents encoded together; fewer if they are long.
+TOGETHER = 4096
+#: Documents scored together and the bytes of their token numbers. The more there are, the more of
+#: them are beside the longest, which takes as many steps as it has tokens.
+SCORED, NUMBERED = 1 << 14, 1 << 23
 #: Trained models that one task adds up.
 ADDED = 64
 #: What follows a document's last word.
@@ -223,7 +226,7 @@ def _score(spark: SparkSession, encoded: DataFrame, end: int, model: recurrent.P
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cut(batches, batch_column, TOGETHER, NUMBERED):
+        for batch in cut(batches, batch_column, SCORED, NUMBERED):
             parts = [_numbers(ids) for ids in batch.column(batch_column)]
             lengths = np.array([len(p) for p in parts])
             logs = recurrent.token_log_probabilities(shared.value, np.concatenate(parts).astype(np.int64), lengths, end)

@@ -83,7 +83,7 @@ def _softmax(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray,
 def _predict(model: Params, hidden: np.ndarray, targets: np.ndarray,
              slopes: Params | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of each target; with ``slopes``, also fill those of the loss and return the hidden state's."""
-    order = np.argsort(targets, kind="stable")
+    order = np.argsort(targets.astype(np.uint16), kind="stable")  # of so short numbers, a radix sort
     group, member, hidden = targets[order] // CLASSES, targets[order] % CLASSES, hidden[order]
     sorted_found, x, sums = _softmax(hidden, model["classes"], model["class_bias"], group)
     back = None
@@ -147,18 +147,30 @@ def token_log_probabilities(model: Params, tokens: np.ndarray, lengths: Sequence
     """
     found = np.zeros(len(tokens), np.float32)
     before = np.concatenate(([end], tokens[:-1]))
-    table = model["embedding"] @ model["inputs"] + model["bias"]
+    # Half of what drives a gate, as its sigmoid is a hyperbolic tangent of that; each gate is one block of memory.
+    half = np.array([0.5, 0.5, 1], np.float32)
+    table = (model["embedding"] @ model["inputs"] + model["bias"]).reshape(-1, 3, HIDDEN).swapaxes(0, 1) * half[:, None, None]
+    table = np.ascontiguousarray(table)
+    gates_in = np.ascontiguousarray(model["gates"].reshape(HIDDEN, 2, HIDDEN).swapaxes(0, 1)) * half[0]
     state = np.zeros((lanes, HIDDEN), np.float32)
     for position, first, live in windows(lengths, lanes, steps):
         h, hidden = state[live], np.empty((*position.shape, HIDDEN), np.float32)
-        drive = table[np.where(first, end, before[position])]
-        keep = ~first[:, :, None]
+        inputs, starting = np.where(first, end, before[position]), first.any(axis=1)
         for t in range(len(position)):
-            h = h * keep[t]
-            gates = _sigmoid(drive[t, :, :2 * HIDDEN] + h @ model["gates"])
-            new = np.tanh(drive[t, :, 2 * HIDDEN:] + (gates[:, HIDDEN:] * h) @ model["candidate"])
-            h = h + gates[:, :HIDDEN] * (new - h)
-            hidden[t] = h
+            if starting[t]:
+                h = h * ~first[t][:, None]
+            drive = table[:, inputs[t]]
+            gates = h @ gates_in
+            gates += drive[:2]
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= half[0]
+            new = (gates[1] * h) @ model["candidate"]
+            new += drive[2]
+            np.tanh(new, out=new)
+            new -= h
+            new *= gates[0]
+            h = np.add(h, new, out=hidden[t])
         state[live] = h
         real = position >= 0
         found[position[real]] = _predict(model, hidden[real], tokens[position[real]])[0]
@@ -219,9 +231,10 @@ def train(model: Params, tokens: np.ndarray, lengths: Sequence[int], end: int, r
         slopes["gates"] = old.reshape(-1, HIDDEN).T @ flat[:, :2 * HIDDEN]
         slopes["inputs"], slopes["bias"] = x.reshape(-1, EMBEDDED).T @ flat, flat.sum(axis=0)
         slopes["embedding"] = np.zeros_like(model["embedding"])
-        order = np.argsort(inputs.ravel(), kind="stable")
-        used, firsts = np.unique(inputs.ravel()[order], return_index=True)
-        slopes["embedding"][used] = np.add.reduceat(flat[order], firsts) @ model["inputs"].T
+        order = np.argsort(inputs.ravel().astype(np.uint16), kind="stable")
+        used = inputs.ravel()[order]
+        firsts = np.flatnonzero(np.diff(used, prepend=-1))
+        slopes["embedding"][used[firsts]] = np.add.reduceat(flat[order], firsts) @ model["inputs"].T
         scale = 1 / max(1, int(real.sum()))
         for k, slope in slopes.items():
             slope = slope * np.float32(scale)
