@@ -32,3 +32,17 @@ def test_links_equal_all_pairs(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert embedding_dedup.near_duplicate_vectors(spark, spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_pairs_at_the_limit_are_found_by_default(spark):
+    rng = np.random.default_rng(8)
+    pairs = 400
+    rows = []
+    for i in range(pairs):  # two vectors whose cosine is just above 0.95
+        a, b = np.linalg.qr(rng.normal(size=(48, 2)))[0].T
+        rows += [(2 * i, a.tolist()), (2 * i + 1, (0.9501 * a + math.sqrt(1 - 0.9501 ** 2) * b).tolist())]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = embedding_dedup.near_duplicate_vectors(spark, df).collect()
+    linked = sum(r.n_links for r in found)
+    assert all(r.component_id in (r.vec_id, r.vec_id - r.vec_id % 2) for r in found)
+    assert 0.95 * 2 * pairs <= linked <= 2 * pairs
