@@ -20,8 +20,9 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     neighbour, then every node and its smaller neighbours to the smallest of
     them. The links thereby turn into one star per component, in a number of
     rounds that grows with the logarithm of the longest path. A node of very
-    many links is an aggregate's key or the skewed side of a join, so Spark
-    splits it; its links never meet in one task.
+    many links is an aggregate's key or the skewed side of a join. The other
+    side is written first: Spark then broadcasts it if it is small, and can
+    split the skewed side if not, so the links needn't meet in one task.
     """
     high, low = F.greatest("a", "b"), F.least("a", "b")
     edges = written(spark, links.select(high.alias("u"), low.alias("v"))
@@ -32,18 +33,19 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         if state == before or state[0] == 0:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
         before = state
-        edges = written(spark, _to_smaller(_to_smallest(edges)).distinct(), "links")
+        nearer = written(spark, _to_smallest(spark, edges), "links")
+        edges = written(spark, _to_smaller(spark, nearer).distinct(), "links")
 
 
-def _to_smallest(edges: DataFrame) -> DataFrame:
+def _to_smallest(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest of the node and its neighbours."""
     both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    least = written(spark, both.groupBy(F.col("u").alias("v")).agg(F.least(F.min("v"), "u").alias("m")), "least")
+    return edges.join(least, "v").select("u", F.col("m").alias("v"))
 
 
-def _to_smaller(edges: DataFrame) -> DataFrame:
+def _to_smaller(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    least = written(spark, edges.groupBy("u").agg(F.min("v").alias("m")), "least")
     moved = edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(least)

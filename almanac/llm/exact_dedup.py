@@ -110,7 +110,7 @@ def build_index(spark: SparkSession, history: DataFrame) -> tuple[DataFrame, int
 
 def look_up(keys: DataFrame, index: DataFrame, shards: int) -> DataFrame:
     """Add the ``shard`` and ``slot`` that hold each key's digest; ``slot`` is null for nonmembers."""
-    seeds = index.select("shard", "bucket", "seed", "digests").distinct()
+    seeds = written(keys.sparkSession, index.select("shard", "bucket", "seed", "digests").distinct(), "seeds")
     held = index.select("shard", "slot", F.col("digest").alias("held"))
     slot = F.when(F.col("seed") < 0, -F.col("seed") - 1).otherwise(
         slot_of(F.col("x"), F.col("y"), F.col("z"), F.col("seed"), F.col("digests")))
@@ -143,12 +143,14 @@ def exact_duplicates(spark: SparkSession, documents: DataFrame, historic: Column
     # The slots' winners already speak for the history; later copies may beat them.
     later = winners(members.where("not historic"), "shard", "slot").select(
         "shard", "slot", F.col("best").alias("later_best"), F.col("copies").alias("later_copies"))
-    slots = index.join(later, ["shard", "slot"], "left").select(
+    # Both lists of winners are written, so that Spark can split the copies of a very common text among tasks.
+    slots = written(spark, index.join(later, ["shard", "slot"], "left").select(
         "shard", "slot", F.greatest("best", "later_best").alias("best"),
-        (F.col("copies") + F.coalesce("later_copies", F.lit(0))).alias("copies"))
+        (F.col("copies") + F.coalesce("later_copies", F.lit(0))).alias("copies")), "slots")
+    others_best = written(spark, winners(others, "digest"), "other-winners")
     answer = ["doc_id", "digest", "best", "copies"]
     grouped = members.join(slots, ["shard", "slot"]).select(answer).union(
-        others.join(winners(others, "digest"), "digest").select(answer))
+        others.join(others_best, "digest").select(answer))
     keep_id = -F.col("best.negated")
     return grouped.select(
         "doc_id", keep_id.alias("keep_id"), F.col("copies").alias("group_size"),
