@@ -206,6 +206,22 @@ def temperature_forecast(daily: DataFrame, days: int = 7) -> DataFrame:
 EARTH_RADIUS_KM = 6371.0
 
 
+def _on_grid(places: DataFrame, within_km: float) -> DataFrame:
+    """Add the cube of each place: ``x``, ``y`` and ``z`` on a grid through the earth with edges of ``within_km``."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    scale = EARTH_RADIUS_KM / within_km
+    cube = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    return places.select("*", *[F.floor(axis * scale).alias(n) for axis, n in zip(cube, "xyz")])
+
+
+def _cubes_around(places: DataFrame, within_km: float) -> DataFrame:
+    """Each place once for its own cube and each of the 26 adjacent ones, which hold all places within reach."""
+    around = F.array(*[F.struct(*[(F.col(n) + F.lit(s)).alias(n) for n, s in zip("xyz", (i, j, k))])
+                       for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
+    return _on_grid(places, within_km).withColumn("cube", F.explode(around)).drop(*"xyz").select(
+        *places.columns, "cube.*")
+
+
 def near_places(places: DataFrame, within_km: float) -> DataFrame:
     """Pairs of places less than ``within_km`` apart (great circle), each place with itself too.
 
@@ -214,21 +230,79 @@ def near_places(places: DataFrame, within_km: float) -> DataFrame:
     lie in the same or adjacent cubes, also across the date line and at the poles.
     Returns both coordinates (``lat``, ``lon``, ``near_lat``, ``near_lon``) and ``km``.
     """
-    lat, lon = F.radians("lat"), F.radians("lon")
-    scale = EARTH_RADIUS_KM / within_km
-    cube = [F.floor(axis * scale) for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
-    held = places.select("lat", "lon", *[c.alias(n) for c, n in zip(cube, "xyz")])
-    around = F.array(*[F.struct(*[(F.col(n) + F.lit(s)).alias(n) for n, s in zip("xyz", (i, j, k))])
-                       for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
-    asked = places.select("lat", "lon", *[c.alias(n) for c, n in zip(cube, "xyz")]).select(
-        "lat", "lon", F.explode(around).alias("cube")).select("lat", "lon", "cube.*")
-    other = held.select(F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"), *"xyz")
+    places = places.select("lat", "lon")
+    other = _on_grid(places, within_km).withColumnsRenamed({"lat": "near_lat", "lon": "near_lon"})
     a, b = F.radians("lat"), F.radians("near_lat")
     half = (F.pow(F.sin((a - b) / 2), 2)
             + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(F.col("lon") - F.col("near_lon")) / 2), 2))
     km = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
-    return asked.join(other, list("xyz")).withColumn("km", km).where(F.col("km") < within_km).select(
-        "lat", "lon", "near_lat", "near_lon", "km")
+    return _cubes_around(places, within_km).join(other, list("xyz")).withColumn("km", km).where(
+        F.col("km") < within_km).select("lat", "lon", "near_lat", "near_lon", "km")
+
+
+#: Distances worked out at once, few enough to stay in a core's cache.
+DISTANCES_AT_ONCE = 1 << 16
+
+
+def _numbered(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's place as a number, and the places as points on a sphere of radius 1, one array row per axis."""
+    number, places = pd.MultiIndex.from_frame(rows[["lat", "lon"]]).factorize()
+    lat, lon = (np.radians(places.get_level_values(n).to_numpy(float)) for n in (0, 1))
+    return number, np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+def weighted_sums(asked: pd.DataFrame, held: pd.DataFrame, within_km: float) -> np.ndarray:
+    """Per asked row: held values of its date nearer than ``within_km``, their weights' sum, their weighted sum.
+
+    ``held`` has the number of values at a place on a date (``held``) and their sum (``deviations``).
+    """
+    place, points = _numbered(asked)
+    held_place, held_points = _numbered(held)
+    day, dates = pd.factorize(pd.concat([held.date, asked.date]))
+    count, total = np.zeros((2, held_points.shape[1], len(dates)))
+    count[held_place, day[:len(held)]] = held.held
+    total[held_place, day[:len(held)]] = held.deviations
+    day = day[len(held):]
+    found = np.empty((len(asked), 3))
+    order = np.argsort(place, kind="stable")
+    step = max(1, DISTANCES_AT_ONCE // held_points.shape[1])
+    for i in range(0, points.shape[1], step):
+        rows = order[slice(*np.searchsorted(place[order], (i, i + step)))]
+        chord = np.sqrt(sum((p[i:i + step, None] - q) ** 2 for p, q in zip(points, held_points)))
+        km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord / 2, 1))
+        near = (km < within_km).astype(float)
+        weight = near * (1 - km / within_km)
+        at = place[rows] - i, day[rows]
+        found[rows] = np.stack([(near @ count)[at], (weight @ count)[at], (weight @ total)[at]], axis=1)
+    return found
+
+
+def deviation_nearby(asked: DataFrame, held: DataFrame, places: DataFrame, within_km: float) -> DataFrame:
+    """Weighted mean of the deviations held near each asked place on its date, and their number.
+
+    ``asked`` has one row per ``lat``, ``lon`` and ``date``; ``held`` also has
+    ``deviations`` (a sum) and ``held`` (how many), all at one of ``places``.
+    Both are dealt by quarter and grid cube. Pairs of places exist only inside a
+    task, so that what is shuffled grows with the rows and not with the pairs.
+    """
+    block = [F.trunc("date", "quarter").alias("quarter"), *"xyz"]
+    settled = _on_grid(places, within_km).select(*"xyz").distinct()
+
+    def sums(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        found = weighted_sums(asked, held, within_km) if len(asked) and len(held) else np.empty((0, 3))
+        neighbours, weights, weighted = found.T
+        parts = asked[["lat", "lon", "date"]].iloc[:len(found)].assign(
+            neighbours=neighbours, weights=weights, weighted=weighted)
+        return parts[neighbours > 0]
+
+    held = held.toDF(*held.columns)  # columns of its own, as both sides can come from one table
+    around = _cubes_around(asked, within_km).join(settled, list("xyz"), "left_semi")
+    parts = around.groupBy(*block).cogroup(
+        _on_grid(held, within_km).groupBy(*block)).applyInPandas(
+        sums, "lat double, lon double, date date, neighbours double, weights double, weighted double")
+    return parts.groupBy("lat", "lon", "date").agg(
+        F.sum("neighbours").cast("bigint").alias("neighbours"),
+        F.try_divide(F.sum("weighted"), F.sum("weights")).alias("deviation"))
 
 
 def neighbour_fill(daily: DataFrame, registry: DataFrame, within_km: float = 300.0) -> DataFrame:
@@ -245,15 +319,9 @@ def neighbour_fill(daily: DataFrame, registry: DataFrame, within_km: float = 300
     wanted = quality.missing_days(daily).union(empty).join(valid, "location_id")
     # A location without a value on a date adds nothing to its place, so its own place counts like the others.
     held = (analytics.temp_deviation(daily).where("temp_anomaly is not null").join(valid, "location_id")
-            .groupBy(F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"), "date")
-            .agg(F.sum("temp_anomaly").alias("deviations"), F.count("*").alias("held")))
-    pairs = near_places(valid.select("lat", "lon").distinct(), within_km)
-    weight = 1 - F.col("km") / within_km
+            .groupBy("lat", "lon", "date").agg(F.sum("temp_anomaly").alias("deviations"), F.count("*").alias("held")))
     # One estimate of the deviation per place and date, however many locations ask for it.
-    deviation = (wanted.select("lat", "lon", "date").distinct().join(pairs, ["lat", "lon"])
-                 .join(held, ["near_lat", "near_lon", "date"]).groupBy("lat", "lon", "date")
-                 .agg(F.sum("held").alias("neighbours"),
-                      F.try_divide(F.sum(weight * F.col("deviations")), F.sum(weight * F.col("held"))).alias("deviation")))
+    deviation = deviation_nearby(wanted.select("lat", "lon", "date").distinct(), held, valid, within_km)
     sums = analytics.calendar_day_sums(daily)
     return (wanted.join(deviation, ["lat", "lon", "date"], "left")
             .withColumn("month", F.month("date")).withColumn("day", F.dayofmonth("date"))

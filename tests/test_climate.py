@@ -192,3 +192,41 @@ def test_neighbour_fill_matches_python(spark, folder):
         else:
             want = own + sum(w * v for w, v in others) / sum(w for w, _ in others)
             assert abs(r.temp_estimate - want) < 1e-9
+
+
+def shuffled_rows(df):
+    """Run ``df`` and count the rows that its plan sent between tasks."""
+    df.collect()
+    todo, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        else:
+            rows += node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
+def test_neighbours_are_not_shuffled_pair_by_pair(spark):
+    """Made-up places close to each other, each without a value on every other day."""
+    places, days = 200, 20
+    ids = spark.range(places)
+    registry = ids.selectExpr("id", "true as valid", "5 + id / 1000 as lat", "-70 - id / 1000 as lon")
+    daily = ids.crossJoin(spark.range(days).withColumnRenamed("id", "day")).selectExpr(
+        "id as location_id", "date_add(date'2024-03-01', int(day)) as date",
+        "if((id + day) % 2 = 0, cast(id % 7 as decimal(10,2)), null) as temp_mean")
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {key: spark.conf.get(key, None) for key in keys}
+    try:
+        for key in keys:
+            spark.conf.set(key, "-1")
+        filled = climate.neighbour_fill(daily, registry)
+        assert shuffled_rows(filled) < 30 * places * days
+        assert {r.neighbours for r in filled.collect()} == {places // 2}
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
