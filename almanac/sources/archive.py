@@ -172,7 +172,9 @@ def fetch(requests: DataFrame, transport: Transport | None = None, partitions: i
     """Send every planned request through ``transport`` on the executors.
 
     At most ``partitions`` times ``threads`` requests run at once. ``recorded``
-    names a column that the transport gets as a third argument. Returns the
+    names a column of answers that the transport gets as a third argument. Then
+    there is no archive to spare and nothing to wait for: requests are answered
+    one by one in the partitions they come in, however many those are. Returns the
     landed-response schema; each attempt at a request has its own ``response_id``.
     """
     transport = transport or http_transport()
@@ -188,12 +190,14 @@ def fetch(requests: DataFrame, transport: Transport | None = None, partitions: i
             return run_id, loc, start, end, pd.Timestamp(dt.datetime.now(dt.timezone.utc)), *found
 
         with ThreadPoolExecutor(threads) as pool:
+            send_all = map if recorded else pool.map
             for batch in batches:
-                out = list(pool.map(send, batch.itertuples(index=False, name=None)))
+                out = list(send_all(send, batch.itertuples(index=False, name=None)))
                 yield pd.DataFrame(out, columns=[f.name for f in _FETCHED.fields]).astype(
                     {"http_status": "Int32"})
 
-    fetched = with_url.repartition(partitions).mapInPandas(fetch_batches, _FETCHED)
+    dealt = with_url if recorded else with_url.repartition(partitions)
+    fetched = dealt.mapInPandas(fetch_batches, _FETCHED)
     return fetched.select(
         F.xxhash64("run_id", "location_id", "start_date", "fetched_at").alias("response_id"), "*")
 

@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import urllib.parse
 
+from pyspark.sql import functions as F
+
 from almanac import schemas
 from almanac.operators import payloads
 from almanac.plans import jobs
@@ -106,3 +108,14 @@ def test_refresh_goes_on_past_a_failure_and_keeps_a_second_attempt(spark, tmp_pa
     assert refresh(5, lambda url, timeout: stub_transport(url.replace("latitude=3.0", "latitude=4.0"), timeout)) == (
         2, 0, True)
     assert days() == {(1, f"2024-03-0{d}") for d in (1, 2, 3, 4)} | {(2, f"2024-03-0{d}") for d in (2, 3, 4)}
+
+
+def test_recorded_answers_are_read_in_the_partitions_they_come_in(spark):
+    # Requests and answers are made up for the test.
+    answer = json.dumps({"http_status": 200, "body": "{}", "error": None})
+    requests = spark.range(0, 4000, 1, 40).selectExpr(
+        "1L as run_id", "id as location_id", "5D as latitude", "-70D as longitude", "date'2024-01-01' as start_date",
+        "date'2024-01-03' as end_date", "'' as daily", "'' as timezone", f"'{answer}' as recorded")
+    fetched = archive.fetch(requests, archive.replay_transport(), recorded="recorded")
+    by_task = fetched.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_if(F.col("body") == "{}").alias("ok"))
+    assert [(r.n, r.ok) for r in by_task.collect()] == [(100, 100)] * 40
