@@ -60,13 +60,15 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     """Add payload columns parsed from ``body``.
 
     ``_object`` (body is a JSON object), ``_daily`` (NULL unless ``daily`` is
-    an object), ``_a_<member>`` (the member as an array, NULL when absent,
-    null or not an array), ``_dates`` (the time strings as dates),
+    an object), ``_size_<member>`` (the length of the member's array, NULL when
+    absent, null or not an array), ``_dates`` (the time strings as dates),
     ``_dec_<variable>`` / ``_dbl_<variable>`` (measures as DECIMAL(10,2) and
     as the nearest double), ``_bad_date`` and ``_bad_measure``.
 
     Every check works on whole arrays with built-in functions (one schema
-    walk and one cast per array), never with per-element lambdas.
+    walk and one cast per array), never with per-element lambdas. Casting
+    VARIANT elements takes most of the time, so numbers are cast a second
+    time only where the first cast left nulls to explain.
     """
     # The parser stops after the first value. Inside an array with a marker
     # behind it, a body followed by anything else shows up as further elements.
@@ -83,8 +85,6 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     member = {m: F.col("_daily").getField(m) for m in ARRAY_MEMBERS}
     parsed = parsed.select(
         *[c for c in parsed.columns if c not in ("_v", "_daily")], "_daily",
-        *[F.try_variant_get(member[m], "$", "array<variant>").alias(f"_a_{m}")
-          for m in ARRAY_MEMBERS],
         F.schema_of_variant(member[TIME]).alias("_kind_time"),
         F.try_variant_get(member[TIME], "$", "array<string>").alias("_time_text"),
         *[F.schema_of_variant(member[v]).alias(f"_kind_{v}") for v in VARIABLES],
@@ -92,7 +92,11 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
           for v in VARIABLES],
         *[F.try_variant_get(member[v], "$", "array<double>").alias(f"_dbl_{v}")
           for v in VARIABLES])
-    parsed = parsed.withColumn("_dates", F.col("_time_text").try_cast("array<date>"))
+    # A cast that fails leaves a null element, so every array keeps its length.
+    parsed = parsed.select(
+        "*", F.col("_time_text").try_cast("array<date>").alias("_dates"),
+        F.array_size("_time_text").alias(f"_size_{TIME}"),
+        *[F.array_size(f"_dec_{v}").alias(f"_size_{v}") for v in VARIABLES])
     # A time passes when it is a string that parses as a date and prints back
     # unchanged as yyyy-MM-dd, which rejects 2024-1-01, 2024-02-31 and padding.
     good_dates = ((F.col("_kind_time") == "ARRAY<STRING>")
@@ -100,8 +104,10 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
                   & (F.col("_dates").cast("array<string>") == F.col("_time_text")))
     bad_measure = F.lit(False)
     for v in VARIABLES:
-        good = (F.regexp_like(F.col(f"_kind_{v}"), F.lit(_NUMERIC_ARRAY))
-                & (_non_null(F.col(f"_dec_{v}")) == _non_null(F.col(f"_dbl_{v}"))))
+        decimals, numbers = F.col(f"_dec_{v}"), F.try_variant_get(member[v], "$", "array<double>")
+        in_range = (F.when(_non_null(decimals) == F.size(decimals), True)
+                    .otherwise(_non_null(decimals) == _non_null(numbers)))
+        good = F.regexp_like(F.col(f"_kind_{v}"), F.lit(_NUMERIC_ARRAY)) & in_range
         bad_measure = bad_measure | ~F.coalesce(good, F.lit(False))
     return parsed.select(
         *[c for c in parsed.columns if not c.startswith("_kind_") and c != "_time_text"],
@@ -112,8 +118,8 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
 def classify(parsed: DataFrame) -> DataFrame:
     """Add ``ok``, ``error_class``, ``reason``, ``records`` and a free-text ``error_text``."""
     status = F.col("http_status")
-    sizes = [F.size(F.col(f"_a_{m}")) for m in ARRAY_MEMBERS]
-    missing = [F.col(f"_a_{m}").isNull() for m in ARRAY_MEMBERS]
+    sizes = [F.col(f"_size_{m}") for m in ARRAY_MEMBERS]
+    missing = [size.isNull() for size in sizes]
     any_missing = F.lit(False)
     for m in missing:
         any_missing = any_missing | m

@@ -6,7 +6,7 @@ Backfill runs request their own range; refresh runs re-fetch the last
 ``lookback_days`` days ending the day before ``as_of``, whatever the table
 already holds, so late revisions are picked up by the next runs.
 
-The fetch runs on executors with ``mapInPandas``; the number of partitions
+The fetch runs on executors with ``mapInArrow``; the number of partitions
 bounds how many requests run at once. Fetching is a side effect, so
 :func:`land_responses` writes the responses once and every later step reads
 the landed copy. A task that is retried before that sends its requests again.
@@ -19,7 +19,7 @@ import hashlib
 from collections.abc import Callable, Iterator
 from zoneinfo import ZoneInfo
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,23 +181,25 @@ def fetch(requests: DataFrame, transport: Transport | None = None, partitions: i
     columns = ["run_id", "location_id", "start_date", "end_date", request_url(base_url).alias("url")]
     with_url = requests.select(*columns, *([recorded] if recorded else []))
 
-    def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from concurrent.futures import ThreadPoolExecutor
 
-        def send(request: tuple) -> tuple:
-            run_id, loc, start, end, url, *answer = request
+        def send(url: str, *answer: str | None) -> tuple:
             found = transport(url, timeout, *answer)
-            return run_id, loc, start, end, pd.Timestamp(dt.datetime.now(dt.timezone.utc)), *found
+            return dt.datetime.now(dt.timezone.utc), *found
 
+        types = (pa.timestamp("us", "UTC"), pa.int32(), pa.string(), pa.string())
         with ThreadPoolExecutor(threads) as pool:
             send_all = map if recorded else pool.map
             for batch in batches:
-                out = list(send_all(send, batch.itertuples(index=False, name=None)))
-                yield pd.DataFrame(out, columns=[f.name for f in _FETCHED.fields]).astype(
-                    {"http_status": "Int32"})
+                *keys, url = batch.columns[:5]
+                found = list(send_all(send, *(c.to_pylist() for c in (url, *batch.columns[5:]))))
+                if found:
+                    answers = [pa.array(values, kind) for values, kind in zip(zip(*found), types)]
+                    yield pa.RecordBatch.from_arrays([*keys, *answers], names=[f.name for f in _FETCHED.fields])
 
     dealt = with_url if recorded else with_url.repartition(partitions)
-    fetched = dealt.mapInPandas(fetch_batches, _FETCHED)
+    fetched = dealt.mapInArrow(fetch_batches, _FETCHED)
     return fetched.select(
         F.xxhash64("run_id", "location_id", "start_date", "fetched_at").alias("response_id"), "*")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -115,6 +116,20 @@ def test_failure_isolation_cases(spark):
         assert brute.classify(s_, b)[:2] == _[1:3], i
 
 
+def test_numbers_are_cast_once_unless_nulls_need_explaining(spark):
+    # Bodies are made up for the test: a null measure is fine, a number out of range beside it is not.
+    daily = {"time": ["2024-02-28", "2024-02-29"], **{v: [1.5, 2] for v in schemas.VARIABLE_NAMES}}
+    bodies = [json.dumps({"daily": {**daily, "precipitation_sum": values}})
+              for values in ([None, 4.3], [None, 123456789.0], [None, None])]
+    df = spark.createDataFrame(
+        [(i, 1, i, dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.datetime(2024, 3, 1), 200, body, None)
+         for i, body in enumerate(bodies)], schemas.API_RESPONSES)
+    typed = P.typed_payloads(P.validate(df))
+    assert {r["response_id"]: r["reason"] for r in typed.collect()} == {0: None, 1: "bad_value", 2: None}
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert "ArrayType(VariantType,true)" not in plan and "_dbl_" not in plan
+
+
 def test_payload_roundtrip_is_exact(spark):
     folder = data_dir("odd")
     stored = Q.table_scan(spark, folder).select("location_id", "date", *schemas.MEASURES, "year")
